@@ -50,14 +50,32 @@ def flag_repeats(
     nothing); ``t`` is the event time in ms and ``pos`` an orderable, unique
     arrival position.
     """
-    left, right = split_duration(duration_ms)
-    width = bucket_ms or max(10 * duration_ms, 60_000)
+    return flag_repeats_for(df, id_col, t, pos, {into: duration_ms}, bucket_ms)
+
+
+def flag_repeats_for(
+    df: DataFrame,
+    id_col: Column,
+    t: str,
+    pos: str,
+    durations: dict[str, int],
+    bucket_ms: int | None = None,
+) -> DataFrame:
+    """Add one repeat flag per entry of ``durations`` (column name -> duration).
+
+    All durations share one shuffle and one sort: the bucket is sized for the
+    longest, and each flag is its own range frame over the same partitions.
+    """
+    reaches = {name: split_duration(d) for name, d in durations.items()}
+    left = max(lr[0] for lr in reaches.values())
+    right = max(lr[1] for lr in reaches.values())
+    width = bucket_ms or max(10 * max(durations.values()), 60_000)
     if width < max(left, right) + 1:
         raise ValueError("bucket must be wider than the repeat reach")
 
     rows = df.withColumn("_id", id_col).withColumn("_b", F.expr(f"`{t}` div {width}"))
     b, tt, has_id = F.col("_b"), F.col(t), F.col("_id").isNotNull()
-    # (bucket, own) placements: the row's own bucket, plus neighbours whose rows can reach it.
+    # (bucket, own) placements: the row's own bucket, plus neighbours whose rows it can reach.
     placements = F.filter(
         F.array(
             F.struct(b.alias("b"), F.lit(True).alias("own")),
@@ -71,6 +89,11 @@ def flag_repeats(
         "*", F.col("_p.b").alias("_pb"), F.col("_p.own").alias("_own")
     ).drop("_p")
 
-    frame = Window.partitionBy("_id", "_pb", "_spread").orderBy(F.col(t)).rangeBetween(-left, right)
-    judged = placed.withColumn("_first", F.min(F.col(pos)).over(frame)).where(F.col("_own"))
-    return judged.withColumn(into, has_id & (F.col("_first") < F.col(pos))).drop("_id", "_b", "_pb", "_own", "_spread", "_first")
+    ordered = Window.partitionBy("_id", "_pb", "_spread").orderBy(F.col(t))
+    judged = placed
+    for name, (lo, hi) in reaches.items():
+        judged = judged.withColumn(f"_first_{name}", F.min(F.col(pos)).over(ordered.rangeBetween(-lo, hi)))
+    judged = judged.where(F.col("_own"))
+    for name in reaches:
+        judged = judged.withColumn(name, has_id & (F.col(f"_first_{name}") < F.col(pos))).drop(f"_first_{name}")
+    return judged.drop("_id", "_b", "_pb", "_own", "_spread")
