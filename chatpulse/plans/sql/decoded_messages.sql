@@ -57,7 +57,22 @@ decoded AS (
          OR v_ts IS NULL
          OR (k_topics IS NOT NULL AND k_topics NOT IN ('NULL', 'ARRAY'))
          OR coalesce(list_bool_or(list_transform(topics_json, lambda e: json_type(e) IN ('OBJECT', 'ARRAY'))), false)
-        ) AS rejected
+        ) AS rejected,
+        CASE
+            WHEN value IS NULL THEN 'null value'
+            WHEN octet_length(value) = 0 THEN 'empty value'
+            WHEN s IS NULL THEN 'invalid utf-8'
+            WHEN regexp_full_match(s, '[ \t\n\r]*') THEN 'blank payload'
+            WHEN j IS NULL OR keys IS NULL THEN 'not a json object'
+            WHEN len(list_filter(keys, lambda k: k NOT IN ('sender', 'content', 'timestamp', 'topics', 'topic'))) > 0 THEN 'unknown field'
+            WHEN coalesce(k_sender IN ('OBJECT', 'ARRAY'), false) THEN 'sender is not a scalar'
+            WHEN coalesce(k_content IN ('OBJECT', 'ARRAY'), false) THEN 'content is not a scalar'
+            WHEN coalesce(k_topic IN ('OBJECT', 'ARRAY'), false) THEN 'topic is not a scalar'
+            WHEN v_ts IS NULL THEN 'timestamp is not a number'
+            WHEN k_topics IS NOT NULL AND k_topics NOT IN ('NULL', 'ARRAY') THEN 'topics is not an array'
+            WHEN coalesce(list_bool_or(list_transform(topics_json, lambda e: json_type(e) IN ('OBJECT', 'ARRAY'))), false) THEN 'topics element is not a scalar'
+        END AS reason,
+        value
     FROM vals
 ),
 arrivals AS (
