@@ -54,16 +54,27 @@ def _truncated_long(text: Column) -> Column:
     return F.trim(text).try_cast("decimal(38,18)").try_cast("bigint")
 
 
-def decode_payload(value: Column) -> Column:
-    """Decode one binary payload column into a struct describing the outcome.
+def parse_payload(value: Column) -> Column:
+    """The raw parse of a payload: ``value``, the JSON reader's struct and the object's keys.
 
-    The struct has the five message fields plus ``reason``: null when the
-    payload is accepted, else a short text naming why it was rejected.
+    This is the only expensive step of decoding; :func:`decoded_fields`
+    derives everything else from it with cheap field accesses.
     """
     text = value.cast("string")
-    parsed = F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS)
-    keys = F.json_object_keys(text)
+    return F.struct(
+        value.alias("value"),
+        F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("parsed"),
+        F.json_object_keys(text).alias("keys"),
+    )
 
+
+def decoded_fields(raw: Column) -> Column:
+    """The outcome of decoding from a :func:`parse_payload` struct.
+
+    A struct with the five message fields plus ``reason``: null when the
+    payload is accepted, else a short text naming why it was rejected.
+    """
+    value, parsed, keys = raw["value"], raw["parsed"], raw["keys"]
     kinds = {name: F.schema_of_variant(parsed[name]) for name in MESSAGE_FIELDS}
     ts_var = parsed["timestamp"]
     ts_kind = kinds["timestamp"]
@@ -103,9 +114,25 @@ def decode_payload(value: Column) -> Column:
     )
 
 
+def decode_payload(value: Column) -> Column:
+    """Decode one binary payload column into the outcome struct of :func:`decoded_fields`.
+
+    Convenient for single expressions; to decode a whole table use
+    :func:`with_decoded`, which guarantees one parse per row.
+    """
+    return decoded_fields(parse_payload(value))
+
+
 def with_decoded(records: DataFrame, value_col: str = "value", into: str = "msg") -> DataFrame:
-    """Add the decoded struct of ``value_col`` as column ``into``."""
-    return records.withColumn(into, decode_payload(F.col(value_col)))
+    """Add the decoded struct of ``value_col`` as column ``into``, parsing each payload once.
+
+    The parse runs inside a one-element ``inline`` (a Generate node).  The
+    optimizer does not push filters on generated columns below a Generate,
+    so a later ``where(msg.reason IS NULL)`` cannot be inlined next to the
+    projection and make the JSON parse run twice per row.
+    """
+    parsed = records.select("*", F.inline(F.array(F.struct(parse_payload(F.col(value_col)).alias("_raw")))))
+    return parsed.withColumn(into, decoded_fields(F.col("_raw"))).drop("_raw")
 
 
 def encode_message(sender: Column, content: Column, timestamp: Column, topics: Column, topic: Column) -> Column:

@@ -46,16 +46,27 @@ def closing_thresholds(df: DataFrame, t: str, pos: str, size_ms: int, hop_ms: in
     per_day = max(1, DAY_MS // w)
 
     buckets = df.groupBy(F.expr(f"`{t}` div {w}").alias("k")).agg(F.min(pos).alias("m"))
-    panes = df.select(pane_of(t, hop_ms).alias("_pane")).distinct()
-    queries = panes.select("_pane", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("j")).withColumn(
-        "k", F.expr(f"((_pane - j) * {hop_ms} + {size_ms + grace_ms}) div {w}")
+    m_type = buckets.schema["m"].dataType
+    # From one scan of the bucket table: the bucket row itself (q = 0) and its pane's n query rows
+    # (q = 1), each asking for the suffix minimum at a closing instant, in units of w.
+    buckets_per_pane = hop_ms // w
+    pane = F.expr(f"k div {buckets_per_pane}")
+    data_row = F.struct(F.col("k"), F.col("m"), F.lit(0).alias("q"), F.lit(None).cast("long").alias("_pane"), F.lit(None).cast("int").alias("j"))
+    query_rows = F.transform(
+        F.sequence(F.lit(0), F.lit(n - 1)),
+        lambda j: F.struct(
+            F.floor(((pane - j) * F.lit(hop_ms) + F.lit(size_ms + grace_ms)) / F.lit(w)).cast("long").alias("k"),
+            F.lit(None).cast(m_type).alias("m"),
+            F.lit(1).alias("q"),
+            pane.alias("_pane"),
+            j.alias("j"),
+        ),
     )
-
-    day = F.expr(f"k div {per_day}")
-    both = buckets.select("k", "m", F.lit(0).alias("q")).unionByName(
-        queries.select("k", F.lit(None).cast(buckets.schema["m"].dataType).alias("m"), F.lit(1).alias("q"), "_pane", "j"),
-        allowMissingColumns=True,
-    ).withColumn("day", day)
+    rows = buckets.select(F.explode(F.concat(F.array(data_row), query_rows)).alias("r")).select("r.*")
+    if buckets_per_pane > 1:
+        # Several buckets share a pane and would repeat its queries.
+        rows = rows.dropDuplicates(["k", "q", "_pane", "j"])
+    both = rows.withColumn("day", F.expr(f"k div {per_day}"))
 
     # Suffix minimum within the day; at equal k the bucket row precedes the query row.
     within = Window.partitionBy("day").orderBy(F.col("k").desc(), F.col("q").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -30,39 +30,46 @@ from chatpulse.config import (
     USER_LABEL,
     MetricSpec,
 )
-from chatpulse.functions.messages import decode_payload
+from chatpulse.functions.messages import with_decoded
 from chatpulse.functions.records import console_line, to_output_records
 from chatpulse.operators.changelog import running_count
 from chatpulse.operators.lateness import with_entry_mask
 from chatpulse.operators.repeats import flag_repeats
 from chatpulse.operators.windows import count_windows, explode_windows
+from chatpulse.session import materialize as _materialize
 from chatpulse.sources.records import arrival, one_per_record
 
 METRIC_COLUMNS = ["label", "window_start_ms", "window_end_ms", "count", "record_key", "record_value"]
 CHANGELOG_COLUMNS = ["window_start_ms", "window_end_ms", "count", "partition", "offset", "record_key", "record_value"]
 
 
-def decoded_messages(records: DataFrame, fields: list[str]) -> DataFrame:
+def decoded_messages(records: DataFrame, fields: list[str], materialize: bool = True) -> DataFrame:
     """Accepted messages of the topic with the requested payload ``fields``.
 
     One row per (partition, offset) with a non-negative timestamp; adds
     ``t`` (event time, ms), ``pos`` (arrival position) and keeps the broker
     time as ``broker_ts`` and the record ``key``.  De-duplication runs after
     decoding, on the slim projection, so raw payloads never cross a shuffle.
+
+    With ``materialize`` (the default for batch input) the slim result is
+    checkpointed: the metric plans read it in two branches (per-bucket
+    thresholds and the rows themselves), and each would otherwise decode the
+    topic again.
     """
-    decoded = records.select(
-        "key", "partition", "offset", F.col("timestamp").alias("broker_ts"), decode_payload(F.col("value")).alias("msg")
-    )
+    decoded = with_decoded(records.select("key", "partition", "offset", F.col("timestamp").alias("broker_ts"), "value"))
     wanted = sorted(set(fields) | {"timestamp"})
     accepted = decoded.where(F.col("msg.reason").isNull()).select(
         "key", "partition", "offset", "broker_ts", *(F.col(f"msg.{f}").alias(f) for f in wanted)
     )
-    return (
+    messages = (
         one_per_record(accepted)
         .where(F.col("timestamp") >= 0)
         .withColumn("t", F.col("timestamp"))
         .withColumn("pos", arrival("broker_ts", "partition", "offset"))
     )
+    if materialize and not records.isStreaming:
+        messages = _materialize(messages)
+    return messages
 
 
 def broker_second(col: str = "broker_ts") -> Column:
@@ -138,7 +145,7 @@ def group_trends_console(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) ->
 
 def active_user_flags(records: DataFrame, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
     """Every accepted record marked as a burst start or a repeat of its sender."""
-    msgs = decoded_messages(records, ["sender"]).select("partition", "offset", "broker_ts", "sender", "t", "pos")
+    msgs = decoded_messages(records, ["sender"], materialize=False).select("partition", "offset", "broker_ts", "sender", "t", "pos")
     flagged = flag_repeats(msgs, F.col("sender"), "t", "pos", duration_ms)
     return flagged.select("partition", "offset", "sender", F.col("t").alias("event_time_ms"), "is_repeat")
 
@@ -211,10 +218,5 @@ def all_metrics(records: DataFrame, materialize: bool = True) -> DataFrame:
     read of the raw topic; each metric then keeps its own stream time,
     lateness and repeat memory.
     """
-    messages = decoded_messages(records, ["sender", "topics"]).select("t", "pos", "sender", "topics")
-    if materialize:
-        from chatpulse.session import checkpoint_dir
-
-        checkpoint_dir(messages.sparkSession)
-        messages = messages.checkpoint(eager=True)
+    messages = decoded_messages(records, ["sender", "topics"], materialize=materialize).select("t", "pos", "sender", "topics")
     return all_metrics_from(messages)

@@ -17,7 +17,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.functions.messages import decode_payload
+from chatpulse.functions.messages import with_decoded
 from chatpulse.operators.compaction import compact_metrics, resend_summary, upsert
 from chatpulse.operators.windows import count_windows
 from chatpulse.sources.records import broker_ms, one_per_record
@@ -28,8 +28,7 @@ REJECT_COLUMNS = ["partition", "offset", "value", "reason"]
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Every distinct record with its payload decoded and a rejection ``reason`` (null if accepted)."""
-    slim = one_per_record(records.select("partition", "offset", "value"))
-    return slim.select("partition", "offset", "value", decode_payload(F.col("value")).alias("msg"))
+    return with_decoded(one_per_record(records.select("partition", "offset", "value")))
 
 
 def decode_messages(records: DataFrame, on_error: str = "quarantine") -> DataFrame:
@@ -80,10 +79,10 @@ def partition_message_rate(records: DataFrame, size_ms: int = 60_000, hop_ms: in
 
 def decode_reject_rate(records: DataFrame, size_ms: int = 10_000) -> DataFrame:
     """Records and rejected records per tumbling window of broker time."""
-    slim = one_per_record(records.select("partition", "offset", "timestamp", "value"))
+    slim = with_decoded(one_per_record(records.select("partition", "offset", "timestamp", "value")))
     judged = slim.select(
         F.expr(f"floor((unix_micros(timestamp) div 1000) / {size_ms})").cast("long").alias("w"),
-        decode_payload(F.col("value"))["reason"].isNotNull().alias("rejected"),
+        F.col("msg.reason").isNotNull().alias("rejected"),
     )
     return judged.groupBy("w").agg(
         F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("rejected"), F.lit(1))).alias("rejected")

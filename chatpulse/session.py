@@ -9,7 +9,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "chatpulse", shuffle_partitions: int | None = None) -> SparkSession:
@@ -46,6 +46,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -61,3 +63,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for a named table or state."""
     return os.path.join(checkpoint_dir(spark), name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    Used where several branches of a plan consume one expensive input (the
+    decoded topic): it is computed once, and its lineage is cut so a lost
+    executor re-reads the checkpoint instead of re-decoding the topic.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
