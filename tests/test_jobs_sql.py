@@ -8,19 +8,24 @@ import pytest
 
 from chatpulse import jobs
 from chatpulse.plans.reference_sql import available, reference_sql
+from chatpulse.streaming import replay
 from compare import diff, duck_connection, duck_rows, spark_rows
 
 NAMES = available()
 
 
+def job(name):
+    return getattr(jobs, name, None) or getattr(replay, name)
+
+
 def test_every_statement_has_a_job():
-    assert NAMES and all(hasattr(jobs, name) for name in NAMES)
+    assert NAMES and all(job(name) is not None for name in NAMES)
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_statement(spark, data_dir, name):
     folder = os.path.join(data_dir, "sf0.001")
-    df = getattr(jobs, name)(spark, folder)
+    df = job(name)(spark, folder)
     columns = df.columns
     ours = spark_rows(df, columns)
     theirs = duck_rows(duck_connection(folder), reference_sql(name), columns)
