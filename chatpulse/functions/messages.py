@@ -12,11 +12,13 @@ whose fields are all among ``sender, content, timestamp, topics, topic``:
   numbers as text and nulls kept; missing or null gives null; a non-array,
   or an object or array element, rejects.
 
-The payload is parsed once by Spark's JSON reader into VARIANT-typed fields,
-so each field's JSON kind can be checked exactly (``schema_of_variant``)
-before it is converted; a second, cheap key scan finds unknown fields.  All
-of it is built-in expressions, so decoding stays inside whole-stage code
-generation.
+Every payload is parsed once by Spark's JSON reader with text-typed fields
+(the fast parse) plus a key scan that finds unknown fields.  Only payloads
+whose fast parse is corrupt, or that hold a value starting with ``{`` or
+``[`` (an object, an array, or a string that merely starts like one), are
+parsed again with VARIANT-typed fields so that each field's JSON kind is
+known exactly (``schema_of_variant``).  All of it is built-in expressions,
+so decoding stays inside the JVM.
 """
 
 from __future__ import annotations
@@ -27,7 +29,10 @@ from pyspark.sql import functions as F
 from chatpulse.config import MESSAGE_FIELDS
 
 _CORRUPT = "_corrupt"
-_PARSE_SCHEMA = ", ".join(f"{name} variant" for name in MESSAGE_FIELDS) + f", {_CORRUPT} string"
+# Fast parse: every field as text (numbers keep their written text, objects and arrays become JSON text).
+_FAST_SCHEMA = "sender string, content string, timestamp string, topics array<string>, topic string, " + f"{_CORRUPT} string"
+# Exact parse, for the few rows the fast parse cannot judge: every field as VARIANT, so its JSON kind is known.
+_EXACT_SCHEMA = ", ".join(f"{name} variant" for name in MESSAGE_FIELDS) + f", {_CORRUPT} string"
 _PARSE_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -44,9 +49,8 @@ def _is_container(kind: Column) -> Column:
     return kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
 
-def _text(v: Column) -> Column:
-    """A scalar variant as text: strings as written, numbers as decimal text."""
-    return v.cast("string")
+def _looks_nested(text: Column) -> Column:
+    return F.coalesce(text.startswith("{") | text.startswith("["), F.lit(False))
 
 
 def _truncated_long(text: Column) -> Column:
@@ -55,84 +59,109 @@ def _truncated_long(text: Column) -> Column:
 
 
 def parse_payload(value: Column) -> Column:
-    """The raw parse of a payload: ``value``, the JSON reader's struct and the object's keys.
+    """The fast parse of a payload: ``value``, the text-typed fields and the object's keys.
 
-    This is the only expensive step of decoding; :func:`decoded_fields`
-    derives everything else from it with cheap field accesses.
+    With every field read as text, a string and a number keep the text
+    written in the payload, and only an object or array can produce a value
+    starting with ``{`` or ``[`` -- as can a string that starts with one.
+    Those rows, and rows the text-typed read could not parse, are the only
+    ones that need :func:`exact_parse`.
     """
     text = value.cast("string")
     return F.struct(
         value.alias("value"),
-        F.from_json(text, _PARSE_SCHEMA, _PARSE_OPTIONS).alias("parsed"),
+        F.from_json(text, _FAST_SCHEMA, _PARSE_OPTIONS).alias("fast"),
         F.json_object_keys(text).alias("keys"),
     )
 
 
-def decoded_fields(raw: Column) -> Column:
-    """The outcome of decoding from a :func:`parse_payload` struct.
+def needs_exact_parse(raw: Column) -> Column:
+    """Whether the fast parse leaves a field's JSON kind in doubt."""
+    fast = raw["fast"]
+    nested = (
+        _looks_nested(fast["sender"])
+        | _looks_nested(fast["content"])
+        | _looks_nested(fast["topic"])
+        | F.coalesce(F.exists(fast["topics"], _looks_nested), F.lit(False))
+    )
+    return raw["value"].isNotNull() & fast.isNotNull() & (fast[_CORRUPT].isNotNull() | nested)
+
+
+def exact_parse(raw: Column) -> Column:
+    """VARIANT-typed parse of the rows :func:`needs_exact_parse` selects; null for the others."""
+    return F.when(needs_exact_parse(raw), F.from_json(raw["value"].cast("string"), _EXACT_SCHEMA, _PARSE_OPTIONS))
+
+
+def decoded_fields(raw: Column, exact: Column) -> Column:
+    """The outcome of decoding, from the fast parse and (where taken) the exact parse.
 
     A struct with the five message fields plus ``reason``: null when the
-    payload is accepted, else a short text naming why it was rejected.
+    payload is accepted, else a short text naming the first rule it breaks.
+    Values always come from the fast parse, which succeeds for every
+    acceptable payload.
     """
-    value, parsed, keys = raw["value"], raw["parsed"], raw["keys"]
-    kinds = {name: F.schema_of_variant(parsed[name]) for name in MESSAGE_FIELDS}
-    ts_var = parsed["timestamp"]
-    ts_kind = kinds["timestamp"]
-    ts_is_number = ~(ts_kind.isin("STRING", "BOOLEAN", "VOID") | _is_container(ts_kind))
-    ts_value = (
-        F.when(ts_var.isNull() | (ts_kind == "VOID"), F.lit(0).cast("long"))
-        .when((ts_kind == "STRING") | ts_is_number, _truncated_long(_text(ts_var)))
+    value, fast, keys = raw["value"], raw["fast"], raw["keys"]
+    checked = exact.isNotNull()
+    kinds = {name: F.schema_of_variant(exact[name]) for name in MESSAGE_FIELDS}
+
+    exact_ts, ts_kind = exact["timestamp"], kinds["timestamp"]
+    exact_ts_value = (
+        F.when(exact_ts.isNull() | (ts_kind == "VOID"), F.lit(0).cast("long"))
+        .when(~(ts_kind.isin("BOOLEAN", "VOID") | _is_container(ts_kind)), _truncated_long(exact_ts.cast("string")))
     )
+    fast_ts_value = F.when(fast["timestamp"].isNull(), F.lit(0).cast("long")).otherwise(_truncated_long(fast["timestamp"]))
+    ts_value = F.when(checked, exact_ts_value).otherwise(fast_ts_value)
 
-    topics_var = parsed["topics"]
-    topics_kind = kinds["topics"]
+    topics_var, topics_kind = exact["topics"], kinds["topics"]
     elements = F.try_variant_get(topics_var, "$", "array<variant>")
-    bad_element = F.exists(elements, lambda e: _is_container(F.schema_of_variant(e)))
-    topics_value = F.when(topics_kind.startswith("ARRAY"), F.transform(elements, lambda e: e.cast("string")))
+    bad_element = F.coalesce(F.exists(elements, lambda e: _is_container(F.schema_of_variant(e))), F.lit(False))
 
     reason = (
         F.when(value.isNull(), F.lit("null value"))
         .when(F.length(value) == 0, F.lit("empty value"))
         .when(~F.is_valid_utf8(value), F.lit("invalid utf-8"))
-        .when(parsed.isNull(), F.lit("blank payload"))
-        .when(parsed[_CORRUPT].isNotNull() | keys.isNull(), F.lit("not a json object"))
+        .when(fast.isNull(), F.lit("blank payload"))
+        .when(keys.isNull() | (checked & exact[_CORRUPT].isNotNull()), F.lit("not a json object"))
         .when(F.exists(keys, lambda k: ~F.array_contains(F.expr(_ALLOWED_KEYS), k)), F.lit("unknown field"))
-        .when(_is_container(kinds["sender"]), F.lit("sender is not a scalar"))
-        .when(_is_container(kinds["content"]), F.lit("content is not a scalar"))
-        .when(_is_container(kinds["topic"]), F.lit("topic is not a scalar"))
+        .when(checked & _is_container(kinds["sender"]), F.lit("sender is not a scalar"))
+        .when(checked & _is_container(kinds["content"]), F.lit("content is not a scalar"))
+        .when(checked & _is_container(kinds["topic"]), F.lit("topic is not a scalar"))
         .when(ts_value.isNull(), F.lit("timestamp is not a number"))
-        .when(topics_var.isNotNull() & (topics_kind != "VOID") & ~topics_kind.startswith("ARRAY"), F.lit("topics is not an array"))
-        .when(F.coalesce(bad_element, F.lit(False)), F.lit("topics element is not a scalar"))
+        .when(checked & topics_var.isNotNull() & (topics_kind != "VOID") & ~topics_kind.startswith("ARRAY"), F.lit("topics is not an array"))
+        .when(checked & bad_element, F.lit("topics element is not a scalar"))
     )
     return F.struct(
-        _text(parsed["sender"]).alias("sender"),
-        _text(parsed["content"]).alias("content"),
+        fast["sender"].alias("sender"),
+        fast["content"].alias("content"),
         ts_value.alias("timestamp"),
-        topics_value.alias("topics"),
-        _text(parsed["topic"]).alias("topic"),
+        fast["topics"].alias("topics"),
+        fast["topic"].alias("topic"),
         reason.alias("reason"),
     )
 
 
-def decode_payload(value: Column) -> Column:
-    """Decode one binary payload column into the outcome struct of :func:`decoded_fields`.
+def with_decoded(records: DataFrame, value_col: str = "value", into: str = "msg") -> DataFrame:
+    """Add the decoded struct of ``value_col`` as column ``into``, parsing each payload once.
 
-    Convenient for single expressions; to decode a whole table use
-    :func:`with_decoded`, which guarantees one parse per row.
+    Both parses run inside one-element ``inline`` calls (Generate nodes).
+    The optimizer does not push filters on generated columns below a
+    Generate, so a later ``where(msg.reason IS NULL)`` cannot be inlined next
+    to the projection and make a parse run twice per row; and the exact
+    parse, under its condition, runs only for the rows that need it.
     """
-    return decoded_fields(parse_payload(value))
+    parsed = records.select("*", F.inline(F.array(F.struct(parse_payload(F.col(value_col)).alias("_raw")))))
+    checked = parsed.select("*", F.inline(F.array(F.struct(exact_parse(F.col("_raw")).alias("_exact")))))
+    return checked.withColumn(into, decoded_fields(F.col("_raw"), F.col("_exact"))).drop("_raw", "_exact")
 
 
-def with_decoded(records: DataFrame, value_col: str = "value", into: str = "msg") -> DataFrame:
-    """Add the decoded struct of ``value_col`` as column ``into``, parsing each payload once.
+def decode_payload(value: Column) -> Column:
+    """Decode one binary payload column into the outcome struct of :func:`decoded_fields`.
 
-    The parse runs inside a one-element ``inline`` (a Generate node).  The
-    optimizer does not push filters on generated columns below a Generate,
-    so a later ``where(msg.reason IS NULL)`` cannot be inlined next to the
-    projection and make the JSON parse run twice per row.
+    Convenient for single expressions on small frames; to decode a table
+    use :func:`with_decoded`, which guarantees each parse runs once per row.
     """
-    parsed = records.select("*", F.inline(F.array(F.struct(parse_payload(F.col(value_col)).alias("_raw")))))
-    return parsed.withColumn(into, decoded_fields(F.col("_raw"))).drop("_raw")
+    raw = parse_payload(value)
+    return decoded_fields(raw, exact_parse(raw))
 
 
 def encode_message(sender: Column, content: Column, timestamp: Column, topics: Column, topic: Column) -> Column:

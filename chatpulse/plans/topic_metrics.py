@@ -43,33 +43,33 @@ METRIC_COLUMNS = ["label", "window_start_ms", "window_end_ms", "count", "record_
 CHANGELOG_COLUMNS = ["window_start_ms", "window_end_ms", "count", "partition", "offset", "record_key", "record_value"]
 
 
+# The payload fields any metric reads; materialized together so all metric jobs share one decode plan.
+METRIC_FIELDS = ["sender", "timestamp", "topics"]
+
+
 def decoded_messages(records: DataFrame, fields: list[str], materialize: bool = True) -> DataFrame:
     """Accepted messages of the topic with the requested payload ``fields``.
 
     One row per (partition, offset) with a non-negative timestamp; adds
     ``t`` (event time, ms), ``pos`` (arrival position) and keeps the broker
     time as ``broker_ts`` and the record ``key``.  De-duplication runs after
-    decoding, on the slim projection, so raw payloads never cross a shuffle.
+    decoding, on decoded rows, so raw payloads never cross a shuffle.
 
-    With ``materialize`` (the default for batch input) the slim result is
-    checkpointed: the metric plans read it in two branches (per-bucket
-    thresholds and the rows themselves), and each would otherwise decode the
-    topic again.
+    With ``materialize`` (the default for batch input) the fields the metrics
+    read are decoded and written once as a Parquet table in the checkpoint
+    folder: the metric plans read it in two branches (per-bucket thresholds
+    and the rows themselves), each of which would otherwise decode the topic
+    again.
     """
+    wanted = sorted(set(fields) | set(METRIC_FIELDS if materialize and not records.isStreaming else ["timestamp"]))
     decoded = with_decoded(records.select("key", "partition", "offset", F.col("timestamp").alias("broker_ts"), "value"))
-    wanted = sorted(set(fields) | {"timestamp"})
     accepted = decoded.where(F.col("msg.reason").isNull()).select(
         "key", "partition", "offset", "broker_ts", *(F.col(f"msg.{f}").alias(f) for f in wanted)
     )
-    messages = (
-        one_per_record(accepted)
-        .where(F.col("timestamp") >= 0)
-        .withColumn("t", F.col("timestamp"))
-        .withColumn("pos", arrival("broker_ts", "partition", "offset"))
-    )
+    messages = one_per_record(accepted).where(F.col("timestamp") >= 0)
     if materialize and not records.isStreaming:
-        messages = _materialize(messages)
-    return messages
+        messages = _materialize(messages, "decoded-messages")
+    return messages.withColumn("t", F.col("timestamp")).withColumn("pos", arrival("broker_ts", "partition", "offset"))
 
 
 def broker_second(col: str = "broker_ts") -> Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,12 +66,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it.
 
     Used where several branches of a plan consume one expensive input (the
-    decoded topic): it is computed once, and its lineage is cut so a lost
-    executor re-reads the checkpoint instead of re-decoding the topic.
+    decoded topic): it is computed once, and its lineage is cut, so a lost
+    executor re-reads the written table instead of re-decoding the topic.
+    Parquet keeps the copy columnar, so each branch reads only its columns.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
