@@ -18,6 +18,7 @@ from chatpulse.functions.records import event_time
 from chatpulse.operators.lateness import with_entry_mask
 from chatpulse.operators.repeats import flag_repeats, flag_repeats_for
 from chatpulse.operators.windows import count_windows, pane_of
+from chatpulse.session import materialize
 
 WINDOW_COLUMNS = ["window_start_ms", "window_end_ms", "count"]
 
@@ -169,7 +170,8 @@ def group_trends_late(log: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFr
 
 def active_users_late(log: DataFrame, spec: MetricSpec = ACTIVE_USERS, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
     """Burst starts per window under the lateness limit applied after de-duplication."""
-    starts = _starts(log, duration_ms).select("seq", "t")
+    # The starts come out of the repeat-flag window and feed two branches of the lateness test.
+    starts = materialize(_starts(log, duration_ms).select("seq", "t"), "burst-starts")
     masked = with_entry_mask(starts, "t", "seq", spec.size_ms, spec.hop_ms, spec.grace_ms)
     return count_windows(masked, [], "t", spec.size_ms, spec.hop_ms, entered="entered")
 

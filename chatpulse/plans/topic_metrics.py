@@ -99,7 +99,7 @@ def message_rate(records: DataFrame, spec: MetricSpec = MESSAGE_RATE) -> DataFra
 def message_rate_changelog(records: DataFrame, spec: MetricSpec = MESSAGE_RATE) -> DataFrame:
     """One row per (record, window it enters) with the window's running count."""
     msgs = decoded_messages(records, []).select("partition", "offset", "broker_ts", "t", "pos")
-    masked = with_entry_mask(msgs, "t", "pos", spec.size_ms, spec.hop_ms, spec.grace_ms)
+    masked = reused(with_entry_mask(msgs, "t", "pos", spec.size_ms, spec.hop_ms, spec.grace_ms), "entered")
     entries = explode_windows(masked, "t", spec.size_ms, spec.hop_ms, entered="entered")
     ranked = running_count(entries, ["window_start_ms"], "pos", broker_second())
     return to_output_records(ranked.withColumn("label", F.lit(MESSAGE_LABEL))).select(*CHANGELOG_COLUMNS)
@@ -129,7 +129,7 @@ def group_trends(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFra
 def group_trends_changelog(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFrame:
     """One row per (mention, window it enters) with the group window's running count."""
     msgs = decoded_messages(records, ["topics"]).select("partition", "offset", "broker_ts", "t", "pos", "topics")
-    masked = with_entry_mask(mentions_of(msgs), "t", "pos", spec.size_ms, spec.hop_ms, spec.grace_ms)
+    masked = reused(with_entry_mask(mentions_of(msgs), "t", "pos", spec.size_ms, spec.hop_ms, spec.grace_ms), "entered")
     entries = explode_windows(masked, "t", spec.size_ms, spec.hop_ms, entered="entered")
     ranked = running_count(entries, ["label", "window_start_ms"], "pos", broker_second())
     return to_output_records(ranked).select("label", *CHANGELOG_COLUMNS)
@@ -150,9 +150,19 @@ def active_user_flags(records: DataFrame, duration_ms: int = REPEAT_DURATION_MS)
     return flagged.select("partition", "offset", "sender", F.col("t").alias("event_time_ms"), "is_repeat")
 
 
+def reused(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once when it feeds two branches of a batch plan (a stream is left as is)."""
+    return df if df.isStreaming else _materialize(df, name)
+
+
 def active_users_from(starts: DataFrame, spec: MetricSpec = ACTIVE_USERS) -> DataFrame:
-    """Final active-user counts from burst starts (``t``, ``pos``)."""
-    masked = with_entry_mask(starts.select("t", "pos"), "t", "pos", spec.size_ms, spec.hop_ms, spec.grace_ms)
+    """Final active-user counts from burst starts (``t``, ``pos``).
+
+    The starts come out of the repeat-flag window and feed both the lateness
+    thresholds and the per-row test, so they are written once first.
+    """
+    starts = reused(starts.select("t", "pos"), "burst-starts")
+    masked = with_entry_mask(starts, "t", "pos", spec.size_ms, spec.hop_ms, spec.grace_ms)
     counts = count_windows(masked, [], "t", spec.size_ms, spec.hop_ms, entered="entered")
     return _finish(counts, F.lit(USER_LABEL))
 
@@ -189,8 +199,8 @@ def active_users_partition_local(records: DataFrame, spec: MetricSpec = ACTIVE_U
 def active_users_changelog(records: DataFrame, spec: MetricSpec = ACTIVE_USERS, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
     """One row per (burst start, window it enters) with the window's running count."""
     msgs = decoded_messages(records, ["sender"]).select("partition", "offset", "broker_ts", "sender", "t", "pos")
-    starts = burst_starts(msgs, F.col("sender"), duration_ms)
-    masked = with_entry_mask(starts, "t", "pos", spec.size_ms, spec.hop_ms, spec.grace_ms)
+    starts = reused(burst_starts(msgs, F.col("sender"), duration_ms).select("partition", "offset", "broker_ts", "t", "pos"), "burst-starts")
+    masked = reused(with_entry_mask(starts, "t", "pos", spec.size_ms, spec.hop_ms, spec.grace_ms), "entered")
     entries = explode_windows(masked, "t", spec.size_ms, spec.hop_ms, entered="entered")
     ranked = running_count(entries, ["window_start_ms"], "pos", broker_second())
     return to_output_records(ranked.withColumn("label", F.lit(USER_LABEL))).select(*CHANGELOG_COLUMNS)
