@@ -71,6 +71,49 @@ def group_trends_console(spark: SparkSession, folder: str) -> DataFrame:
     return topic_metrics.group_trends_console(read_chat_records(spark, folder))
 
 
+# -- single steps of the metrics ----------------------------------------------------------------
+
+
+def event_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted topic records with their event time."""
+    return topic_metrics.event_times(read_chat_records(spark, folder))
+
+
+def constant_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted topic records re-keyed to the constant label the global metrics count under."""
+    return topic_metrics.labelled(read_chat_records(spark, folder))
+
+
+def explode_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per group mention of each accepted topic record."""
+    return topic_metrics.group_rows(read_chat_records(spark, folder))
+
+
+def drop_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records left after dropping sender repeats."""
+    return topic_metrics.burst_start_rows(read_chat_records(spark, folder))
+
+
+def flag_repeats_by_expr(spark: SparkSession, folder: str) -> DataFrame:
+    """Topic records flagged as repeats of a caller-defined id (the raw record key)."""
+    return topic_metrics.key_repeat_flags(read_chat_records(spark, folder))
+
+
+def hopping_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted topic records per 60 s window every 10 s, without the lateness limit."""
+    return topic_metrics.hopping_counts(read_chat_records(spark, folder))
+
+
+def tumbling_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Group mentions per 10 s window, without the lateness limit."""
+    return topic_metrics.tumbling_counts(read_chat_records(spark, folder))
+
+
+def format_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The message-rate output records as key/value strings."""
+    return topic_metrics.output_records(read_chat_records(spark, folder))
+
+
 # -- the topic itself ---------------------------------------------------------------------------
 
 

@@ -31,7 +31,7 @@ from chatpulse.config import (
     MetricSpec,
 )
 from chatpulse.functions.messages import with_decoded
-from chatpulse.functions.records import console_line, to_output_records
+from chatpulse.functions.records import console_line, event_time, to_output_records
 from chatpulse.operators.changelog import running_count
 from chatpulse.operators.lateness import with_entry_mask
 from chatpulse.operators.repeats import flag_repeats
@@ -230,3 +230,54 @@ def all_metrics(records: DataFrame, materialize: bool = True) -> DataFrame:
     """
     messages = decoded_messages(records, ["sender", "topics"], materialize=materialize).select("t", "pos", "sender", "topics")
     return all_metrics_from(messages)
+
+
+# -- single steps of the metrics, over the whole topic ----------------------------------------
+
+
+def event_times(records: DataFrame) -> DataFrame:
+    """Accepted records with their event time (negative payload times skipped)."""
+    msgs = decoded_messages(records, [], materialize=False)
+    return msgs.select("partition", "offset", F.col("t").alias("timestamp_ms"), event_time(F.col("t")).alias("event_time"))
+
+
+def labelled(records: DataFrame, label: str = MESSAGE_LABEL) -> DataFrame:
+    """Accepted records re-keyed to one constant label, as the global metrics count them."""
+    msgs = decoded_messages(records, [], materialize=False)
+    return msgs.select("partition", "offset", F.lit(label).alias("label"), F.col("t").alias("event_time_ms"))
+
+
+def group_rows(records: DataFrame) -> DataFrame:
+    """One row per non-null group mention of each accepted record (repeats kept, text exact)."""
+    msgs = decoded_messages(records, ["topics"], materialize=False)
+    exploded = msgs.select("partition", "offset", "t", F.posexplode("topics").alias("p0", "label")).where(F.col("label").isNotNull())
+    return exploded.select("partition", "offset", (F.col("p0") + 1).cast("int").alias("position"), "label", F.col("t").alias("event_time_ms"))
+
+
+def burst_start_rows(records: DataFrame, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
+    """The records left after dropping sender repeats: the rows active users count."""
+    return active_user_flags(records, duration_ms).where(~F.col("is_repeat")).drop("is_repeat")
+
+
+def key_repeat_flags(records: DataFrame, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
+    """Accepted records flagged as repeats of their raw record key (a caller-defined id)."""
+    msgs = decoded_messages(records, [], materialize=False).select("partition", "offset", "key", "t", "pos")
+    flagged = flag_repeats(msgs, F.col("key"), "t", "pos", duration_ms)
+    return flagged.select("partition", "offset", "key", F.col("t").alias("event_time_ms"), "is_repeat")
+
+
+def hopping_counts(records: DataFrame, spec: MetricSpec = MESSAGE_RATE) -> DataFrame:
+    """Accepted records per hopping window, without the lateness limit."""
+    msgs = decoded_messages(records, [], materialize=False).select("t")
+    return count_windows(msgs, [], "t", spec.size_ms, spec.hop_ms)
+
+
+def tumbling_counts(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFrame:
+    """Group mentions per tumbling window, without the lateness limit."""
+    mentions = mentions_of(decoded_messages(records, ["topics"], materialize=False).select("t", "topics"))
+    return count_windows(mentions, ["label"], "t", spec.size_ms, spec.hop_ms)
+
+
+def output_records(records: DataFrame, spec: MetricSpec = MESSAGE_RATE) -> DataFrame:
+    """The key/value strings the message-rate job writes to its topic."""
+    return message_rate(records, spec).select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
