@@ -43,16 +43,87 @@ def flag_repeats(
     duration_ms: int,
     into: str = "is_repeat",
     bucket_ms: int | None = None,
+    method: str = "auto",
 ) -> DataFrame:
     """Add boolean ``into`` to every row of ``df``.
 
     ``id_col`` is any column expression (null: never a repeat, remembers
     nothing); ``t`` is the event time in ms and ``pos`` an orderable, unique
     arrival position.
+
+    ``method`` is ``"range"`` (one range-frame window; cost grows with the
+    rows an id has within one duration), ``"pane"`` (two running-minimum
+    windows; O(n log n) however busy an id is, but more shuffling) or
+    ``"auto"``, which counts rows per (id, bucket) first and takes the pane
+    method only when some group is dense.
     """
+    if method == "auto":
+        method = "pane" if densest_group(df, id_col, t, bucket_ms or max(10 * duration_ms, 60_000)) > DENSE_GROUP_ROWS else "range"
+    if method == "pane":
+        return flag_repeats_by_panes(df, id_col, t, pos, duration_ms, into)
+    if method != "range":
+        raise ValueError("method must be 'auto', 'range' or 'pane'")
     return flag_repeats_for(df, id_col, t, pos, {into: duration_ms}, bucket_ms)
 
 
+# Above this many rows for one id in one bucket, the range frame's per-row rescans dominate.
+DENSE_GROUP_ROWS = 50_000
+
+
+def densest_group(df: DataFrame, id_col: Column, t: str, bucket_ms: int) -> int:
+    """Rows of the busiest (id, bucket) group: a partial aggregate, then a single number to the driver."""
+    counts = df.where(id_col.isNotNull()).groupBy(id_col.alias("_id"), F.expr(f"`{t}` div {bucket_ms}").alias("_b")).count()
+    top = counts.agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def flag_repeats_by_panes(df: DataFrame, id_col: Column, t: str, pos: str, duration_ms: int, into: str = "is_repeat") -> DataFrame:
+    """Repeat flags via pane decomposition, exact and O(n log n) per id.
+
+    With panes ``duration + 1`` ms wide, a row's reach ``[t - left, t + right]``
+    (``duration + 1`` points) is either exactly one pane or a suffix of one pane
+    plus a prefix of the next.  The earliest arrival in the suffix is a running
+    minimum over the pane in descending time, in the prefix one in ascending
+    time; each row asks both as query rows placed at ``t - left`` and
+    ``t + right`` among the pane's rows.  Partitions are (id, pane), so even an
+    id with a third of all rows is spread over one task per pane, and no frame
+    is ever rescanned.  The answers meet the row again in one aggregation by
+    arrival position.
+    """
+    left, right = split_duration(duration_ms)
+    width = duration_ms + 1
+    rows = df.withColumn("_id", id_col)
+    has_id = F.col("_id").isNotNull()
+    tt = F.col(t)
+    lo, hi = tt - F.lit(left), tt + F.lit(right)
+
+    def pane_of_value(c: Column) -> Column:
+        return F.floor(c / F.lit(width)).cast("long")
+
+    payload = F.struct(*[F.col(c) for c in df.columns])
+    entries = F.array(
+        F.struct(pane_of_value(tt).alias("pane"), tt.alias("at"), F.lit(0).alias("kind")),
+        F.struct(pane_of_value(lo).alias("pane"), lo.alias("at"), F.lit(1).alias("kind")),
+        F.when(pane_of_value(hi) != pane_of_value(lo), F.struct(pane_of_value(hi).alias("pane"), hi.alias("at"), F.lit(2).alias("kind"))),
+    )
+    keyed = rows.where(has_id).select(
+        "_id", F.col(pos).alias("_pos"), payload.alias("_row"), F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e")
+    ).select("_id", "_pos", "_row", F.col("_e.pane").alias("_pane"), F.col("_e.at").alias("_at"), F.col("_e.kind").alias("_kind"))
+    value = F.when(F.col("_kind") == 0, F.col("_pos"))
+    by_pane = Window.partitionBy("_id", "_pane")
+    # Data rows sort before queries at equal times: both ends of the reach are inclusive.
+    suffix = by_pane.orderBy(F.col("_at").desc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prefix = by_pane.orderBy(F.col("_at").asc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = keyed.withColumn("_s", F.min(value).over(suffix)).withColumn("_p", F.min(value).over(prefix))
+    answer = F.when(F.col("_kind") == 1, F.col("_s")).when(F.col("_kind") == 2, F.col("_p"))
+    met = answered.groupBy("_pos").agg(
+        F.min(answer).alias("_first"), F.max(F.when(F.col("_kind") == 0, F.col("_row"))).alias("_row")
+    )
+    flagged = met.select("_row.*", (F.col("_first") < F.col("_pos")).alias(into))
+    without_id = rows.where(~has_id).drop("_id").withColumn(into, F.lit(False))
+    return flagged.unionByName(without_id)
+
+
 def flag_repeats_for(
     df: DataFrame,
     id_col: Column,

@@ -26,9 +26,9 @@ def sequential_repeats(rows, duration):
     return out
 
 
-def run_flags(spark, rows, duration=60_000, bucket_ms=None):
+def run_flags(spark, rows, duration=60_000, bucket_ms=None, method="range"):
     df = spark.createDataFrame(rows, "pos bigint, id string, t bigint")
-    flagged = flag_repeats(df, F.col("id"), "t", "pos", duration, bucket_ms=bucket_ms)
+    flagged = flag_repeats(df, F.col("id"), "t", "pos", duration, bucket_ms=bucket_ms, method=method)
     return {r["pos"]: r["is_repeat"] for r in flagged.collect()}
 
 
@@ -46,13 +46,15 @@ def run_flags(spark, rows, duration=60_000, bucket_ms=None):
 )
 def test_edge_cases(spark, times, survivors):
     rows = [(i, "a", B + t) for i, t in enumerate(times)]
-    flags = run_flags(spark, rows)
-    kept = [times[i] for i in range(len(times)) if not flags[i]]
-    assert kept == survivors
+    for method in ("range", "pane"):
+        flags = run_flags(spark, rows, method=method)
+        kept = [times[i] for i in range(len(times)) if not flags[i]]
+        assert kept == survivors, method
 
 
-def test_null_ids_never_repeat(spark):
-    flags = run_flags(spark, [(0, None, B), (1, None, B), (2, "a", B), (3, "a", B)])
+@pytest.mark.parametrize("method", ["range", "pane", "auto"])
+def test_null_ids_never_repeat(spark, method):
+    flags = run_flags(spark, [(0, None, B), (1, None, B), (2, "a", B), (3, "a", B)], method=method)
     assert flags == {0: False, 1: False, 2: False, 3: True}
 
 
@@ -77,10 +79,19 @@ def test_bucket_edges_see_their_neighbours(spark):
         max_size=40,
     ),
     st.sampled_from([1, 2, 15_001, 60_000]),
+    st.sampled_from(["range", "pane"]),
 )
-def test_matches_sequential_model(spark, events, duration):
+def test_matches_sequential_model(spark, events, duration, method):
     rows = [(i, ident, t) for i, (ident, t) in enumerate(events)]
-    assert run_flags(spark, rows, duration) == sequential_repeats(rows, duration)
+    assert run_flags(spark, rows, duration, method=method) == sequential_repeats(rows, duration)
+
+
+def test_pane_method_on_pane_edges(spark):
+    # Times on and around multiples of the pane width (duration + 1).
+    width = 60_001
+    times = [width - 1, width, 2 * width - 30_001, 2 * width + 29_999, 3 * width, 3 * width - 30_000, 0, 30_000, 30_001]
+    rows = [(i, "a", t) for i, t in enumerate(times)]
+    assert run_flags(spark, rows, method="pane") == sequential_repeats(rows, 60_000)
 
 
 def test_several_durations_in_one_pass(spark):
