@@ -145,7 +145,7 @@ def group_trends_console(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) ->
 
 def active_user_flags(records: DataFrame, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
     """Every accepted record marked as a burst start or a repeat of its sender."""
-    msgs = decoded_messages(records, ["sender"], materialize=False).select("partition", "offset", "broker_ts", "sender", "t", "pos")
+    msgs = decoded_messages(records, ["sender"]).select("partition", "offset", "broker_ts", "sender", "t", "pos")
     flagged = flag_repeats(msgs, F.col("sender"), "t", "pos", duration_ms)
     return flagged.select("partition", "offset", "sender", F.col("t").alias("event_time_ms"), "is_repeat")
 
@@ -261,7 +261,7 @@ def burst_start_rows(records: DataFrame, duration_ms: int = REPEAT_DURATION_MS)
 
 def key_repeat_flags(records: DataFrame, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
     """Accepted records flagged as repeats of their raw record key (a caller-defined id)."""
-    msgs = decoded_messages(records, [], materialize=False).select("partition", "offset", "key", "t", "pos")
+    msgs = decoded_messages(records, []).select("partition", "offset", "key", "t", "pos")
     flagged = flag_repeats(msgs, F.col("key"), "t", "pos", duration_ms)
     return flagged.select("partition", "offset", "key", F.col("t").alias("event_time_ms"), "is_repeat")
 
