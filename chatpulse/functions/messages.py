@@ -42,7 +42,6 @@ _PARSE_OPTIONS = {
 _ALLOWED_KEYS = "array(" + ", ".join(f"'{name}'" for name in MESSAGE_FIELDS) + ")"
 
 MESSAGE_COLUMNS = ("sender", "content", "timestamp", "topics", "topic")
-MESSAGE_SCHEMA = "sender string, content string, timestamp bigint, topics array<string>, topic string"
 
 
 def _is_container(kind: Column) -> Column:

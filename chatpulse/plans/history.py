@@ -9,7 +9,7 @@ per-kind, per-group and per-day roll-ups and repeat flags.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.config import ACTIVE_USERS, DAY_MS, GROUP_TRENDS, MESSAGE_RATE, REPEAT_DURATION_MS, MetricSpec
@@ -28,10 +28,6 @@ def timed(log: DataFrame) -> DataFrame:
     return log.where(F.col("timestamp") >= 0).withColumn("t", F.col("timestamp"))
 
 
-def sender_id(col: str = "sender") -> Column:
-    return F.col(col)
-
-
 # -- per-row views --------------------------------------------------------------------------
 
 
@@ -55,7 +51,7 @@ def encode_messages(log: DataFrame) -> DataFrame:
 
 def flag_sender_repeats(log: DataFrame, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
     """Each message flagged when its sender has an earlier arrival within the reach."""
-    flagged = flag_repeats(timed(log).select("seq", "sender", "timestamp", "t"), sender_id(), "t", "seq", duration_ms)
+    flagged = flag_repeats(timed(log).select("seq", "sender", "timestamp", "t"), F.col("sender"), "t", "seq", duration_ms)
     return flagged.select("seq", "sender", "timestamp", "is_repeat")
 
 
@@ -68,7 +64,7 @@ def repeated_content_flags(log: DataFrame, duration_ms: int = REPEAT_DURATION_MS
 
 def sender_bursts(log: DataFrame, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
     """Per sender: messages, activity bursts, first and last message time."""
-    flagged = flag_repeats(timed(log).select("seq", "sender", "t").where(F.col("sender").isNotNull()), sender_id(), "t", "seq", duration_ms)
+    flagged = flag_repeats(timed(log).select("seq", "sender", "t").where(F.col("sender").isNotNull()), F.col("sender"), "t", "seq", duration_ms)
     return flagged.groupBy("sender").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(~F.col("is_repeat"), F.lit(1))).alias("bursts"),
@@ -109,7 +105,7 @@ def kind_message_rate(log: DataFrame, size_ms: int = 10_000) -> DataFrame:
 
 
 def _starts(log: DataFrame, duration_ms: int) -> DataFrame:
-    flagged = flag_repeats(timed(log).select("seq", "sender", "t"), sender_id(), "t", "seq", duration_ms)
+    flagged = flag_repeats(timed(log).select("seq", "sender", "t"), F.col("sender"), "t", "seq", duration_ms)
     return flagged.where(~F.col("is_repeat"))
 
 
@@ -129,7 +125,7 @@ ACTIVE_USER_DURATIONS = (15_001, 60_000, 300_000)
 def active_users_by_duration(log: DataFrame, durations: tuple[int, ...] = ACTIVE_USER_DURATIONS, spec: MetricSpec = ACTIVE_USERS) -> DataFrame:
     """Active users for several repeat durations, from one shuffle of the history."""
     names = {f"_r{d}": d for d in durations}
-    flagged = flag_repeats_for(timed(log).select("seq", "sender", "t"), sender_id(), "t", "seq", names)
+    flagged = flag_repeats_for(timed(log).select("seq", "sender", "t"), F.col("sender"), "t", "seq", names)
     starts = flagged.select(
         "t",
         F.explode(F.filter(F.array(*(F.when(~F.col(n), F.lit(d)) for n, d in names.items())), lambda x: x.isNotNull())).alias("duration_ms"),
@@ -191,3 +187,8 @@ def late_record_audit(log: DataFrame, spec: MetricSpec = MESSAGE_RATE) -> DataFr
 def late_records(audit: DataFrame) -> DataFrame:
     """Rows of :func:`late_record_audit` that missed at least one window."""
     return audit.where(F.col("entered") < F.col("windows"))
+
+
+def write_late_records(log: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write the late arrivals (messages that missed a window) as a table for review."""
+    late_records(late_record_audit(log)).write.mode(mode).parquet(path)

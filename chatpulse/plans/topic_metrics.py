@@ -281,3 +281,43 @@ def tumbling_counts(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> Data
 def output_records(records: DataFrame, spec: MetricSpec = MESSAGE_RATE) -> DataFrame:
     """The key/value strings the message-rate job writes to its topic."""
     return message_rate(records, spec).select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+
+
+# -- writing and printing the output records ---------------------------------------------------
+
+
+def _print_partition(rows) -> None:
+    for row in rows:
+        print(row[0], flush=True)
+
+
+def print_lines(lines: DataFrame) -> DataFrame:
+    """Print each row's first column to the executors' standard output; return ``lines`` unchanged.
+
+    Every task prints its own partition, so nothing is gathered on the driver.
+    """
+    lines.foreachPartition(_print_partition)
+    return lines
+
+
+def write_output_records(metrics: DataFrame, target: str, kafka_servers: str | None = None, options: dict | None = None) -> None:
+    """Write metric rows as key/value records: to Kafka topic ``target`` or as Parquet under folder ``target``.
+
+    Rows with a ``topic`` column go to their own topic (Kafka) or sub-folder
+    ``topic=<name>`` (Parquet), in one pass over the rows.
+    """
+    records = metrics.select(
+        *(["topic"] if "topic" in metrics.columns else []), F.col("record_key").alias("key"), F.col("record_value").alias("value")
+    )
+    if kafka_servers:
+        writer = records.write.format("kafka").option("kafka.bootstrap.servers", kafka_servers)
+        if "topic" not in records.columns:
+            writer = writer.option("topic", target)
+        for name, value in (options or {}).items():
+            writer = writer.option(name, value)
+        writer.save()
+        return
+    writer = records.write.mode("errorifexists")
+    if "topic" in records.columns:
+        writer = writer.partitionBy("topic")
+    writer.parquet(target)

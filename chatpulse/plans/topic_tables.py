@@ -23,7 +23,6 @@ from chatpulse.operators.windows import count_windows
 from chatpulse.sources.records import broker_ms, one_per_record
 
 DECODED_COLUMNS = ["partition", "offset", "sender", "content", "timestamp", "topics", "topic"]
-REJECT_COLUMNS = ["partition", "offset", "value", "reason"]
 
 
 def decode_records(records: DataFrame) -> DataFrame:
@@ -57,13 +56,12 @@ def decode_rejects(records: DataFrame) -> DataFrame:
 def write_decoded(records: DataFrame, messages_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
     """Decode once and write the messages table and the quarantine table.
 
-    The decoded records are checkpointed to the shared checkpoint folder
+    The decoded records are written once to the shared checkpoint folder
     first, so the raw topic is read and parsed once for both outputs.
     """
-    from chatpulse.session import checkpoint_dir
+    from chatpulse.session import materialize
 
-    checkpoint_dir(records.sparkSession)
-    decoded = decode_records(records).checkpoint(eager=True)
+    decoded = materialize(decode_records(records).select("partition", "offset", "value", "msg"), "decoded-records")
     accepted = decoded.where(F.col("msg.reason").isNull()).select("partition", "offset", *(F.col(f"msg.{c}").alias(c) for c in DECODED_COLUMNS[2:]))
     rejected = decoded.where(F.col("msg.reason").isNotNull()).select("partition", "offset", "value", F.col("msg.reason").alias("reason"))
     accepted.write.mode(mode).parquet(messages_path)

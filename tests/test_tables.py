@@ -75,3 +75,38 @@ def test_write_upsert_snapshots(spark, tmp_path):
     a = spark.read.parquet(first).collect()
     b = spark.read.parquet(second).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_write_output_records_one_folder_per_topic(spark, tmp_path):
+    from chatpulse.plans import topic_metrics
+
+    rows = spark.createDataFrame(
+        [("messages-per-60s", "message", 0, 60000, 2, "message@0->60000", "2"), ("active-users-10s", "user", 0, 60000, 1, "user@0->60000", "1")],
+        "topic string, label string, window_start_ms bigint, window_end_ms bigint, count bigint, record_key string, record_value string",
+    )
+    target = str(tmp_path / "out")
+    topic_metrics.write_output_records(rows, target)
+    written = spark.read.parquet(target)
+    assert sorted(map(tuple, written.select("topic", "key", "value").collect())) == [
+        ("active-users-10s", "user@0->60000", "1"),
+        ("messages-per-60s", "message@0->60000", "2"),
+    ]
+    assert topic_metrics.print_lines(rows.select("record_key")).count() == 2
+
+
+def test_write_late_records_and_decoded_tables(spark, data_dir, tmp_path):
+    import os
+
+    from chatpulse.plans import history
+    from chatpulse.sources.records import read_chat_records, read_message_log
+
+    folder = os.path.join(data_dir, "sf0.001")
+    log = read_message_log(spark, folder)
+    history.write_late_records(log, str(tmp_path / "late"))
+    late = spark.read.parquet(str(tmp_path / "late"))
+    assert late.count() == history.late_record_audit(log).where("entered < windows").count()
+
+    records = read_chat_records(spark, folder)
+    topic_tables.write_decoded(records, str(tmp_path / "messages"), str(tmp_path / "quarantine"))
+    assert spark.read.parquet(str(tmp_path / "messages")).count() == topic_tables.decode_messages(records).count()
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == topic_tables.decode_rejects(records).count()
