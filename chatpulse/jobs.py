@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatpulse.plans import history, topic_metrics, topic_tables
+from chatpulse.plans import history, store_expiry, topic_metrics, topic_tables
 from chatpulse.sources.records import read_chat_records, read_message_log, read_metric_records
 
 # -- the three metrics from the raw topic -------------------------------------------------------
@@ -71,6 +71,11 @@ def group_trends_console(spark: SparkSession, folder: str) -> DataFrame:
     return topic_metrics.group_trends_console(read_chat_records(spark, folder))
 
 
+def active_users_store_expiry(spark: SparkSession, folder: str) -> DataFrame:
+    """Active users with a partition-local repeat memory that forgets in 60 s segments."""
+    return store_expiry.active_users_store_expiry(read_chat_records(spark, folder))
+
+
 # -- single steps of the metrics ----------------------------------------------------------------
 
 

@@ -1,0 +1,24 @@
+-- Active users with a partition-local memory in 60 s segments: an earlier record of the same partition and
+-- sender within 30 s either side still counts only if no record with a sender put into that partition in
+-- between has time >= (its segment + 2) * 60000.
+WITH
+-- include: decoded_messages
+, puts AS (SELECT * FROM arrivals WHERE sender IS NOT NULL),
+starts AS (
+    SELECT m.* FROM arrivals m
+    WHERE m.sender IS NULL OR NOT EXISTS (
+        SELECT 1 FROM puts e
+        WHERE e.partition = m.partition AND e.sender = m.sender AND e."offset" < m."offset"
+          AND e.t BETWEEN m.t - 30000 AND m.t + 30000
+          AND NOT EXISTS (
+              SELECT 1 FROM puts x
+              WHERE x.partition = m.partition AND x."offset" < m."offset" AND x.t >= (e.t // 60000 + 2) * 60000))
+),
+streamed AS (SELECT *, max(t) OVER (ORDER BY arrival_no ROWS UNBOUNDED PRECEDING) AS stream_time FROM starts),
+entries AS (
+    SELECT (t // 10000 - j) * 10000 AS ws FROM streamed, range(6) AS r(j)
+    WHERE (t // 10000 - j) * 10000 >= 0 AND (t // 10000 - j) * 10000 + 60000 > stream_time - 86340000
+)
+SELECT 'user' AS label, ws AS window_start_ms, ws + 60000 AS window_end_ms, count(*) AS count,
+       'user@' || ws || '->' || (ws + 60000) AS record_key, count(*)::VARCHAR AS record_value
+FROM entries GROUP BY ws

@@ -1,0 +1,101 @@
+"""Active users with a finite, segmented repeat memory.
+
+The continuous active-users metric was first run on a topic-processing
+runtime whose repeat memory is a window store local to each topic
+partition.  That store keeps every remembered time in a 60 s segment
+(``time div 60000``) and, whenever a time is stored, drops the segments more
+than one segment behind the newest time stored so far in that partition.
+So a sender is forgotten after roughly one to two minutes of the
+partition's stream time, and a record that arrives long after its
+neighbours may no longer find them.  This job reproduces that memory.
+
+Within partition ``p`` (arrival order = offset), an earlier record ``r'``
+with time ``t'`` is still remembered when ``r`` arrives iff no record put
+in between has time ``>= X(t') = (t' div 60000 + 2) * 60000``, i.e. iff
+``offset(r) < E_p(t' div 60000)``, where ``E_p(s)`` is the earliest offset
+in ``p`` whose time is at least ``(s + 2) * 60000``.  The reach
+``[t - 30000, t + 30000]`` always covers the end of one segment and the start
+of the next, so ``r`` is a repeat iff, for one of those two segments, the
+earliest same-sender arrival in that part of the reach came before ``r``
+and ``offset(r) < E_p(segment)``.  Both parts are running minima over
+(partition, sender, segment) partitions; ``E_p`` comes from suffix minima
+over the small table of per-minute earliest offsets.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from chatpulse.config import ACTIVE_USERS, DAY_MS, REPEAT_DURATION_MS, MetricSpec
+from chatpulse.operators.repeats import split_duration
+from chatpulse.plans import topic_metrics
+
+SEGMENT_MS = 60_000
+
+
+def earliest_from(buckets: DataFrame, queries: DataFrame, keys: list[str], per_day: int) -> DataFrame:
+    """For each query ``(keys, k)``, the minimum ``m`` over bucket rows ``(keys, k' >= k)``.
+
+    A suffix minimum per (keys, day) by a window, and across days per keys by
+    a window over the small table of days; nothing is partitioned by less
+    than the keys.
+    """
+    rows = buckets.select(*keys, "k", "m", F.lit(0).alias("q")).unionByName(
+        queries.select(*keys, "k", F.lit(None).cast(buckets.schema["m"].dataType).alias("m"), F.lit(1).alias("q"))
+    ).withColumn("day", F.expr(f"k div {per_day}"))
+    within = Window.partitionBy(*keys, "day").orderBy(F.col("k").desc(), F.col("q").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    answered = rows.withColumn("s_in", F.min("m").over(within)).where(F.col("q") == 1)
+    days = rows.groupBy(*keys, "day").agg(F.min("m").alias("dm"))
+    later = Window.partitionBy(*keys).orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    after = days.select(*keys, "day", F.min("dm").over(later).alias("after"))
+    return answered.join(after, [*keys, "day"], "left").select(*keys, "k", F.least("s_in", "after").alias("earliest"))
+
+
+def segmented_repeat_flags(messages: DataFrame, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
+    """``messages`` (``partition, offset, sender, t``, ...) with ``is_repeat`` under the segmented memory."""
+    left, right = split_duration(duration_ms)
+    if duration_ms != SEGMENT_MS:
+        # The store's segments are as wide as its retention, which is the repeat duration; only then does
+        # every reach cover the end of one segment and the start of the next.
+        raise ValueError(f"the segmented memory is defined for a {SEGMENT_MS} ms duration")
+    puts = messages.where(F.col("sender").isNotNull())
+
+    # E_p(s): earliest offset in the partition with time >= (s + 2) segments.
+    minutes = puts.groupBy("partition", F.expr(f"t div {SEGMENT_MS}").alias("k")).agg(F.min("offset").alias("m"))
+    lo, hi = F.col("t") - F.lit(left), F.col("t") + F.lit(right)
+    wanted = puts.select(
+        "partition", F.explode(F.array(F.floor(lo / F.lit(SEGMENT_MS)), F.floor(hi / F.lit(SEGMENT_MS)))).cast("long").alias("seg")
+    ).distinct()
+    expiry = earliest_from(minutes, wanted.withColumn("k", F.col("seg") + 2), ["partition"], DAY_MS // SEGMENT_MS).select(
+        "partition", (F.col("k") - 2).alias("seg"), F.col("earliest").alias("expires_at")
+    )
+
+    # Earliest same-sender arrival in each half of the reach: running minima per (partition, sender, segment).
+    entries = F.array(
+        F.struct(F.expr(f"t div {SEGMENT_MS}").alias("seg"), F.col("t").alias("at"), F.lit(0).alias("kind")),
+        F.struct(F.floor(lo / F.lit(SEGMENT_MS)).cast("long").alias("seg"), lo.alias("at"), F.lit(1).alias("kind")),
+        F.struct(F.floor(hi / F.lit(SEGMENT_MS)).cast("long").alias("seg"), hi.alias("at"), F.lit(2).alias("kind")),
+    )
+    placed = puts.select("partition", "sender", "offset", F.explode(entries).alias("e")).select(
+        "partition", "sender", "offset", "e.seg", "e.at", "e.kind"
+    )
+    value = F.when(F.col("kind") == 0, F.col("offset"))
+    by_segment = Window.partitionBy("partition", "sender", "seg")
+    suffix = by_segment.orderBy(F.col("at").desc(), F.col("kind").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prefix = by_segment.orderBy(F.col("at").asc(), F.col("kind").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    halves = (
+        placed.withColumn("first", F.when(F.col("kind") == 1, F.min(value).over(suffix)).when(F.col("kind") == 2, F.min(value).over(prefix)))
+        .where(F.col("kind") > 0)
+        .join(expiry, ["partition", "seg"], "left")
+    )
+    remembered = (F.col("first") < F.col("offset")) & (F.col("expires_at").isNull() | (F.col("offset") < F.col("expires_at")))
+    judged = halves.groupBy("partition", "offset").agg(F.max(remembered).alias("is_repeat"))
+    return messages.join(judged, ["partition", "offset"], "left").withColumn("is_repeat", F.coalesce(F.col("is_repeat"), F.lit(False)))
+
+
+def active_users_store_expiry(records: DataFrame, spec: MetricSpec = ACTIVE_USERS, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
+    """Active users with the segmented, partition-local repeat memory; counting as in active users."""
+    msgs = topic_metrics.decoded_messages(records, ["sender"]).select("partition", "offset", "sender", "t", "pos")
+    flagged = segmented_repeat_flags(msgs, duration_ms)
+    return topic_metrics.active_users_from(flagged.where(~F.col("is_repeat")), spec)
