@@ -65,7 +65,7 @@ def segmented_repeat_flags(messages: DataFrame, duration_ms: int = REPEAT_DURATI
     minutes = puts.groupBy("partition", F.expr(f"t div {SEGMENT_MS}").alias("k")).agg(F.min("offset").alias("m"))
     lo, hi = F.col("t") - F.lit(left), F.col("t") + F.lit(right)
     wanted = puts.select(
-        "partition", F.explode(F.array(F.floor(lo / F.lit(SEGMENT_MS)), F.floor(hi / F.lit(SEGMENT_MS)))).cast("long").alias("seg")
+        "partition", F.explode(F.array(F.floor(lo / F.lit(SEGMENT_MS)).cast("long"), F.floor(hi / F.lit(SEGMENT_MS)).cast("long"))).alias("seg")
     ).distinct()
     expiry = earliest_from(minutes, wanted.withColumn("k", F.col("seg") + 2), ["partition"], DAY_MS // SEGMENT_MS).select(
         "partition", (F.col("k") - 2).alias("seg"), F.col("earliest").alias("expires_at")
