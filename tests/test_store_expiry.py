@@ -1,0 +1,41 @@
+"""The segmented, partition-local repeat memory."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from chatpulse.plans.store_expiry import segmented_repeat_flags
+from chatpulse.operators.repeats import flag_repeats
+
+
+def flags(spark, rows):
+    df = spark.createDataFrame(rows, "partition int, offset bigint, sender string, t bigint")
+    return {(r["partition"], r["offset"]): r["is_repeat"] for r in segmented_repeat_flags(df).collect()}
+
+
+def test_forgets_after_stream_time_moves_two_segments(spark):
+    rows = [
+        (0, 0, "a", 10_000),
+        (0, 1, "b", 120_000),  # stream time reaches segment 2: segment 0 is dropped
+        (0, 2, "a", 20_000),  # within 30 s of the first, but that time is forgotten
+    ]
+    assert flags(spark, rows) == {(0, 0): False, (0, 1): False, (0, 2): False}
+    exact = flag_repeats(spark.createDataFrame(rows, "partition int, offset bigint, sender string, t bigint"), F.col("sender"), "t", "offset", 60_000)
+    assert {r["offset"]: r["is_repeat"] for r in exact.collect()}[2] is True
+
+
+def test_remembers_within_one_segment_of_stream_time(spark):
+    rows = [(0, 0, "a", 10_000), (0, 1, "b", 119_999), (0, 2, "a", 20_000)]
+    assert flags(spark, rows)[(0, 2)] is True
+
+
+def test_memory_is_local_to_a_partition(spark):
+    rows = [(0, 0, "a", 10_000), (1, 0, "a", 15_000), (1, 1, "a", 20_000), (0, 1, None, 10_000)]
+    assert flags(spark, rows) == {(0, 0): False, (1, 0): False, (1, 1): True, (0, 1): False}
+
+
+def test_other_durations_are_rejected(spark):
+    df = spark.createDataFrame([(0, 0, "a", 0)], "partition int, offset bigint, sender string, t bigint")
+    with pytest.raises(ValueError):
+        segmented_repeat_flags(df, 30_000)
