@@ -2,8 +2,8 @@
 
 Durations are in milliseconds.  The lateness limit ("grace") of a window is
 the time after its end during which late records may still update it; it is
-24 hours minus the window size, the default of the topic-processing runtime
-the metrics were first written for.
+24 hours minus the window size, so a record can update a window until a
+record 24 hours newer than the window's start has arrived.
 """
 
 from __future__ import annotations

@@ -20,7 +20,7 @@ def with_event_time(df: DataFrame, ts_col: str = "timestamp", into: str = "t") -
     """Keep rows with a non-negative payload timestamp and name it ``into``.
 
     A missing timestamp was already decoded as 0, which is a real time (the
-    epoch); negative times are skipped as the metrics' runtime skips them.
+    epoch); negative times are skipped.
     """
     return df.where(F.col(ts_col) >= 0).withColumn(into, F.col(ts_col))
 

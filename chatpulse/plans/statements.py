@@ -16,11 +16,11 @@ _SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 _INCLUDE = re.compile(r"^-- include: (\w+)\s*$", re.MULTILINE)
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     """The DuckDB statement for job ``name`` with includes expanded."""
     with open(os.path.join(_SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
         text = fh.read()
-    return _INCLUDE.sub(lambda m: reference_sql(m.group(1)), text)
+    return _INCLUDE.sub(lambda m: statement(m.group(1)), text)
 
 
 def available() -> list[str]:
@@ -29,7 +29,7 @@ def available() -> list[str]:
     for file in sorted(os.listdir(_SQL_DIR)):
         if file.endswith(".sql"):
             name = file[:-4]
-            body = "\n".join(line for line in reference_sql(name).splitlines() if not line.startswith("--")).lstrip()
+            body = "\n".join(line for line in statement(name).splitlines() if not line.startswith("--")).lstrip()
             if body.upper().startswith(("WITH", "SELECT")):
                 names.append(name)
     return names

@@ -1,8 +1,8 @@
 """Active users with a finite, segmented repeat memory.
 
-The continuous active-users metric was first run on a topic-processing
-runtime whose repeat memory is a window store local to each topic
-partition.  That store keeps every remembered time in a 60 s segment
+A streaming deployment may keep the active-users repeat memory in a window
+store local to each topic partition.  Such a store keeps every remembered
+time in a 60 s segment
 (``time div 60000``) and, whenever a time is stored, drops the segments more
 than one segment behind the newest time stored so far in that partition.
 So a sender is forgotten after roughly one to two minutes of the

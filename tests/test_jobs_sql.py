@@ -7,7 +7,7 @@ import os
 import pytest
 
 from chatpulse import jobs
-from chatpulse.plans.reference_sql import available, reference_sql
+from chatpulse.plans.statements import available, statement
 from chatpulse.streaming import replay
 from compare import diff, duck_connection, duck_rows, spark_rows
 
@@ -28,7 +28,7 @@ def test_job_matches_statement(spark, data_dir, name):
     df = job(name)(spark, folder)
     columns = df.columns
     ours = spark_rows(df, columns)
-    theirs = duck_rows(duck_connection(folder), reference_sql(name), columns)
+    theirs = duck_rows(duck_connection(folder), statement(name), columns)
     assert ours == theirs, diff(ours, theirs)
 
 
@@ -43,5 +43,5 @@ def test_job_matches_statement_on_odd_rows(spark, data_dir, name):
     df = getattr(jobs, name)(spark, folder)
     columns = df.columns
     ours = spark_rows(df, columns)
-    theirs = duck_rows(duck_connection(folder), reference_sql(name), columns)
+    theirs = duck_rows(duck_connection(folder), statement(name), columns)
     assert ours == theirs, diff(ours, theirs)

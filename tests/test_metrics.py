@@ -79,7 +79,7 @@ def test_partly_and_fully_late(spark):
 
 
 def naive_late_counts(rows, size, hop, grace):
-    """Reference model: walk rows in arrival order with a running stream time."""
+    """Sequential model: walk rows in arrival order with a running stream time."""
     stream = None
     counts = Counter()
     for _, t in sorted(rows):

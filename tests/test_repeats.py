@@ -12,7 +12,7 @@ from conftest import B
 
 
 def sequential_repeats(rows, duration):
-    """Reference model: walk arrivals in order, remembering every time per id."""
+    """Sequential model: walk arrivals in order, remembering every time per id."""
     left, right = duration // 2, duration - duration // 2
     seen: dict = {}
     out = {}
