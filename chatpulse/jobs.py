@@ -76,6 +76,11 @@ def active_users_store_expiry(spark: SparkSession, folder: str) -> DataFrame:
     return store_expiry.active_users_store_expiry(read_chat_records(spark, folder))
 
 
+def emission_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record the three metric topics receive, in write order."""
+    return topic_metrics.emission_order(read_chat_records(spark, folder))
+
+
 # -- single steps of the metrics ----------------------------------------------------------------
 
 

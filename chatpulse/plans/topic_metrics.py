@@ -96,21 +96,27 @@ def message_rate(records: DataFrame, spec: MetricSpec = MESSAGE_RATE) -> DataFra
     return message_rate_from(decoded_messages(records, []), spec)
 
 
-def message_rate_changelog(records: DataFrame, spec: MetricSpec = MESSAGE_RATE) -> DataFrame:
-    """One row per (record, window it enters) with the window's running count."""
+def message_rate_updates(records: DataFrame, spec: MetricSpec = MESSAGE_RATE) -> DataFrame:
+    """Every message-rate update with its arrival position ``pos``."""
     msgs = decoded_messages(records, []).select("partition", "offset", "broker_ts", "t", "pos")
     masked = reused(with_entry_mask(msgs, "t", "pos", spec.size_ms, spec.hop_ms, spec.grace_ms), "entered")
     entries = explode_windows(masked, "t", spec.size_ms, spec.hop_ms, entered="entered")
     ranked = running_count(entries, ["window_start_ms"], "pos", broker_second())
-    return to_output_records(ranked.withColumn("label", F.lit(MESSAGE_LABEL))).select(*CHANGELOG_COLUMNS)
+    return to_output_records(ranked.withColumn("label", F.lit(MESSAGE_LABEL)))
+
+
+def message_rate_changelog(records: DataFrame, spec: MetricSpec = MESSAGE_RATE) -> DataFrame:
+    """One row per (record, window it enters) with the window's running count."""
+    return message_rate_updates(records, spec).select(*CHANGELOG_COLUMNS)
 
 
 # -- group trends ---------------------------------------------------------------------------
 
 
 def mentions_of(messages: DataFrame, into: str = "label") -> DataFrame:
-    """One row per non-null element of ``topics`` (repeats included, text kept exactly)."""
-    return messages.select("*", F.explode("topics").alias(into)).where(F.col(into).isNotNull()).drop("topics")
+    """One row per non-null element of ``topics`` (repeats included, text kept exactly), with its 1-based ``position``."""
+    exploded = messages.select("*", F.posexplode("topics").alias("_p0", into)).where(F.col(into).isNotNull())
+    return exploded.withColumn("position", (F.col("_p0") + 1).cast("int")).drop("topics", "_p0")
 
 
 def group_trends_from(messages: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFrame:
@@ -126,13 +132,18 @@ def group_trends(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFra
     return group_trends_from(decoded_messages(records, ["topics"]), spec)
 
 
-def group_trends_changelog(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFrame:
-    """One row per (mention, window it enters) with the group window's running count."""
+def group_trends_updates(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFrame:
+    """Every group-trends update with its arrival position ``pos`` and mention ``position``."""
     msgs = decoded_messages(records, ["topics"]).select("partition", "offset", "broker_ts", "t", "pos", "topics")
     masked = reused(with_entry_mask(mentions_of(msgs), "t", "pos", spec.size_ms, spec.hop_ms, spec.grace_ms), "entered")
-    entries = explode_windows(masked, "t", spec.size_ms, spec.hop_ms, entered="entered")
-    ranked = running_count(entries, ["label", "window_start_ms"], "pos", broker_second())
-    return to_output_records(ranked).select("label", *CHANGELOG_COLUMNS)
+    entries = explode_windows(masked, "t", spec.size_ms, spec.hop_ms, entered="entered").withColumn("_order", F.struct("pos", "position"))
+    ranked = running_count(entries, ["label", "window_start_ms"], "_order", broker_second())
+    return to_output_records(ranked.drop("_order"))
+
+
+def group_trends_changelog(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFrame:
+    """One row per (mention, window it enters) with the group window's running count."""
+    return group_trends_updates(records, spec).select("label", *CHANGELOG_COLUMNS)
 
 
 def group_trends_console(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFrame:
@@ -198,12 +209,17 @@ def active_users_partition_local(records: DataFrame, spec: MetricSpec = ACTIVE_U
 
 def active_users_changelog(records: DataFrame, spec: MetricSpec = ACTIVE_USERS, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
     """One row per (burst start, window it enters) with the window's running count."""
+    return active_users_updates(records, spec, duration_ms).select(*CHANGELOG_COLUMNS)
+
+
+def active_users_updates(records: DataFrame, spec: MetricSpec = ACTIVE_USERS, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
+    """Every active-users update with its arrival position ``pos``."""
     msgs = decoded_messages(records, ["sender"]).select("partition", "offset", "broker_ts", "sender", "t", "pos")
     starts = reused(burst_starts(msgs, F.col("sender"), duration_ms).select("partition", "offset", "broker_ts", "t", "pos"), "burst-starts")
     masked = reused(with_entry_mask(starts, "t", "pos", spec.size_ms, spec.hop_ms, spec.grace_ms), "entered")
     entries = explode_windows(masked, "t", spec.size_ms, spec.hop_ms, entered="entered")
     ranked = running_count(entries, ["window_start_ms"], "pos", broker_second())
-    return to_output_records(ranked.withColumn("label", F.lit(USER_LABEL))).select(*CHANGELOG_COLUMNS)
+    return to_output_records(ranked.withColumn("label", F.lit(USER_LABEL)))
 
 
 # -- all three ------------------------------------------------------------------------------
@@ -321,3 +337,28 @@ def write_output_records(metrics: DataFrame, target: str, kafka_servers: str | N
     if "topic" in records.columns:
         writer = writer.partitionBy("topic")
     writer.parquet(target)
+
+
+# The order in which one record's updates leave the three metrics: as the metrics are started.
+EMISSION_STEPS = {ACTIVE_USERS.topic: 0, GROUP_TRENDS.topic: 1, MESSAGE_RATE.topic: 2}
+
+
+def emission_order(records: DataFrame) -> DataFrame:
+    """All records the three metric topics receive, in the order they are written.
+
+    Each input record, in arrival order, updates active users, then each of
+    its group mentions in array order, then message rate; within one metric
+    its windows are updated in order of window start.  The result is sorted
+    by that key with a distributed range-partitioned sort (no single task
+    numbers the whole sequence); ``partition``, ``offset``, ``position`` and
+    ``window_start_ms`` identify each write.
+    """
+    parts = [
+        active_users_updates(records).withColumn("topic", F.lit(ACTIVE_USERS.topic)).withColumn("position", F.lit(0)),
+        group_trends_updates(records).withColumn("topic", F.lit(GROUP_TRENDS.topic)),
+        message_rate_updates(records).withColumn("topic", F.lit(MESSAGE_RATE.topic)).withColumn("position", F.lit(0)),
+    ]
+    columns = ["topic", "record_key", "record_value", "partition", "offset", "broker_ts", "position", "window_start_ms"]
+    updates = parts[0].select(*columns).unionByName(parts[1].select(*columns)).unionByName(parts[2].select(*columns))
+    step = F.element_at(F.create_map(*[x for k, v in EMISSION_STEPS.items() for x in (F.lit(k), F.lit(v))]), F.col("topic"))
+    return updates.orderBy("broker_ts", "partition", "offset", step, "position", "window_start_ms").drop("broker_ts")

@@ -111,3 +111,19 @@ def test_lateness_across_days(spark):
     masked = with_entry_mask(df, "t", "pos", 60_000, 10_000, day - 60_000)
     got = {r["window_start_ms"]: r["count"] for r in count_windows(masked, [], "t", 60_000, 10_000, entered="entered").collect()}
     assert got == naive_late_counts(rows, 60_000, 10_000, day - 60_000)
+
+
+def test_emission_order_runs_each_key_up_in_steps_of_one(spark, data_dir):
+    import os
+
+    from chatpulse.sources.records import read_chat_records
+
+    records = read_chat_records(spark, os.path.join(data_dir, "sf0.001"))
+    rows = topic_metrics.emission_order(records).collect()
+    seen: dict = {}
+    for row in rows:
+        key = (row["topic"], row["record_key"])
+        assert int(row["record_value"]) == seen.get(key, 0) + 1
+        seen[key] = int(row["record_value"])
+    finals = {(r["topic"], r["record_key"]): int(r["record_value"]) for r in topic_metrics.all_metrics(records).collect()}
+    assert seen == finals
