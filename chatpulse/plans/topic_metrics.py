@@ -37,7 +37,7 @@ from chatpulse.operators.lateness import with_entry_mask
 from chatpulse.operators.repeats import flag_repeats
 from chatpulse.operators.windows import count_windows, explode_windows
 from chatpulse.session import materialize as _materialize
-from chatpulse.sources.records import arrival, one_per_record
+from chatpulse.sources.records import arrival, one_per_record, spread_for_parsing
 
 METRIC_COLUMNS = ["label", "window_start_ms", "window_end_ms", "count", "record_key", "record_value"]
 CHANGELOG_COLUMNS = ["window_start_ms", "window_end_ms", "count", "partition", "offset", "record_key", "record_value"]
@@ -62,7 +62,8 @@ def decoded_messages(records: DataFrame, fields: list[str], materialize: bool =
     again.
     """
     wanted = sorted(set(fields) | set(METRIC_FIELDS if materialize and not records.isStreaming else ["timestamp"]))
-    decoded = with_decoded(records.select("key", "partition", "offset", F.col("timestamp").alias("broker_ts"), "value"))
+    slim = records.select("key", "partition", "offset", F.col("timestamp").alias("broker_ts"), "value")
+    decoded = with_decoded(spread_for_parsing(slim))
     accepted = decoded.where(F.col("msg.reason").isNull()).select(
         "key", "partition", "offset", "broker_ts", *(F.col(f"msg.{f}").alias(f) for f in wanted)
     )

@@ -20,14 +20,21 @@ from pyspark.sql import functions as F
 from chatpulse.functions.messages import with_decoded
 from chatpulse.operators.compaction import compact_metrics, resend_summary, upsert
 from chatpulse.operators.windows import count_windows
-from chatpulse.sources.records import broker_ms, one_per_record
+from chatpulse.sources.records import broker_ms, one_per_record, spread_for_parsing
 
 DECODED_COLUMNS = ["partition", "offset", "sender", "content", "timestamp", "topics", "topic"]
 
 
 def decode_records(records: DataFrame) -> DataFrame:
-    """Every distinct record with its payload decoded and a rejection ``reason`` (null if accepted)."""
-    return with_decoded(one_per_record(records.select("partition", "offset", "value")))
+    """Every distinct record with its payload decoded and a rejection ``reason`` (null if accepted).
+
+    Copies are dropped after decoding, and only rejected records keep their
+    raw value, so the one-row-per-record shuffle moves decoded rows, not
+    payloads.
+    """
+    decoded = with_decoded(spread_for_parsing(records.select("partition", "offset", "value")))
+    slim = decoded.select("partition", "offset", F.when(F.col("msg.reason").isNotNull(), F.col("value")).alias("value"), "msg")
+    return one_per_record(slim)
 
 
 def decode_messages(records: DataFrame, on_error: str = "quarantine") -> DataFrame:
@@ -77,10 +84,11 @@ def partition_message_rate(records: DataFrame, size_ms: int = 60_000, hop_ms: in
 
 def decode_reject_rate(records: DataFrame, size_ms: int = 10_000) -> DataFrame:
     """Records and rejected records per tumbling window of broker time."""
-    slim = with_decoded(one_per_record(records.select("partition", "offset", "timestamp", "value")))
+    decoded = with_decoded(spread_for_parsing(records.select("partition", "offset", "timestamp", "value")))
+    slim = one_per_record(decoded.select("partition", "offset", "timestamp", F.col("msg.reason").alias("reason")))
     judged = slim.select(
         F.expr(f"floor((unix_micros(timestamp) div 1000) / {size_ms})").cast("long").alias("w"),
-        F.col("msg.reason").isNotNull().alias("rejected"),
+        F.col("reason").isNotNull().alias("rejected"),
     )
     return judged.groupBy("w").agg(
         F.count(F.lit(1)).alias("records"), F.count(F.when(F.col("rejected"), F.lit(1))).alias("rejected")

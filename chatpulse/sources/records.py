@@ -61,3 +61,22 @@ def one_per_record(df: DataFrame) -> DataFrame:
     that share a map task before the exchange.
     """
     return df.dropDuplicates(["partition", "offset"])
+
+
+def spread_for_parsing(records: DataFrame) -> DataFrame:
+    """Spread a small topic read over all cores before the payloads are parsed.
+
+    A table stored as a few large row groups scans as a few tasks, and then
+    a handful of cores would parse every payload.  When the scan has fewer
+    partitions than the cluster's default parallelism, the records are
+    hash-distributed by (partition, offset) first: unlike a round-robin
+    exchange this needs no sort of the payloads, and the later
+    one-row-per-record step finds the rows already placed by its key.  A large
+    input, which already scans as many tasks, is left untouched.
+    """
+    if records.isStreaming:
+        return records
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores, "partition", "offset")
+    return records
