@@ -76,7 +76,12 @@ def spread_for_parsing(records: DataFrame) -> DataFrame:
     """
     if records.isStreaming:
         return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
+    try:
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        splits = records.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (remote clients) cannot report splits; leave the scan as it is.
+        return records
+    if splits < cores:
         return records.repartition(cores, "partition", "offset")
     return records
