@@ -262,3 +262,8 @@ def active_users_late(spark: SparkSession, folder: str) -> DataFrame:
 def late_record_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many of its message-rate windows each history message entered."""
     return history.late_record_audit(read_message_log(spark, folder))
+
+
+def group_trend_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most-mentioned chat groups of each UTC hour, with their share of mentions."""
+    return history.group_trend_leaders(read_message_log(spark, folder))

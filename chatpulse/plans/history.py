@@ -9,7 +9,7 @@ per-kind, per-group and per-day roll-ups and repeat flags.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.config import ACTIVE_USERS, DAY_MS, GROUP_TRENDS, MESSAGE_RATE, REPEAT_DURATION_MS, MetricSpec
@@ -192,3 +192,20 @@ def late_records(audit: DataFrame) -> DataFrame:
 def write_late_records(log: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write the late arrivals (messages that missed a window) as a table for review."""
     late_records(late_record_audit(log)).write.mode(mode).parquet(path)
+
+
+def group_trend_leaders(log: DataFrame, top: int = 5, window_ms: int = 3_600_000) -> DataFrame:
+    """The ``top`` chat groups of each UTC hour by mentions, with their share of the hour's mentions.
+
+    Counting is a pane aggregation; ranking runs per hour over that hour's
+    group counts (one row per group), so no task holds more than the groups
+    of one hour.  Ties rank by group text.
+    """
+    mentions = timed(log).select("t", F.explode("topics").alias("chat_group")).where(F.col("chat_group").isNotNull())
+    counts = count_windows(mentions, ["chat_group"], "t", window_ms, window_ms)
+    by_hour = Window.partitionBy("window_start_ms")
+    ranked = counts.withColumn("rank", F.row_number().over(by_hour.orderBy(F.col("count").desc(), F.col("chat_group").asc())))
+    shared = ranked.withColumn("share", F.col("count") / F.sum("count").over(by_hour))
+    return shared.where(F.col("rank") <= top).select(
+        "window_start_ms", "window_end_ms", F.col("rank").cast("int").alias("rank"), "chat_group", "count", "share"
+    )
