@@ -128,12 +128,24 @@ def metric_upsert(existing_records: DataFrame, fresh_metrics: DataFrame) -> Data
 _SNAPSHOT = re.compile(r"^snapshot=(\d+)$")
 
 
-def latest_snapshot(table_path: str) -> str | None:
+def _list_names(spark, folder: str) -> list[str]:
+    """Entry names under ``folder`` on any Hadoop-supported filesystem (local listing as a fallback)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        return [status.getPath().getName() for status in fs.listStatus(path)]
+    except Exception:
+        return os.listdir(folder) if os.path.isdir(folder) else []
+
+
+def latest_snapshot(table_path: str, spark=None) -> str | None:
     """Folder of the newest snapshot of a snapshotted table, or None."""
-    if not os.path.isdir(table_path):
-        return None
-    numbers = [int(m.group(1)) for m in (_SNAPSHOT.match(n) for n in os.listdir(table_path)) if m]
-    return os.path.join(table_path, f"snapshot={max(numbers)}") if numbers else None
+    names = _list_names(spark, table_path) if spark is not None else (os.listdir(table_path) if os.path.isdir(table_path) else [])
+    numbers = [int(m.group(1)) for m in (_SNAPSHOT.match(n) for n in names) if m]
+    return f"{table_path.rstrip('/')}/snapshot={max(numbers)}" if numbers else None
 
 
 def write_upsert(fresh_metrics: DataFrame, table_path: str) -> str:
@@ -145,14 +157,14 @@ def write_upsert(fresh_metrics: DataFrame, table_path: str) -> str:
     snapshot.  Returns the new snapshot folder.
     """
     spark = fresh_metrics.sparkSession
-    current = latest_snapshot(table_path)
+    current = latest_snapshot(table_path, spark)
     fresh = fresh_metrics.select("topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"))
     if current:
         existing = spark.read.parquet(current).select("topic", "key", "value")
-        number = int(os.path.basename(current).split("=")[1]) + 1
+        number = int(current.rsplit("=", 1)[1]) + 1
     else:
         existing = spark.createDataFrame([], "topic string, key string, value string")
         number = 0
-    target = os.path.join(table_path, f"snapshot={number}")
+    target = f"{table_path.rstrip('/')}/snapshot={number}"
     upsert(existing, fresh, ["topic", "key"]).write.parquet(target)
     return target
