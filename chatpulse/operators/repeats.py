@@ -57,6 +57,8 @@ def flag_repeats(
     ``"auto"``, which counts rows per (id, bucket) first and takes the pane
     method only when some group is dense.
     """
+    if df.isStreaming:
+        raise ValueError("flag_repeats works on batch frames; use chatpulse.streaming.repeats.flag_repeats_stream for streams")
     if method == "auto":
         method = "pane" if densest_group(df, id_col, t, bucket_ms or max(10 * duration_ms, 60_000)) > DENSE_GROUP_ROWS else "range"
     if method == "pane":
