@@ -113,18 +113,17 @@ def resample(docs: DataFrame, labels: DataFrame, lost: float = LOST_TARGET_SHARE
     """The documents drawn by importance resampling, with all their columns, ``log_weight`` and ``sample_key``.
 
     The sample size k is the number of documents whose weight reaches that of all but a
-    ``lost`` share of the known good documents.  Null and empty texts have weight 1 (log 0)
+    ``lost`` share of good documents that the model has not seen: half of the good sample
+    fits the model, the other half sets k.  Null and empty texts have weight 1 (log 0)
     and compete like others.  Rows that repeat an id and a text stand or fall together.
     Without good labels, or without documents, everything is kept.
     """
     known = target_sample(labels)
-    weights = fit_weights(docs, known)
+    weights = fit_weights(docs, known[::2])
     slim = with_importance(docs.select("doc_id", "text"), weights).select("doc_id", "log_weight", "sample_key")
     scores = materialize(slim, "importance")
-    floor = scores.where(F.col("doc_id").isin(known) if len(known) < 100 else F.col("doc_id").isNotNull())
-    if len(known) >= 100:
-        marked = docs.sparkSession.createDataFrame([(i,) for i in known], "doc_id long")
-        floor = scores.join(marked, "doc_id", "left_semi")
+    unseen = docs.sparkSession.createDataFrame([(i,) for i in known[1::2]], "doc_id long")
+    floor = scores.join(unseen, "doc_id", "left_semi")
     limit = floor.agg(F.percentile("log_weight", F.lit(lost))).first()[0]
     k = scores.where(F.col("log_weight") >= limit).count() if limit is not None else 0
     above = kth_largest(scores, "sample_key", k) if k else None

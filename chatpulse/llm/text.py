@@ -58,8 +58,9 @@ _powers_of: dict[int, np.ndarray] = {}
 
 def _powers(base: int, count: int) -> np.ndarray:
     """The first ``count`` powers of a base, kept for the next piece of a usual size."""
-    if count <= len(_powers_of.get(base, ())):
-        return _powers_of[base][:count]
+    known = _powers_of.get(base)
+    if known is not None and count <= len(known):
+        return known[:count]
     out = np.full(max(count, PIECE_BYTES // 2), base, np.uint64)
     out[0] = 1
     out = np.multiply.accumulate(out)
