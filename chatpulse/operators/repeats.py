@@ -9,14 +9,11 @@ input, the first message after a silence longer than ``d / 2``.
 
 Because every earlier arrival counts, the rule is not recursive: a row is a
 repeat exactly when the earliest arrival among same-id rows in its time range
-arrived before it.  That is one range-frame ``min`` per row.
-
-To keep any single id (a busy bot, say) from landing in one task, rows are
-partitioned by (id, time bucket) rather than by id alone.  A bucket is ten
-durations wide; rows within reach of a bucket edge are copied into the
-neighbouring bucket as context only, so about ``d / bucket`` = 10 % extra rows
-cross the shuffle, and the frame never needs more than the adjacent bucket.
-Null ids are spread by a hash of their arrival position and skip the copy.
+arrived before it.  That earliest arrival depends only on the row's id and
+time, so the rows are first reduced to the earliest arrival per (id, time), a
+partial aggregate.  What is left has at most one row per id and millisecond,
+however many messages an id sends, and is answered by running minima within
+panes of time.
 """
 
 from __future__ import annotations
@@ -24,8 +21,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-NULL_ID_SPREAD = 4096
-
 
 def split_duration(duration_ms: int) -> tuple[int, int]:
     """``(left, right)`` reach of a repeat duration; below 1 ms is an error."""
@@ -35,138 +30,56 @@ def split_duration(duration_ms: int) -> tuple[int, int]:
     return left, duration_ms - left
 
 
-def flag_repeats(
-    df: DataFrame,
-    id_col: Column,
-    t: str,
-    pos: str,
-    duration_ms: int,
-    into: str = "is_repeat",
-    bucket_ms: int | None = None,
-    method: str = "auto",
-) -> DataFrame:
+def flag_repeats(df: DataFrame, id_col: Column, t: str, pos: str, duration_ms: int, into: str = "is_repeat") -> DataFrame:
     """Add boolean ``into`` to every row of ``df``.
 
     ``id_col`` is any column expression (null: never a repeat, remembers
-    nothing); ``t`` is the event time in ms and ``pos`` an orderable, unique
-    arrival position.
-
-    ``method`` is ``"range"`` (one range-frame window; cost grows with the
-    rows an id has within one duration), ``"pane"`` (two running-minimum
-    windows; O(n log n) however busy an id is, but more shuffling) or
-    ``"auto"``, which counts rows per (id, bucket) first and takes the pane
-    method only when some group is dense.
+    nothing); ``t`` is the event time in ms and ``pos`` an orderable arrival
+    position, unique among the rows of an id.
+    """
+    return flag_repeats_for(df, id_col, t, pos, {into: duration_ms})
+
+
+def flag_repeats_for(df: DataFrame, id_col: Column, t: str, pos: str, durations: dict[str, int]) -> DataFrame:
+    """Add one repeat flag per entry of ``durations`` (column name -> duration), all from one reduction and one join.
+
+    The reduced table has one row per (id, time), so where an id has very many
+    rows at one time, adaptive execution splits that side of the join.
     """
     if df.isStreaming:
         raise ValueError("flag_repeats works on batch frames; use chatpulse.streaming.repeats.flag_repeats_stream for streams")
-    if method == "auto":
-        method = "pane" if densest_group(df, id_col, t, bucket_ms or max(10 * duration_ms, 60_000)) > DENSE_GROUP_ROWS else "range"
-    if method == "pane":
-        return flag_repeats_by_panes(df, id_col, t, pos, duration_ms, into)
-    if method != "range":
-        raise ValueError("method must be 'auto', 'range' or 'pane'")
-    return flag_repeats_for(df, id_col, t, pos, {into: duration_ms}, bucket_ms)
-
-
-# Above this many rows for one id in one bucket, the range frame's per-row rescans dominate.
-DENSE_GROUP_ROWS = 50_000
-
-
-def densest_group(df: DataFrame, id_col: Column, t: str, bucket_ms: int) -> int:
-    """Rows of the busiest (id, bucket) group: a partial aggregate, then a single number to the driver."""
-    counts = df.where(id_col.isNotNull()).groupBy(id_col.alias("_id"), F.expr(f"`{t}` div {bucket_ms}").alias("_b")).count()
-    top = counts.agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
-def flag_repeats_by_panes(df: DataFrame, id_col: Column, t: str, pos: str, duration_ms: int, into: str = "is_repeat") -> DataFrame:
-    """Repeat flags via pane decomposition, exact and O(n log n) per id.
-
-    With panes ``duration + 1`` ms wide, a row's reach ``[t - left, t + right]``
-    (``duration + 1`` points) is either exactly one pane or a suffix of one pane
-    plus a prefix of the next.  The earliest arrival in the suffix is a running
-    minimum over the pane in descending time, in the prefix one in ascending
-    time; each row asks both as query rows placed at ``t - left`` and
-    ``t + right`` among the pane's rows.  Partitions are (id, pane), so even an
-    id with a third of all rows is spread over one task per pane, and no frame
-    is ever rescanned.  The answers meet the row again in one aggregation by
-    arrival position.
-    """
-    left, right = split_duration(duration_ms)
-    width = duration_ms + 1
-    rows = df.withColumn("_id", id_col)
-    has_id = F.col("_id").isNotNull()
-    tt = F.col(t)
-    lo, hi = tt - F.lit(left), tt + F.lit(right)
-
-    def pane_of_value(c: Column) -> Column:
-        return F.floor(c / F.lit(width)).cast("long")
-
-    payload = F.struct(*[F.col(c) for c in df.columns])
-    entries = F.array(
-        F.struct(pane_of_value(tt).alias("pane"), tt.alias("at"), F.lit(0).alias("kind")),
-        F.struct(pane_of_value(lo).alias("pane"), lo.alias("at"), F.lit(1).alias("kind")),
-        F.when(pane_of_value(hi) != pane_of_value(lo), F.struct(pane_of_value(hi).alias("pane"), hi.alias("at"), F.lit(2).alias("kind"))),
-    )
-    keyed = rows.where(has_id).select(
-        "_id", F.col(pos).alias("_pos"), payload.alias("_row"), F.explode(F.filter(entries, lambda e: e.isNotNull())).alias("_e")
-    ).select("_id", "_pos", "_row", F.col("_e.pane").alias("_pane"), F.col("_e.at").alias("_at"), F.col("_e.kind").alias("_kind"))
-    value = F.when(F.col("_kind") == 0, F.col("_pos"))
-    by_pane = Window.partitionBy("_id", "_pane")
-    # Data rows sort before queries at equal times: both ends of the reach are inclusive.
-    suffix = by_pane.orderBy(F.col("_at").desc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    prefix = by_pane.orderBy(F.col("_at").asc(), F.col("_kind").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    answered = keyed.withColumn("_s", F.min(value).over(suffix)).withColumn("_p", F.min(value).over(prefix))
-    answer = F.when(F.col("_kind") == 1, F.col("_s")).when(F.col("_kind") == 2, F.col("_p"))
-    met = answered.groupBy("_pos").agg(
-        F.min(answer).alias("_first"), F.max(F.when(F.col("_kind") == 0, F.col("_row"))).alias("_row")
-    )
-    flagged = met.select("_row.*", (F.col("_first") < F.col("_pos")).alias(into))
-    without_id = rows.where(~has_id).drop("_id").withColumn(into, F.lit(False))
-    return flagged.unionByName(without_id)
-
-
-def flag_repeats_for(
-    df: DataFrame,
-    id_col: Column,
-    t: str,
-    pos: str,
-    durations: dict[str, int],
-    bucket_ms: int | None = None,
-) -> DataFrame:
-    """Add one repeat flag per entry of ``durations`` (column name -> duration).
-
-    All durations share one shuffle and one sort: the bucket is sized for the
-    longest, and each flag is its own range frame over the same partitions.
+    rows = df.withColumns({"_id": id_col, "_t": F.col(t)})
+    known = rows.where(F.col("_id").isNotNull())
+    firsts = known.groupBy("_id", "_t").agg(F.min(pos).alias("_first"))
+    flagged = known.join(earliest_in_reach(firsts, durations), ["_id", "_t"])
+    flags = [(F.col(f"_reach_{name}") < F.col(pos)).alias(name) for name in durations]
+    without_id = rows.where(F.col("_id").isNull()).select(*df.columns, *(F.lit(False).alias(name) for name in durations))
+    return flagged.select(*df.columns, *flags).unionByName(without_id)
+
+
+def earliest_in_reach(firsts: DataFrame, durations: dict[str, int]) -> DataFrame:
+    """For each (``_id``, ``_t``), the least ``_first`` of the id's rows within reach, as ``_reach_<name>`` per duration.
+
+    With panes ``duration + 1`` ms wide, the reach ``[t - left, t + right]`` is
+    either exactly one pane or a suffix of one pane plus a prefix of the next.
+    Every row therefore asks twice, placed at the two ends of its reach among
+    the rows of a pane: for a running minimum in descending and in ascending time.
     """
-    reaches = {name: split_duration(d) for name, d in durations.items()}
-    left = max(lr[0] for lr in reaches.values())
-    right = max(lr[1] for lr in reaches.values())
-    width = bucket_ms or max(10 * max(durations.values()), 60_000)
-    if width < max(left, right) + 1:
-        raise ValueError("bucket must be wider than the repeat reach")
-
-    rows = df.withColumn("_id", id_col).withColumn("_b", F.expr(f"`{t}` div {width}"))
-    b, tt, has_id = F.col("_b"), F.col(t), F.col("_id").isNotNull()
-    # (bucket, own) placements: the row's own bucket, plus neighbours whose rows it can reach.
-    placements = F.filter(
-        F.array(
-            F.struct(b.alias("b"), F.lit(True).alias("own")),
-            F.when(has_id & (tt + F.lit(left) >= (b + 1) * F.lit(width)), F.struct((b + 1).alias("b"), F.lit(False).alias("own"))),
-            F.when(has_id & (tt - F.lit(right) <= b * F.lit(width) - 1), F.struct((b - 1).alias("b"), F.lit(False).alias("own"))),
-        ),
-        lambda p: p.isNotNull(),
-    )
-    spread = F.when(~has_id, F.pmod(F.xxhash64(F.col(pos)), F.lit(NULL_ID_SPREAD))).otherwise(F.lit(0))
-    placed = rows.withColumn("_p", F.explode(placements)).withColumn("_spread", spread).select(
-        "*", F.col("_p.b").alias("_pb"), F.col("_p.own").alias("_own")
-    ).drop("_p")
-
-    ordered = Window.partitionBy("_id", "_pb", "_spread").orderBy(F.col(t))
-    judged = placed
-    for name, (lo, hi) in reaches.items():
-        judged = judged.withColumn(f"_first_{name}", F.min(F.col(pos)).over(ordered.rangeBetween(-lo, hi)))
-    judged = judged.where(F.col("_own"))
-    for name in reaches:
-        judged = judged.withColumn(name, has_id & (F.col(f"_first_{name}") < F.col(pos))).drop(f"_first_{name}")
-    return judged.drop("_id", "_b", "_pb", "_own", "_spread")
+
+    def entry(name: str, width: int, at: Column, kind: int) -> Column:
+        return F.struct(F.lit(name).alias("name"), (at - F.pmod(at, F.lit(width))).alias("pane"), at.alias("at"), F.lit(kind).alias("kind"))
+
+    entries = []
+    for name, duration in durations.items():
+        left, right = split_duration(duration)
+        low, high = (entry(name, duration + 1, at, kind) for at, kind in ((F.col("_t") - left, 1), (F.col("_t") + right, 2)))
+        entries += [entry(name, duration + 1, F.col("_t"), 0), low, F.when(low["pane"] != high["pane"], high)]
+    placed = firsts.select("_id", "_t", "_first", F.explode(F.array_compact(F.array(*entries))).alias("_e")).select("_id", "_t", "_first", "_e.*")
+    pane = Window.partitionBy("_id", "name", "pane")
+    # Rows sort before questions at equal times: both ends of the reach are inclusive.
+    suffix = pane.orderBy(F.col("at").desc(), "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prefix = pane.orderBy("at", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    arrived = F.when(F.col("kind") == 0, F.col("_first"))
+    asked = placed.withColumns({"_after": F.min(arrived).over(suffix), "_before": F.min(arrived).over(prefix)})
+    answer = F.when(F.col("kind") == 1, F.col("_after")).when(F.col("kind") == 2, F.col("_before"))
+    return asked.groupBy("_id", "_t").agg(*(F.min(F.when(F.col("name") == name, answer)).alias(f"_reach_{name}") for name in durations))

@@ -338,28 +338,3 @@ def write_output_records(metrics: DataFrame, target: str, kafka_servers: str | N
     if "topic" in records.columns:
         writer = writer.partitionBy("topic")
     writer.parquet(target)
-
-
-# The order in which one record's updates leave the three metrics: as the metrics are started.
-EMISSION_STEPS = {ACTIVE_USERS.topic: 0, GROUP_TRENDS.topic: 1, MESSAGE_RATE.topic: 2}
-
-
-def emission_order(records: DataFrame) -> DataFrame:
-    """All records the three metric topics receive, in the order they are written.
-
-    Each input record, in arrival order, updates active users, then each of
-    its group mentions in array order, then message rate; within one metric
-    its windows are updated in order of window start.  The result is sorted
-    by that key with a distributed range-partitioned sort (no single task
-    numbers the whole sequence); ``partition``, ``offset``, ``position`` and
-    ``window_start_ms`` identify each write.
-    """
-    parts = [
-        active_users_updates(records).withColumn("topic", F.lit(ACTIVE_USERS.topic)).withColumn("position", F.lit(0)),
-        group_trends_updates(records).withColumn("topic", F.lit(GROUP_TRENDS.topic)),
-        message_rate_updates(records).withColumn("topic", F.lit(MESSAGE_RATE.topic)).withColumn("position", F.lit(0)),
-    ]
-    columns = ["topic", "record_key", "record_value", "partition", "offset", "broker_ts", "position", "window_start_ms"]
-    updates = parts[0].select(*columns).unionByName(parts[1].select(*columns)).unionByName(parts[2].select(*columns))
-    step = F.element_at(F.create_map(*[x for k, v in EMISSION_STEPS.items() for x in (F.lit(k), F.lit(v))]), F.col("topic"))
-    return updates.orderBy("broker_ts", "partition", "offset", step, "position", "window_start_ms").drop("broker_ts")

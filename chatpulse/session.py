@@ -57,11 +57,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     master = context.master if context is not None else spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
+    if context is None or not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running on a cluster")
-    local = tempfile.mkdtemp(prefix="chatpulse-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="chatpulse-ckpt-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -79,4 +78,12 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """
     path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
+    _delete_on_exit(df.sparkSession, path)
     return df.sparkSession.read.parquet(path)
+
+
+def _delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system remove a table that this run wrote once the application ends."""
+    jvm = spark.sparkContext._jvm
+    table = jvm.org.apache.hadoop.fs.Path(path)
+    table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(table)

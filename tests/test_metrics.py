@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from chatpulse.operators.lateness import with_entry_mask
 from chatpulse.operators.windows import count_windows
 from chatpulse.plans import topic_metrics
+from chatpulse.sources.records import read_chat_records
 from conftest import B, payload, records_frame
 
 # A small made-up conversation: (sender, event time - B, groups), in arrival order.
@@ -113,17 +116,12 @@ def test_lateness_across_days(spark):
     assert got == naive_late_counts(rows, 60_000, 10_000, day - 60_000)
 
 
-def test_emission_order_runs_each_key_up_in_steps_of_one(spark, data_dir):
-    import os
-
-    from chatpulse.sources.records import read_chat_records
-
+@pytest.mark.parametrize("metric", ["message_rate", "group_trends", "active_users"])
+def test_changelog_runs_each_key_up_in_steps_of_one(spark, data_dir, metric):
     records = read_chat_records(spark, os.path.join(data_dir, "sf0.001"))
-    rows = topic_metrics.emission_order(records).collect()
     seen: dict = {}
-    for row in rows:
-        key = (row["topic"], row["record_key"])
-        assert int(row["record_value"]) == seen.get(key, 0) + 1
-        seen[key] = int(row["record_value"])
-    finals = {(r["topic"], r["record_key"]): int(r["record_value"]) for r in topic_metrics.all_metrics(records).collect()}
-    assert seen == finals
+    for row in getattr(topic_metrics, f"{metric}_changelog")(records).collect():
+        seen.setdefault(row["record_key"], []).append(int(row["record_value"]))
+    finals = {r["record_key"]: int(r["record_value"]) for r in getattr(topic_metrics, metric)(records).collect()}
+    assert {key: max(values) for key, values in seen.items()} == finals
+    assert all(sorted(values) == list(range(1, len(values) + 1)) for values in seen.values())

@@ -26,9 +26,9 @@ def sequential_repeats(rows, duration):
     return out
 
 
-def run_flags(spark, rows, duration=60_000, bucket_ms=None, method="range"):
+def run_flags(spark, rows, duration=60_000):
     df = spark.createDataFrame(rows, "pos bigint, id string, t bigint")
-    flagged = flag_repeats(df, F.col("id"), "t", "pos", duration, bucket_ms=bucket_ms, method=method)
+    flagged = flag_repeats(df, F.col("id"), "t", "pos", duration)
     return {r["pos"]: r["is_repeat"] for r in flagged.collect()}
 
 
@@ -46,15 +46,12 @@ def run_flags(spark, rows, duration=60_000, bucket_ms=None, method="range"):
 )
 def test_edge_cases(spark, times, survivors):
     rows = [(i, "a", B + t) for i, t in enumerate(times)]
-    for method in ("range", "pane"):
-        flags = run_flags(spark, rows, method=method)
-        kept = [times[i] for i in range(len(times)) if not flags[i]]
-        assert kept == survivors, method
+    flags = run_flags(spark, rows)
+    assert [times[i] for i in range(len(times)) if not flags[i]] == survivors
 
 
-@pytest.mark.parametrize("method", ["range", "pane", "auto"])
-def test_null_ids_never_repeat(spark, method):
-    flags = run_flags(spark, [(0, None, B), (1, None, B), (2, "a", B), (3, "a", B)], method=method)
+def test_null_ids_never_repeat(spark):
+    flags = run_flags(spark, [(0, None, B), (1, None, B), (2, "a", B), (3, "a", B)])
     assert flags == {0: False, 1: False, 2: False, 3: True}
 
 
@@ -64,11 +61,10 @@ def test_duration_below_one_is_an_error():
     assert split_duration(15001) == (7500, 7501)
 
 
-def test_bucket_edges_see_their_neighbours(spark):
-    # Rows straddling bucket edges of a deliberately narrow bucket.
+def test_pane_edges_see_their_neighbours(spark):
     width = 60_000
     rows = [(0, "a", width - 10), (1, "a", width + 5), (2, "a", 2 * width + 29_000), (3, "b", 3 * width - 1), (4, "b", 3 * width + 29_999)]
-    assert run_flags(spark, rows, bucket_ms=width) == sequential_repeats(rows, 60_000)
+    assert run_flags(spark, rows) == sequential_repeats(rows, 60_000)
 
 
 @settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -79,19 +75,18 @@ def test_bucket_edges_see_their_neighbours(spark):
         max_size=40,
     ),
     st.sampled_from([1, 2, 15_001, 60_000]),
-    st.sampled_from(["range", "pane"]),
 )
-def test_matches_sequential_model(spark, events, duration, method):
+def test_matches_sequential_model(spark, events, duration):
     rows = [(i, ident, t) for i, (ident, t) in enumerate(events)]
-    assert run_flags(spark, rows, duration, method=method) == sequential_repeats(rows, duration)
+    assert run_flags(spark, rows, duration) == sequential_repeats(rows, duration)
 
 
-def test_pane_method_on_pane_edges(spark):
+def test_times_on_multiples_of_the_pane(spark):
     # Times on and around multiples of the pane width (duration + 1).
     width = 60_001
     times = [width - 1, width, 2 * width - 30_001, 2 * width + 29_999, 3 * width, 3 * width - 30_000, 0, 30_000, 30_001]
     rows = [(i, "a", t) for i, t in enumerate(times)]
-    assert run_flags(spark, rows, method="pane") == sequential_repeats(rows, 60_000)
+    assert run_flags(spark, rows) == sequential_repeats(rows, 60_000)
 
 
 def test_several_durations_in_one_pass(spark):
@@ -100,3 +95,19 @@ def test_several_durations_in_one_pass(spark):
     flagged = flag_repeats_for(df, F.col("id"), "t", "pos", {"r15": 15_001, "r60": 60_000, "r300": 300_000}).collect()
     for name, d in {"r15": 15_001, "r60": 60_000, "r300": 300_000}.items():
         assert {r["pos"]: r[name] for r in flagged} == sequential_repeats(rows, d)
+
+
+def test_positions_shared_by_partitions_keep_every_row(spark):
+    # Three partitions number their records alike; the repeat memory is the partition's own.
+    rows = [(p, k, "a", B + 40_000 * k) for p in range(3) for k in range(4)] + [(p, 4, "a", B + 1) for p in range(3)]
+    df = spark.createDataFrame(rows, "partition int, offset bigint, id string, t bigint")
+    flagged = flag_repeats(df, F.struct("id", "partition"), "t", "offset", 60_000).collect()
+    assert sorted((r["partition"], r["offset"], r["is_repeat"]) for r in flagged) == [(p, k, k == 4) for p in range(3) for k in range(5)]
+
+
+def test_many_messages_of_one_sender_at_one_time(spark):
+    # Messages without a timestamp all have time 0.
+    df = spark.range(60_000).selectExpr("id as pos", "'bot' as id", "0L as t")
+    flagged = flag_repeats(df, F.col("id"), "t", "pos", 60_000)
+    assert [r["pos"] for r in flagged.where("not is_repeat").collect()] == [0]
+    assert flagged.count() == 60_000
