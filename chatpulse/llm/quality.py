@@ -22,6 +22,7 @@ BUCKET_BITS = 16
 TARGET_DOCUMENTS = 20_000
 LOST_TARGET_SHARE = 0.002
 HISTOGRAM_BINS = 1024
+PRIOR_COUNT = 1 << BUCKET_BITS
 
 
 def _features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -42,7 +43,8 @@ def target_sample(labels: DataFrame, size: int = TARGET_DOCUMENTS) -> list[int]:
 def fit_weights(docs: DataFrame, target_ids: list[int]) -> np.ndarray:
     """Log ratio of each n-gram bucket's share in the target texts to its share in all texts.
 
-    Counts cover every document.  Each task sends at most one row per bucket.
+    Counts cover every document.  The target counts start from ``PRIOR_COUNT`` n-grams spread
+    like the corpus, so n-grams too rare to judge have nearly equal weight.  Each task sends at most one row per bucket.
     """
     known = np.sort(np.array(target_ids, np.int64))
 
@@ -59,10 +61,11 @@ def fit_weights(docs: DataFrame, target_ids: list[int]) -> np.ndarray:
 
     counted = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "bucket int, every long, target long")
     rows = counted.groupBy("bucket").agg(F.sum("every").alias("every"), F.sum("target").alias("target")).toPandas()
-    every, target = np.ones(1 << BUCKET_BITS), np.ones(1 << BUCKET_BITS)
+    every, target = np.ones(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
     every[rows["bucket"]] += rows["every"]
     target[rows["bucket"]] += rows["target"]
-    return np.log(target / target.sum()) - np.log(every / every.sum())
+    every /= every.sum()
+    return np.log((target + PRIOR_COUNT * every) / (target.sum() + PRIOR_COUNT)) - np.log(every)
 
 
 def with_importance(docs: DataFrame, weights: np.ndarray, above: float | None = None) -> DataFrame:
