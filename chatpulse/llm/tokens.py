@@ -1,17 +1,20 @@
 """Byte-level BPE over a whole corpus, encoding every distinct word once.
 
-Texts are cut into blocks.  A block sends out its distinct words, which meet the
-same words of other blocks in a shuffle, and keeps for each text the sequence of
-its words' places in the block.  Each distinct word is encoded once, its token
-ids return to the blocks, and the sequences are filled in by position.
+Texts are cut into blocks.  A block sends out its distinct words, one packed row
+per hash bucket, so that they meet the same words of other blocks in a shuffle,
+and keeps for each text the sequence of its words' places in the block.  Each
+distinct word is encoded once, its token ids return to the blocks, and the
+sequences are filled in by position.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +32,8 @@ from chatpulse.llm import text
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 BLOCK_BYTES = 8 << 20
+KNOWN_WORDS = 1 << 20
+BETWEEN = b"\xff"  # no UTF-8 text holds this byte
 
 
 def read_ranks(path: str) -> bytes:
@@ -53,80 +58,107 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array,
     find, part, number = regex.compile(SPLIT).findall, TaskContext.get().partitionId(), 0
     for batch in batches:
         for first, last, data, offsets in text.pieces(batch.column(1), BLOCK_BYTES):
-            places: dict[str, int] = {}
+            places: defaultdict[str, int] = defaultdict(count().__next__)
             sequence, counts = [], []
             for begin, end in zip(offsets, offsets[1:]):
                 found = find(data[begin:end].tobytes().decode())
                 counts.append(len(found))
-                sequence.append(np.fromiter((places.setdefault(word, len(places)) for word in found), np.uint32, len(found)))
+                sequence.append(np.fromiter(map(places.__getitem__, found), np.uint32, len(found)))
             name = f"{part}-{number}-{xxhash.xxh64_hexdigest(data)}"
             number += 1
             yield name, batch.column(0)[first:last], counts, np.concatenate(sequence), list(places)
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Unsigned 32-bit integers as their number and their compressed byte planes."""
+    planes = np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return len(values).to_bytes(4, "little") + (pa.compress(planes, "zstd", asbytes=True) if len(values) else b"")
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:4], "little")
+    if not size:
+        return np.zeros(0, "<u4")
+    planes = np.frombuffer(pa.decompress(data[4:], 4 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+
+
+def _buckets(words: list[str], count: int) -> np.ndarray:
+    """The hash bucket (0 to ``count`` - 1) of every word."""
+    column = pa.array(words, pa.string())
+    for _, _, data, offsets in text.pieces(column, 1 << 31):
+        return (text.RangeHasher(data)(offsets[:-1], offsets[1:]) % np.uint64(count)).astype(np.int64)
+    return np.zeros(0, np.int64)
+
+
 def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Token ids of every whole text: ``doc_id`` and ``ids``, little-endian unsigned 32-bit integers.
 
     Each match of the split pattern is encoded by itself and no special tokens are made.  Null
     and empty texts have no ids.  ``docs`` is read twice and must give the same rows in the same
-    order, as a stored table does; a block that differs stops the job.
+    order, as a stored table does; a block that differs stops the job.  There are as many word
+    buckets as shuffle partitions, so the words spread over more tasks as that setting grows.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     slim = docs.select("doc_id", "text")
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, _, _, _, found in _blocks(batches):
-            places = pa.array(np.arange(len(found), dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array([name]).take(pa.array(np.zeros(len(found), np.int32))), places, pa.array(found, pa.string())], ["block", "place", "word"])
+            bucket = _buckets(found, buckets)
+            edges = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
+            ordered = [found[k].encode() for k in np.argsort(bucket, kind="stable")]
+            used = np.flatnonzero(np.diff(edges))
+            packed = [BETWEEN.join(ordered[edges[k] : edges[k + 1]]) for k in used]
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(used), pa.string()), pa.array(used.astype(np.int32)), pa.array(packed, pa.binary())], ["block", "bucket", "words"])
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, ids, counts, sequence, found in _blocks(batches):
-            planes = np.ascontiguousarray(sequence.view(np.uint8).reshape(-1, 4).T)
             row = {"block": [name], "doc_ids": pa.array([ids.to_pylist()], pa.list_(ids.type)), "counts": pa.array([counts], pa.list_(pa.int32()))}
-            row |= {"words": pa.array([len(found)], pa.int32()), "sequence": [pa.compress(planes, "zstd", asbytes=True)]}
-            yield pa.RecordBatch.from_pydict(row)
+            yield pa.RecordBatch.from_pydict(row | {"buckets": [_packed(_buckets(found, buckets))], "sequence": [_packed(sequence)]})
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
+        encoding, known = _encoding(ranks), {}
         for batch in batches:
-            found = batch.column(2).dictionary_encode()
-            codes = pa.array([np.array(encoding.encode_ordinary(word), "<u4").tobytes() for word in found.dictionary.to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), codes.take(found.indices)], ["block", "place", "ids"])
+            sizes, codes = [], []
+            for packed in batch.column(2).to_pylist():
+                found = packed.split(BETWEEN)
+                if len(known) > KNOWN_WORDS:
+                    known.clear()  # bounds the memory; a word met again is encoded again
+                for word in found:
+                    if word not in known:
+                        known[word] = encoding.encode_ordinary(word.decode())
+                ids = [known[word] for word in found]
+                sizes.append(_packed(np.fromiter(map(len, ids), np.uint32, len(ids))))
+                codes.append(_packed(np.fromiter(chain.from_iterable(ids), np.uint32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.binary()), pa.array(codes, pa.binary())], ["block", "bucket", "sizes", "ids"])
 
     def fill_in(blocks: pa.Table, codes: pa.Table) -> pa.Table:
+        codes = codes.sort_by("bucket")
+        sizes, flat = (np.concatenate([np.zeros(0, "<u4"), *map(_unpacked, codes.column(name).to_pylist())]) for name in ("sizes", "ids"))
         parts = []
         for row in blocks.to_pylist():
-            if codes.num_rows != row["words"]:
+            place = np.argsort(_unpacked(row["buckets"]), kind="stable")
+            if len(place) != len(sizes):
                 raise RuntimeError(f"block {row['block']}: the two reads of the texts differ")
-            total = sum(row["counts"])
-            planes = np.frombuffer(pa.decompress(row["sequence"], 4 * total, "zstd", asbytes=True) if total else b"", np.uint8)
-            sequence = np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32).ravel()
-            parts.append(_join_codes(row["doc_ids"], row["counts"], sequence, codes, blocks.schema.field("doc_ids").type.value_type))
+            length, start = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
+            length[place], start[place] = sizes, np.cumsum(sizes, dtype=np.int64) - sizes
+            texts = _texts(row["counts"], _unpacked(row["sequence"]), length, start, flat)
+            parts.append(pa.table({"doc_id": pa.array(row["doc_ids"], blocks.schema.field("doc_ids").type.value_type), "ids": pa.array(texts, pa.binary())}))
         return pa.concat_tables(parts)
 
-    encoded = (
-        slim.mapInArrow(distinct_words, "block string, place int, word string")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(encode_words, "block string, place int, ids binary")
-    )
-    texts = slim.mapInArrow(sequences, f"block string, doc_ids array<{kind}>, counts array<int>, words int, sequence binary")
+    encoded = slim.mapInArrow(distinct_words, "block string, bucket int, words binary").repartition("bucket").mapInArrow(encode_words, "block string, bucket int, sizes binary, ids binary")
+    texts = slim.mapInArrow(sequences, f"block string, doc_ids array<{kind}>, counts array<int>, buckets binary, sequence binary")
     return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(fill_in, f"doc_id {kind}, ids binary")
 
 
-def _join_codes(doc_ids: list, counts: list[int], sequence: np.ndarray, codes: pa.Table, kind: pa.DataType) -> pa.Table:
-    """Replace every word's place by the word's token ids and cut the result into texts."""
-    column = codes.column("ids").combine_chunks()
-    flat = np.frombuffer(b"".join(column.to_pylist()), "<u4")
-    order = np.argsort(codes.column("place").to_numpy())
-    lengths = np.diff(np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]) // 4 if len(column) else np.zeros(0, np.int64)
-    starts = np.cumsum(lengths) - lengths
-    size, start = lengths[order][sequence].astype(np.int64), starts[order][sequence].astype(np.int64)
+def _texts(counts: list[int], sequence: np.ndarray, length: np.ndarray, start: np.ndarray, flat: np.ndarray) -> list[bytes]:
+    """Replace every word's place by the word's token ids, ``flat[start : start + length]``, and cut the result into texts."""
+    size = length[sequence]
     before = np.concatenate([[0], np.cumsum(size)])
-    ids = flat[np.repeat(start - before[:-1], size) + np.arange(before[-1])] if len(size) else flat[:0]
+    ids = flat[np.repeat(start[sequence] - before[:-1], size) + np.arange(before[-1])]
     edges = before[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
-    texts = [ids[a:b].tobytes() for a, b in zip(edges, edges[1:])]
-    return pa.table({"doc_id": pa.array(doc_ids, kind), "ids": pa.array(texts, pa.binary())})
+    return [ids[a:b].tobytes() for a, b in zip(edges, edges[1:])]
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
