@@ -84,6 +84,23 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
 
 def _delete_on_exit(spark: SparkSession, path: str) -> None:
     """Have the file system remove a table that this run wrote once the application ends."""
-    jvm = spark.sparkContext._jvm
-    table = jvm.org.apache.hadoop.fs.Path(path)
-    table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(table)
+    table, files = _located(spark, path)
+    files.deleteOnExit(table)
+
+
+def _located(spark: SparkSession, path: str):
+    """A path and its file system, whichever that is."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    place, files = _located(spark, path)
+    return files.exists(place)
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists, so that a stream can wait for its first files."""
+    place, files = _located(spark, path)
+    files.mkdirs(place)

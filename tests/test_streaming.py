@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.plans import topic_metrics
 from chatpulse.sources.records import read_chat_records
-from chatpulse.streaming import runner
+from chatpulse.streaming import replay, runner
 from chatpulse.streaming.sources import TopicSource
 from conftest import B, payload, records_frame
 
@@ -88,6 +88,38 @@ def test_landing_keeps_each_record_once(spark, tmp_path):
     assert landed.select("partition", "offset").distinct().count() == 5
 
 
+def test_a_lagging_partition_lands_in_full(spark, tmp_path):
+    source_dir = str(tmp_path / "topic")
+    layout = runner.Layout(str(tmp_path / "deploy"))
+    source = TopicSource("files", path=source_dir, glob="chat_records-*.parquet")
+    hours = 3_600_000
+    add_file(spark, source_dir, 0, [(0, i, B + 9 * hours + i, payload(timestamp=B + i)) for i in range(5)])
+    runner.start_landing(spark, source, layout, once=True).awaitTermination()
+    add_file(spark, source_dir, 1, [(1, i, B + i, payload(timestamp=B + i)) for i in range(5)])
+    runner.start_landing(spark, source, layout, once=True).awaitTermination()
+    assert spark.read.parquet(layout.table("chat_records")).select("partition", "offset").distinct().count() == 10
+
+
+def test_tables_of_part_files_are_read(spark, tmp_path):
+    records_frame(spark, BURST).repartition(3).write.parquet(str(tmp_path / "chat_records.parquet"))
+    assert replay.land_chat_records(spark, str(tmp_path)).count() == len(BURST)
+    assert replay.decode_messages_stream(spark, str(tmp_path)).count() == len(BURST) - 1
+
+
+def test_repeats_do_not_close_windows(spark, tmp_path):
+    source_dir = str(tmp_path / "topic")
+    layout = runner.Layout(str(tmp_path / "deploy"))
+    source = TopicSource("files", path=source_dir, glob="chat_records-*.parquet")
+    # A made-up sender who writes every 25 s for over a day: one burst start, then only repeats.
+    steady = [(0, i, B + 25_000 * i, payload(sender="a", timestamp=B + 25_000 * i)) for i in range(3_600)]
+    late = [(0, 3_600, B + 25_000 * 3_600, payload(sender="b", timestamp=B))]
+    for i, rows in enumerate([steady, late]):
+        add_file(spark, source_dir, i, rows)
+        runner.run_until_caught_up(spark, source, layout, ["active_users"])
+    got = final(spark, layout, "active_users")
+    assert len(got) == 6 and set(got.values()) == {2}
+
+
 def test_stream_counts_stay_within_the_allowed_lag(spark, data_dir, tmp_path):
     folder = os.path.join(data_dir, "sf0.001")
     layout = runner.Layout(str(tmp_path / "deploy"))
