@@ -11,7 +11,6 @@
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from chatpulse.functions.messages import with_decoded
 from chatpulse.operators.compaction import compact_metrics, resend_summary, upsert
 from chatpulse.operators.windows import count_windows
+from chatpulse.session import list_names, path_exists
 from chatpulse.sources.records import broker_ms, one_per_record, spread_for_parsing
 
 DECODED_COLUMNS = ["partition", "offset", "sender", "content", "timestamp", "topics", "topic"]
@@ -128,24 +128,17 @@ def metric_upsert(existing_records: DataFrame, fresh_metrics: DataFrame) -> Data
 _SNAPSHOT = re.compile(r"^snapshot=(\d+)$")
 
 
-def _list_names(spark, folder: str) -> list[str]:
-    """Entry names under ``folder`` on any Hadoop-supported filesystem (local listing as a fallback)."""
-    try:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return []
-        return [status.getPath().getName() for status in fs.listStatus(path)]
-    except Exception:
-        return os.listdir(folder) if os.path.isdir(folder) else []
+def latest_snapshot(table_path: str, spark) -> str | None:
+    """Folder of the newest finished snapshot of a snapshotted table, or None.
+
+    A snapshot whose write did not end has no success marker and is passed over.
+    """
+    done = [name for name in list_names(spark, table_path) if _SNAPSHOT.match(name) and path_exists(spark, f"{table_path}/{name}/_SUCCESS")]
+    return f"{table_path.rstrip('/')}/{max(done, key=_snapshot_number)}" if done else None
 
 
-def latest_snapshot(table_path: str, spark=None) -> str | None:
-    """Folder of the newest snapshot of a snapshotted table, or None."""
-    names = _list_names(spark, table_path) if spark is not None else (os.listdir(table_path) if os.path.isdir(table_path) else [])
-    numbers = [int(m.group(1)) for m in (_SNAPSHOT.match(n) for n in names) if m]
-    return f"{table_path.rstrip('/')}/snapshot={max(numbers)}" if numbers else None
+def _snapshot_number(name: str) -> int:
+    return int(name.rsplit("=", 1)[1])
 
 
 def write_upsert(fresh_metrics: DataFrame, table_path: str) -> str:
@@ -161,10 +154,9 @@ def write_upsert(fresh_metrics: DataFrame, table_path: str) -> str:
     fresh = fresh_metrics.select("topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"))
     if current:
         existing = spark.read.parquet(current).select("topic", "key", "value")
-        number = int(current.rsplit("=", 1)[1]) + 1
     else:
         existing = spark.createDataFrame([], "topic string, key string, value string")
-        number = 0
+    number = 1 + max((_snapshot_number(name) for name in list_names(spark, table_path) if _SNAPSHOT.match(name)), default=-1)
     target = f"{table_path.rstrip('/')}/snapshot={number}"
     upsert(existing, fresh, ["topic", "key"]).write.parquet(target)
     return target

@@ -100,6 +100,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(place)
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder; none if it does not exist."""
+    place, files = _located(spark, path)
+    return [entry.getPath().getName() for entry in files.listStatus(place)] if files.exists(place) else []
+
+
 def ensure_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists, so that a stream can wait for its first files."""
     place, files = _located(spark, path)

@@ -77,6 +77,17 @@ def test_write_upsert_snapshots(spark, tmp_path):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 
+def test_upsert_passes_over_an_unfinished_snapshot(spark, tmp_path):
+    fresh = spark.createDataFrame([("t", "b@1->2", "5")], "topic string, record_key string, record_value string")
+    more = spark.createDataFrame([("t", "c@1->2", "7")], "topic string, record_key string, record_value string")
+    table = tmp_path / "compacted"
+    topic_tables.write_upsert(fresh, str(table))
+    (table / "snapshot=1" / "_temporary").mkdir(parents=True)
+    merged = topic_tables.write_upsert(more, str(table))
+    assert merged.endswith("snapshot=2")
+    assert sorted(r["key"] for r in spark.read.parquet(merged).collect()) == ["b@1->2", "c@1->2"]
+
+
 def test_write_output_records_one_folder_per_topic(spark, tmp_path):
     from chatpulse.plans import topic_metrics
 
