@@ -175,3 +175,9 @@ def encode_frame(df: DataFrame) -> DataFrame:
     """Replace the five message columns of ``df`` by one ``json`` column."""
     others = [c for c in df.columns if c not in MESSAGE_COLUMNS]
     return df.select(*others, encode_message(*(F.col(c) for c in MESSAGE_COLUMNS)).alias("json"))
+
+
+def rejection() -> tuple[Column, Column]:
+    """``value`` (kept only for rejected payloads) and ``reason`` of decoded records."""
+    reason = F.col("msg.reason")
+    return F.when(reason.isNotNull(), F.col("value")).alias("value"), reason.alias("reason")

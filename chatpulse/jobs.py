@@ -3,37 +3,64 @@
 ``folder`` holds the input tables as Parquet: ``chat_records`` (raw topic
 records), ``message_log`` (decoded message history) and ``metric_records``
 (records read back from the metric topics).  Each job reads only the tables
-it needs, whole, and returns its result lazily; nothing is collected.
+it needs, whole; nothing is collected.  Jobs that write tables put them under
+``output``, by default a new folder in the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from chatpulse.config import ACTIVE_USERS, GROUP_TRENDS, MESSAGE_RATE
+from chatpulse.functions.records import console_line
 from chatpulse.plans import history, topic_metrics, topic_tables
+from chatpulse.session import materialize, new_folder
 from chatpulse.sources.records import read_chat_records, read_message_log, read_metric_records
 
 # -- the three metrics from the raw topic -------------------------------------------------------
 
 
-def message_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages per 60 s window every 10 s, with the 24 h lateness limit, as output records."""
-    return topic_metrics.message_rate(read_chat_records(spark, folder))
+def message_rate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Messages per 60 s window every 10 s, with the 24 h lateness limit, as output records.
 
+    Writes its topic's records and the quarantined payloads under ``output``.
+    """
+    output = output or new_folder(spark, "message_rate")
+    counts = topic_metrics.message_rate(read_chat_records(spark, folder), quarantine=f"{output}/quarantine")
+    return topic_metrics.published(counts, f"{output}/{MESSAGE_RATE.topic}")
 
-def group_trends(spark: SparkSession, folder: str) -> DataFrame:
-    """Mentions per chat group per 10 s window, with the 24 h lateness limit, as output records."""
-    return topic_metrics.group_trends(read_chat_records(spark, folder))
 
+def group_trends(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Mentions per chat group per 10 s window, with the 24 h lateness limit, as output records.
 
-def active_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Sender burst starts per 60 s window every 10 s, as output records."""
-    return topic_metrics.active_users(read_chat_records(spark, folder))
+    Writes its topic's records and the quarantined payloads under ``output`` and prints each record.
+    """
+    output = output or new_folder(spark, "group_trends")
+    counts = topic_metrics.group_trends(read_chat_records(spark, folder), quarantine=f"{output}/quarantine")
+    written = topic_metrics.published(counts, f"{output}/{GROUP_TRENDS.topic}")
+    topic_metrics.print_lines(written.select(console_line(F.col("record_key"), F.col("record_value"))))
+    return written
 
 
-def all_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The three metrics over one read of the topic, tagged with their output topic."""
-    return topic_metrics.all_metrics(read_chat_records(spark, folder))
+def active_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Sender burst starts per 60 s window every 10 s, as output records.
+
+    Writes its topic's records and the quarantined payloads under ``output``.
+    """
+    output = output or new_folder(spark, "active_users")
+    counts = topic_metrics.active_users(read_chat_records(spark, folder), quarantine=f"{output}/quarantine")
+    return topic_metrics.published(counts, f"{output}/{ACTIVE_USERS.topic}")
+
+
+def all_metrics(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The three metrics over one read of the topic, tagged with their output topic.
+
+    Writes each metric's records to its own ``topic=`` folder under ``output``, beside the quarantined payloads.
+    """
+    output = output or new_folder(spark, "all_metrics")
+    counts = topic_metrics.all_metrics(read_chat_records(spark, folder), quarantine=f"{output}/quarantine")
+    return topic_metrics.published(counts, f"{output}/metrics")
 
 
 def active_user_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,8 +94,8 @@ def active_users_changelog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_trends_console(spark: SparkSession, folder: str) -> DataFrame:
-    """The console lines of the group-trends tap."""
-    return topic_metrics.group_trends_console(read_chat_records(spark, folder))
+    """The console lines of the group-trends tap, printed by the executors and returned."""
+    return topic_metrics.printed(topic_metrics.group_trends_console(read_chat_records(spark, folder)))
 
 
 def event_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,9 +141,13 @@ def format_records(spark: SparkSession, folder: str) -> DataFrame:
 # -- the topic itself ---------------------------------------------------------------------------
 
 
-def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed messages of the records whose payload passes validation."""
-    return topic_tables.decode_messages(read_chat_records(spark, folder))
+def decode_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Typed messages of the records whose payload passes validation.
+
+    Writes them and the quarantined payloads under ``output``, one ``outcome=`` folder each.
+    """
+    output = output or new_folder(spark, "decode_messages")
+    return topic_tables.write_decoded(read_chat_records(spark, folder), f"{output}/decoded")[0]
 
 
 def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,9 +160,13 @@ def partition_message_rate(spark: SparkSession, folder: str) -> DataFrame:
     return topic_tables.partition_message_rate(read_chat_records(spark, folder))
 
 
-def decode_reject_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Records and rejected records per 10 s window of broker time."""
-    return topic_tables.decode_reject_rate(read_chat_records(spark, folder))
+def decode_reject_rate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Records and rejected records per 10 s window of broker time.
+
+    Writes the rejected records under ``output``.
+    """
+    output = output or new_folder(spark, "decode_reject_rate")
+    return topic_tables.decode_reject_rate(read_chat_records(spark, folder), quarantine=f"{output}/quarantine")
 
 
 # -- metric topics ------------------------------------------------------------------------------
@@ -147,10 +182,15 @@ def metric_resends(spark: SparkSession, folder: str) -> DataFrame:
     return topic_tables.metric_resends(read_metric_records(spark, folder))
 
 
-def metric_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Fresh metrics from the topic merged into the compacted metric topics."""
+def metric_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Fresh metrics from the topic merged into the compacted metric topics.
+
+    ``output`` is the table to merge into; a new one starts from the compacted topics.
+    """
+    output = output or new_folder(spark, "metric_upsert")
     fresh = topic_metrics.all_metrics(read_chat_records(spark, folder))
-    return topic_tables.metric_upsert(read_metric_records(spark, folder), fresh)
+    snapshot = topic_tables.write_upsert(fresh, output, read_metric_records(spark, folder))
+    return spark.read.parquet(snapshot)
 
 
 # -- message history ----------------------------------------------------------------------------
@@ -246,9 +286,15 @@ def active_users_late(spark: SparkSession, folder: str) -> DataFrame:
     return history.active_users_late(read_message_log(spark, folder))
 
 
-def late_record_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of its message-rate windows each history message entered."""
-    return history.late_record_audit(read_message_log(spark, folder))
+def late_record_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """How many of its message-rate windows each history message entered.
+
+    Writes those that missed a window under ``output``.
+    """
+    output = output or new_folder(spark, "late_record_audit")
+    audit = materialize(history.late_record_audit(read_message_log(spark, folder)), "late-record-audit")
+    history.late_records(audit).write.parquet(f"{output}/late-records")
+    return audit
 
 
 def group_trend_leaders(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,46 +30,47 @@ from chatpulse.config import (
     USER_LABEL,
     MetricSpec,
 )
-from chatpulse.functions.messages import with_decoded
+from chatpulse.functions.messages import rejection, with_decoded
 from chatpulse.functions.records import console_line, event_time, to_output_records
 from chatpulse.operators.changelog import running_count
 from chatpulse.operators.lateness import with_entry_mask
 from chatpulse.operators.repeats import flag_repeats
 from chatpulse.operators.windows import count_windows, explode_windows
 from chatpulse.session import materialize as _materialize
-from chatpulse.sources.records import arrival, one_per_record, spread_for_parsing
+from chatpulse.sources.records import arrival, one_per_record, spread_for_parsing, write_quarantine
 
 METRIC_COLUMNS = ["label", "window_start_ms", "window_end_ms", "count", "record_key", "record_value"]
 CHANGELOG_COLUMNS = ["window_start_ms", "window_end_ms", "count", "partition", "offset", "record_key", "record_value"]
 
 
-# The payload fields any metric reads; materialized together so all metric jobs share one decode plan.
-METRIC_FIELDS = ["sender", "timestamp", "topics"]
-
-
-def decoded_messages(records: DataFrame, fields: list[str], materialize: bool = True) -> DataFrame:
+def decoded_messages(records: DataFrame, fields: list[str], materialize: bool = True, quarantine: str | None = None) -> DataFrame:
     """Accepted messages of the topic with the requested payload ``fields``.
 
     One row per (partition, offset) with a non-negative timestamp; adds
     ``t`` (event time, ms), ``pos`` (arrival position) and keeps the broker
-    time as ``broker_ts`` and the record ``key``.  De-duplication runs after
-    decoding, on decoded rows, so raw payloads never cross a shuffle.
-
-    With ``materialize`` (the default for batch input) the fields the metrics
-    read are decoded and written once as a Parquet table in the checkpoint
-    folder: the metric plans read it in two branches (per-bucket thresholds
-    and the rows themselves), each of which would otherwise decode the topic
-    again.
+    time as ``broker_ts``.  The field name ``key`` asks for the record key.
+    De-duplication runs after decoding, on decoded rows, so raw payloads of
+    accepted records never cross that shuffle.
+
+    With ``materialize`` (the default for batch input) the decoded rows are
+    written once as a Parquet table in the checkpoint folder: the metric plans
+    read them in two branches (per-bucket thresholds and the rows themselves),
+    each of which would otherwise decode the topic again.  ``quarantine`` names
+    a new folder for the rejected records, taken from that same table.
     """
-    wanted = sorted(set(fields) | set(METRIC_FIELDS if materialize and not records.isStreaming else ["timestamp"]))
-    slim = records.select("key", "partition", "offset", F.col("timestamp").alias("broker_ts"), "value")
-    decoded = with_decoded(spread_for_parsing(slim))
-    accepted = decoded.where(F.col("msg.reason").isNull()).select(
-        "key", "partition", "offset", "broker_ts", *(F.col(f"msg.{f}").alias(f) for f in wanted)
-    )
-    messages = one_per_record(accepted).where(F.col("timestamp") >= 0)
-    if materialize and not records.isStreaming:
-        messages = _materialize(messages, "decoded-messages")
+    stored = materialize and not records.isStreaming
+    record_columns = [*(["key"] if "key" in fields else []), "partition", "offset"]
+    decoded = with_decoded(spread_for_parsing(records.select(*record_columns, F.col("timestamp").alias("broker_ts"), "value")))
+    message = [F.col(f"msg.{f}").alias(f) for f in sorted({"timestamp", *fields} - {"key"})]
+    if stored and quarantine:
+        judged = _materialize(one_per_record(decoded.select(*record_columns, "broker_ts", *message, *rejection())), "judged-messages")
+        write_quarantine(judged, quarantine)
+        messages = judged.where(F.col("reason").isNull() & (F.col("timestamp") >= 0)).drop("value", "reason")
+    else:
+        accepted = decoded.where(F.col("msg.reason").isNull()).select(*record_columns, "broker_ts", *message)
+        messages = one_per_record(accepted).where(F.col("timestamp") >= 0)
+        if stored:
+            messages = _materialize(messages, "decoded-messages")
     return messages.withColumn("t", F.col("timestamp")).withColumn("pos", arrival("broker_ts", "partition", "offset"))
 
 
@@ -92,9 +93,9 @@ def message_rate_from(messages: DataFrame, spec: MetricSpec = MESSAGE_RATE) -> D
     return _finish(counts, F.lit(MESSAGE_LABEL))
 
 
-def message_rate(records: DataFrame, spec: MetricSpec = MESSAGE_RATE) -> DataFrame:
+def message_rate(records: DataFrame, spec: MetricSpec = MESSAGE_RATE, quarantine: str | None = None) -> DataFrame:
     """Messages per 60 s window every 10 s, with the 24 h lateness limit."""
-    return message_rate_from(decoded_messages(records, []), spec)
+    return message_rate_from(decoded_messages(records, [], quarantine=quarantine), spec)
 
 
 def message_rate_updates(records: DataFrame, spec: MetricSpec = MESSAGE_RATE) -> DataFrame:
@@ -128,9 +129,9 @@ def group_trends_from(messages: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> D
     return _finish(counts, F.col("label"))
 
 
-def group_trends(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFrame:
+def group_trends(records: DataFrame, spec: MetricSpec = GROUP_TRENDS, quarantine: str | None = None) -> DataFrame:
     """Mentions of each chat group per 10 s window, with the 24 h lateness limit."""
-    return group_trends_from(decoded_messages(records, ["topics"]), spec)
+    return group_trends_from(decoded_messages(records, ["topics"], quarantine=quarantine), spec)
 
 
 def group_trends_updates(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFrame:
@@ -185,15 +186,17 @@ def burst_starts(messages: DataFrame, repeat_id: Column, duration_ms: int = REPE
     return flagged.where(~F.col("is_repeat")).drop("is_repeat")
 
 
-def active_users(records: DataFrame, spec: MetricSpec = ACTIVE_USERS, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
+def active_users(
+    records: DataFrame, spec: MetricSpec = ACTIVE_USERS, duration_ms: int = REPEAT_DURATION_MS, quarantine: str | None = None
+) -> DataFrame:
     """Sender burst starts per 60 s window every 10 s, with the 24 h lateness limit."""
-    msgs = decoded_messages(records, ["sender"]).select("sender", "t", "pos")
+    msgs = decoded_messages(records, ["sender"], quarantine=quarantine).select("sender", "t", "pos")
     return active_users_from(burst_starts(msgs, F.col("sender"), duration_ms), spec)
 
 
 def active_users_by_record_key(records: DataFrame, spec: MetricSpec = ACTIVE_USERS, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
     """Active users with the raw record key (compared as bytes) as the repeat id."""
-    msgs = decoded_messages(records, []).select("key", "t", "pos")
+    msgs = decoded_messages(records, ["key"]).select("key", "t", "pos")
     return active_users_from(burst_starts(msgs, F.col("key"), duration_ms), spec)
 
 
@@ -237,7 +240,7 @@ def all_metrics_from(messages: DataFrame) -> DataFrame:
     return out.select("topic", *METRIC_COLUMNS)
 
 
-def all_metrics(records: DataFrame, materialize: bool = True) -> DataFrame:
+def all_metrics(records: DataFrame, materialize: bool = True, quarantine: str | None = None) -> DataFrame:
     """Message rate, group trends and active users over one read of the topic.
 
     The decoded, de-duplicated messages are checkpointed once (to the shared
@@ -245,7 +248,7 @@ def all_metrics(records: DataFrame, materialize: bool = True) -> DataFrame:
     read of the raw topic; each metric then keeps its own stream time,
     lateness and repeat memory.
     """
-    messages = decoded_messages(records, ["sender", "topics"], materialize=materialize).select("t", "pos", "sender", "topics")
+    messages = decoded_messages(records, ["sender", "topics"], materialize, quarantine).select("t", "pos", "sender", "topics")
     return all_metrics_from(messages)
 
 
@@ -278,7 +281,7 @@ def burst_start_rows(records: DataFrame, duration_ms: int = REPEAT_DURATION_MS)
 
 def key_repeat_flags(records: DataFrame, duration_ms: int = REPEAT_DURATION_MS) -> DataFrame:
     """Accepted records flagged as repeats of their raw record key (a caller-defined id)."""
-    msgs = decoded_messages(records, []).select("partition", "offset", "key", "t", "pos")
+    msgs = decoded_messages(records, ["key"]).select("partition", "offset", "key", "t", "pos")
     flagged = flag_repeats(msgs, F.col("key"), "t", "pos", duration_ms)
     return flagged.select("partition", "offset", "key", F.col("t").alias("event_time_ms"), "is_repeat")
 
@@ -317,6 +320,18 @@ def print_lines(lines: DataFrame) -> DataFrame:
     return lines
 
 
+def published(metrics: DataFrame, target: str) -> DataFrame:
+    """Write metric rows as output records under the new folder ``target``; return the rows, computed once."""
+    metrics = _materialize(metrics, "metrics")
+    write_output_records(metrics, target)
+    return metrics
+
+
+def printed(lines: DataFrame) -> DataFrame:
+    """Compute console lines once, print them and return them."""
+    return print_lines(_materialize(lines, "console-lines"))
+
+
 def write_output_records(metrics: DataFrame, target: str, kafka_servers: str | None = None, options: dict | None = None) -> None:
     """Write metric rows as key/value records: to Kafka topic ``target`` or as Parquet under folder ``target``.
 

@@ -16,11 +16,11 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatpulse.functions.messages import with_decoded
+from chatpulse.functions.messages import rejection, with_decoded
 from chatpulse.operators.compaction import compact_metrics, resend_summary, upsert
 from chatpulse.operators.windows import count_windows
-from chatpulse.session import list_names, path_exists
-from chatpulse.sources.records import broker_ms, one_per_record, spread_for_parsing
+from chatpulse.session import list_names, materialize, path_exists
+from chatpulse.sources.records import broker_ms, one_per_record, spread_for_parsing, write_quarantine
 
 DECODED_COLUMNS = ["partition", "offset", "sender", "content", "timestamp", "topics", "topic"]
 
@@ -60,19 +60,18 @@ def decode_rejects(records: DataFrame) -> DataFrame:
     return decoded.where(F.col("msg.reason").isNotNull()).select("partition", "offset", "value", F.col("msg.reason").alias("reason"))
 
 
-def write_decoded(records: DataFrame, messages_path: str, quarantine_path: str, mode: str = "errorifexists") -> None:
-    """Decode once and write the messages table and the quarantine table.
+def write_decoded(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Decode once and write both outcomes in one pass; return the messages and the quarantined records.
 
-    The decoded records are written once to the shared checkpoint folder
-    first, so the raw topic is read and parsed once for both outputs.
+    ``path`` becomes a table with the folders ``outcome=accepted`` and ``outcome=rejected``.
     """
-    from chatpulse.session import materialize
-
-    decoded = materialize(decode_records(records).select("partition", "offset", "value", "msg"), "decoded-records")
-    accepted = decoded.where(F.col("msg.reason").isNull()).select("partition", "offset", *(F.col(f"msg.{c}").alias(c) for c in DECODED_COLUMNS[2:]))
-    rejected = decoded.where(F.col("msg.reason").isNotNull()).select("partition", "offset", "value", F.col("msg.reason").alias("reason"))
-    accepted.write.mode(mode).parquet(messages_path)
-    rejected.write.mode(mode).parquet(quarantine_path)
+    message = [F.col(f"msg.{c}").alias(c) for c in DECODED_COLUMNS[2:]]
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    judged = decode_records(records).select("partition", "offset", *message, "value", F.col("msg.reason").alias("reason"))
+    judged.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    written = records.sparkSession.read.schema(judged.withColumn("outcome", outcome).schema).parquet(path)
+    accepted, rejected = (written.where(F.col("outcome") == o) for o in ("accepted", "rejected"))
+    return accepted.select(*DECODED_COLUMNS), rejected.select("partition", "offset", "value", "reason")
 
 
 def partition_message_rate(records: DataFrame, size_ms: int = 60_000, hop_ms: int = 10_000) -> DataFrame:
@@ -82,10 +81,16 @@ def partition_message_rate(records: DataFrame, size_ms: int = 60_000, hop_ms: in
     return counts.select("partition", "window_start_ms", "window_end_ms", "count")
 
 
-def decode_reject_rate(records: DataFrame, size_ms: int = 10_000) -> DataFrame:
-    """Records and rejected records per tumbling window of broker time."""
+def decode_reject_rate(records: DataFrame, size_ms: int = 10_000, quarantine: str | None = None) -> DataFrame:
+    """Records and rejected records per tumbling window of broker time.
+
+    ``quarantine`` names a new folder for the rejected records; the topic is still decoded once.
+    """
     decoded = with_decoded(spread_for_parsing(records.select("partition", "offset", "timestamp", "value")))
-    slim = one_per_record(decoded.select("partition", "offset", "timestamp", F.col("msg.reason").alias("reason")))
+    slim = one_per_record(decoded.select("partition", "offset", "timestamp", *rejection()))
+    if quarantine:
+        slim = materialize(slim, "judged-records")
+        write_quarantine(slim, quarantine)
     judged = slim.select(
         F.expr(f"floor((unix_micros(timestamp) div 1000) / {size_ms})").cast("long").alias("w"),
         F.col("reason").isNotNull().alias("rejected"),
@@ -141,9 +146,11 @@ def _snapshot_number(name: str) -> int:
     return int(name.rsplit("=", 1)[1])
 
 
-def write_upsert(fresh_metrics: DataFrame, table_path: str) -> str:
+def write_upsert(fresh_metrics: DataFrame, table_path: str, metric_records: DataFrame | None = None) -> str:
     """Upsert ``fresh_metrics`` into the compacted table at ``table_path``.
 
+    A table without a finished snapshot starts from the compacted ``metric_records``, if given.
+
     The table is a folder of numbered snapshots; the merge reads the newest
     and writes the next, so readers always see a complete table and nothing
     is deleted.  Re-running with the same fresh rows writes an identical
@@ -154,6 +161,8 @@ def write_upsert(fresh_metrics: DataFrame, table_path: str) -> str:
     fresh = fresh_metrics.select("topic", F.col("record_key").alias("key"), F.col("record_value").alias("value"))
     if current:
         existing = spark.read.parquet(current).select("topic", "key", "value")
+    elif metric_records is not None:
+        existing = compact_metrics(metric_records).select("topic", "key", "value")
     else:
         existing = spark.createDataFrame([], "topic string, key string, value string")
     number = 1 + max((_snapshot_number(name) for name in list_names(spark, table_path) if _SNAPSHOT.match(name)), default=-1)

@@ -68,6 +68,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), name)
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path under the shared checkpoint folder that no other run uses."""
+    return scratch_path(spark, f"{purpose}-{uuid.uuid4().hex}")
+
+
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared checkpoint folder and continue from it.
 
@@ -76,7 +81,7 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     executor re-reads the written table instead of re-decoding the topic.
     Parquet keeps the copy columnar, so each branch reads only its columns.
     """
-    path = scratch_path(df.sparkSession, f"{name}-{uuid.uuid4().hex}")
+    path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     _delete_on_exit(df.sparkSession, path)
     return df.sparkSession.read.parquet(path)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 RECORD_COLUMNS = ("key", "value", "partition", "offset", "timestamp")
 RECORD_SCHEMA = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 MESSAGE_LOG_SCHEMA = "seq bigint, sender string, content string, timestamp bigint, topics array<string>, topic string"
+SMALL_TOPIC_BYTES = 1 << 30
 METRIC_RECORD_SCHEMA = "topic string, partition int, offset bigint, key string, value string, timestamp timestamp"
 
 
@@ -66,22 +67,25 @@ def one_per_record(df: DataFrame) -> DataFrame:
 def spread_for_parsing(records: DataFrame) -> DataFrame:
     """Spread a small topic read over all cores before the payloads are parsed.
 
-    A table stored as a few large row groups scans as a few tasks, and then
-    a handful of cores would parse every payload.  When the scan has fewer
-    partitions than the cluster's default parallelism, the records are
-    hash-distributed by (partition, offset) first: unlike a round-robin
-    exchange this needs no sort of the payloads, and the later
-    one-row-per-record step finds the rows already placed by its key.  A large
-    input, which already scans as many tasks, is left untouched.
+    A small table may be one row group, which one task would scan and parse.
+    Up to ``SMALL_TOPIC_BYTES`` the records are hash-distributed by (partition,
+    offset) first, and the later one-row-per-record step finds them placed by
+    its key.  Payloads of a larger topic are parsed where they are read and
+    never shuffled.
     """
     if records.isStreaming:
         return records
     try:
         cores = records.sparkSession.sparkContext.defaultParallelism
-        splits = records.rdd.getNumPartitions()
+        size = int(records._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
     except Exception:
-        # Sessions without a local context (remote clients) cannot report splits; leave the scan as it is.
+        # Sessions without a local context (remote clients) cannot report sizes; leave the scan as it is.
         return records
-    if splits < cores:
+    if size <= SMALL_TOPIC_BYTES:
         return records.repartition(cores, "partition", "offset")
     return records
+
+
+def write_quarantine(judged: DataFrame, path: str) -> None:
+    """Write the rejected records of ``judged`` (``partition, offset, value, reason``) to a new folder."""
+    judged.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason").write.parquet(path)

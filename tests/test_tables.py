@@ -118,6 +118,8 @@ def test_write_late_records_and_decoded_tables(spark, data_dir, tmp_path):
     assert late.count() == history.late_record_audit(log).where("entered < windows").count()
 
     records = read_chat_records(spark, folder)
-    topic_tables.write_decoded(records, str(tmp_path / "messages"), str(tmp_path / "quarantine"))
-    assert spark.read.parquet(str(tmp_path / "messages")).count() == topic_tables.decode_messages(records).count()
-    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == topic_tables.decode_rejects(records).count()
+    messages, quarantined = topic_tables.write_decoded(records, str(tmp_path / "decoded"))
+    assert messages.exceptAll(topic_tables.decode_messages(records)).count() == 0
+    assert messages.count() == topic_tables.decode_messages(records).count()
+    assert quarantined.count() == topic_tables.decode_rejects(records).count()
+    assert spark.read.parquet(str(tmp_path / "decoded" / "outcome=rejected")).count() == quarantined.count()
