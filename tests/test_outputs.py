@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import time
+import os
+import subprocess
+import sys
 
 import pytest
 from conftest import B, history_frame, payload, records_frame
@@ -82,11 +84,10 @@ def test_late_messages_are_written(spark, chat, tmp_path):
     assert [r["seq"] for r in spark.read.parquet(str(tmp_path / "late-records")).collect()] == [3]
 
 
-def test_console_lines_are_printed_and_returned(spark, chat, capfd):
-    lines = {r["line"] for r in jobs.group_trends_console(spark, chat).collect()}
-    assert lines == {f"general@{B}->{B + 10000}->{n}" for n in (1, 2, 3)}
-    shown, end = "", time.monotonic() + 20
-    while not all(line in shown for line in lines) and time.monotonic() < end:  # executors pass their output on a moment later
-        time.sleep(0.1)
-        shown += "".join(capfd.readouterr())
-    assert all(line in shown for line in lines)
+def test_console_lines_are_printed_and_returned(spark, chat):
+    lines = {f"general@{B}->{B + 10000}->{n}" for n in (1, 2, 3)}
+    assert {r["line"] for r in jobs.group_trends_console(spark, chat).collect()} == lines
+    command = [sys.executable, "-m", "chatpulse", "run", "group_trends_console", "--input", chat, "--show", "0", "--master", "local[2]"]
+    root = os.path.dirname(os.path.dirname(jobs.__file__))
+    run = subprocess.run(command, cwd=root, capture_output=True, text=True, check=True)
+    assert all(line in run.stdout + run.stderr for line in lines)
