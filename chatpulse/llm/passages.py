@@ -1,8 +1,9 @@
-"""Removal of repeated passages: MinHash banding of paragraphs, exact checks, one copy kept.
+"""Removal of repeated passages: MinHash banding of paragraphs, exact runs of words, one copy kept.
 
 A paragraph here is a stretch of text up to a line break or the end of a
-sentence, so a passage copied into the middle of other text still shares its
-inner paragraphs with the original.
+sentence.  Banding finds paragraphs that are alike.  A passage copied word for
+word is found wherever it begins and ends, also without any sentence end: every
+run of 12 words that occurs earlier counts, so copies are cut to their true ends.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ BAND_ROWS = 2
 RECALL = 0.99
 MIN_PASSAGE_WORDS = 12
 BLOCK_MEMBERS = 1024
+SEED_WORDS = 6
+STRETCH_RUNS = 32
 
 _SENTENCE_ENDS = np.isin(np.arange(256), np.frombuffer(b".?", np.uint8))
 
@@ -48,6 +51,7 @@ class Paragraphs:
         words = np.diff(np.append(first, size))
         first, words = first[words >= SHINGLE_WORDS], words[words >= SHINGLE_WORDS]
         self.row, self.words, self.begin, self.end = found.row[first], words, found.start[first], found.end[first + words - 1]
+        self.word = first - np.searchsorted(found.row, self.row)
         inner = text.Words(found.start, found.end, np.cumsum(gap), found.hash)
         shingles, at = text.ngrams(inner, SHINGLE_WORDS)
         self.shingles = shingles
@@ -65,26 +69,60 @@ class Paragraphs:
         return out
 
 
-def _per_piece(rows: DataFrame, make, schema: str) -> DataFrame:
-    """Apply ``make(ids, paragraphs)`` to every piece of the (doc_id, text) rows; it returns the output columns."""
+class Runs:
+    """All runs of 12 words of a piece, dealt into stretches that begin where the words themselves say so.
+
+    Equal runs have the same seed, the smallest hash among their six-word strings.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+        found = text.words(text.lower(data), offsets)
+        self.run, at = text.ngrams(found, MIN_PASSAGE_WORDS)
+        self.row = found.row[at]
+        self.word = at - np.searchsorted(found.row, self.row)
+        self.begin, self.end = found.start[at], found.end[at + MIN_PASSAGE_WORDS - 1]
+        strings, where = text.ngrams(found, SEED_WORDS)
+        seeds = np.zeros(len(found.hash), np.uint64)
+        seeds[where] = strings
+        self.seed, self.seed_at = seeds[at], at.copy()
+        for k in range(1, MIN_PASSAGE_WORDS - SEED_WORDS + 1):
+            less = seeds[at + k] < self.seed
+            self.seed[less], self.seed_at[less] = seeds[at[less] + k], at[less] + k
+        opens = seeds[at] % np.uint64(STRETCH_RUNS) == 0
+        opens[:1] = True
+        opens[1:] |= self.row[1:] != self.row[:-1]
+        self.first = np.flatnonzero(opens)
+        self.last = np.append(self.first[1:], len(at))[: len(self.first)] - 1
+        self.stretch = np.cumsum(opens) - 1
+        inner = text.mix((np.arange(len(at)) - self.first[self.stretch]).astype(np.uint64))
+        self.content = text.mix(np.add.reduceat(text.mix(self.run + inner), self.first)) if len(at) else self.run
+
+    def spots(self, ids: pa.Array) -> np.ndarray:
+        """A hash of each stretch's document and place."""
+        return text.spot(ids.take(pa.array(self.row[self.first])).fill_null(-1).to_numpy(), self.word[self.first])
+
+
+def _per_piece(rows: DataFrame, make, schema: str, kind: type = Paragraphs) -> DataFrame:
+    """Apply ``make(ids, found, offsets)`` to what ``kind`` finds in every piece of the (doc_id, text) rows; it returns the output columns."""
     names = [part.split()[0] for part in schema.split(", ")]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in text.pieces(batch.column(1)):
-                yield pa.RecordBatch.from_arrays(make(batch.column(0)[first:last], Paragraphs(data, offsets), offsets), names)
+                yield pa.RecordBatch.from_arrays(make(batch.column(0)[first:last], kind(data, offsets), offsets), names)
 
     return rows.select("doc_id", "text").mapInArrow(compute, schema)
 
 
 def _located(docs: DataFrame) -> DataFrame:
-    """Every paragraph of five words or more: document, byte range, words, and a hash of its words."""
+    """Every paragraph of five words or more: document, number of its first word, byte range, words, and a hash of its words."""
 
     def make(ids, found, offsets):
         shift = offsets[found.row]
-        return [ids.take(pa.array(found.row)), pa.array((found.begin - shift).astype(np.int32)), pa.array((found.end - shift).astype(np.int32)), pa.array(found.words.astype(np.int32)), pa.array(found.content)]
+        numbers = [found.word, found.begin - shift, found.end - shift, found.words]
+        return [ids.take(pa.array(found.row)), *(pa.array(n.astype(np.int32)) for n in numbers), pa.array(found.content)]
 
-    return _per_piece(docs, make, "doc_id long, begin int, end int, words int, content long")
+    return _per_piece(docs, make, "doc_id long, word int, begin int, end int, words int, content long")
 
 
 def _banded(docs: DataFrame, count: int) -> DataFrame:
@@ -156,27 +194,76 @@ def similar_paragraphs(docs: DataFrame) -> DataFrame:
     return checked.where("near").select("a", "b").unionByName(more)
 
 
+def _later_copies(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``kept_doc_id``, the document of the first row with the same key, and ``again``: whether that one is 12 words or more before."""
+    first = rows.groupBy(key).agg(F.min(F.struct("doc_id", "word")).alias("kept"), F.count("*").alias("copies")).where("copies > 1")
+    again = ~F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) | (F.col("word") >= F.col("kept.word") + MIN_PASSAGE_WORDS)
+    joined = rows.join(materialize(first, "first-copies"), key, "left")
+    return joined.select(*rows.columns, F.col("kept.doc_id").alias("kept_doc_id"), (F.col("copies").isNotNull() & again).alias("again"))
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """All runs of 12 words that occur earlier: ``doc_id, word, begin, end, words, kept_doc_id``; neighbouring ones can come as one row.
+
+    Stretches that are equal as a whole are settled first.  Of the others, only runs whose seed
+    occurs in two places are compared, so text that occurs once costs little.
+    """
+
+    def spans(ids, found, offsets, first, last):
+        shift = offsets[found.row[first]]
+        numbers = [found.word[first], found.begin[first] - shift, found.end[last] - shift, last - first + MIN_PASSAGE_WORDS]
+        return [ids.take(pa.array(found.row[first])), *(pa.array(n.astype(np.int32)) for n in numbers)]
+
+    def stretches(ids, found, offsets):
+        return [pa.array(found.content.view(np.int64)), pa.array(found.spots(ids).view(np.int64)), *spans(ids, found, offsets, found.first, found.last)]
+
+    place = "doc_id long, word int, begin int, end int, words int"
+    whole = materialize(_later_copies(materialize(_per_piece(docs, stretches, f"content long, spot long, {place}", Runs), "stretches"), "content"), "stretch-copies")
+    unsettled = text.HashFilter(whole.where("not again"), "spot")
+
+    def seeds(ids, found, offsets):
+        at = np.flatnonzero(unsettled(found.spots(ids))[found.stretch])
+        one = at[np.unique(found.seed_at[at], return_index=True)[1]]
+        seed, places = np.unique(found.seed[one], return_counts=True)
+        return [pa.array(seed.view(np.int64)), pa.array(places)]
+
+    counted = _per_piece(docs, seeds, "seed long, places long", Runs).groupBy("seed").agg(F.sum("places").alias("places"))
+    shared = text.HashFilter(materialize(counted.where("places > 1").select("seed"), "seeds"), "seed")
+
+    def runs(ids, found, offsets):
+        at = np.flatnonzero(unsettled(found.spots(ids))[found.stretch])
+        at = at[shared(found.seed[at])]
+        return [pa.array(found.run[at].view(np.int64)), *spans(ids, found, offsets, at, at)]
+
+    single = _later_copies(materialize(_per_piece(docs, runs, f"run long, {place}", Runs), "runs"), "run")
+    return whole.where("again").drop("content", "spot", "again").unionByName(single.where("again").drop("run", "again"))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """The passages to remove from ``docs`` (``doc_id, text``) so that one copy of each remains.
 
     Returns ``doc_id, begin, end`` (bytes in the UTF-8 text), ``words`` and ``kept_doc_id``, the
-    document that keeps the first of its paragraphs.  Paragraphs are equal if their words are,
-    ignoring the case of A-Z, or similar at 0.8 or more on five-word shingles; groups are closed
-    over such links and their first paragraph by doc_id and place stays.  Neighbouring paragraphs
-    form one passage, and only passages of 12 words or more are removed, so that short common
-    sentences stay.  Null texts have none.
+    document that has the first of its parts.  A part is a run of 12 words that occurs earlier,
+    ignoring the case of A-Z, or a paragraph whose words are those of an earlier one or similar at
+    0.8 or more on five-word shingles; groups of paragraphs are closed over such links.  Earlier
+    means by doc_id and place, so every word removed for a run is kept where it first occurs.
+    Touching parts form one passage, and only passages of 12 words or more are removed, so that
+    short common sentences stay.  Null texts have none.
     """
     found = materialize(_located(docs), "paragraphs")
     groups = connected_components(similar_paragraphs(docs)).select(F.col("node").alias("content"), "component")
-    named = found.join(groups, "content", "left").select("doc_id", "begin", "end", "words", F.coalesce("component", "content").alias("component"))
+    named = found.join(groups, "content", "left").select("doc_id", "word", "begin", "end", "words", F.coalesce("component", "content").alias("component"))
     named = materialize(named, "grouped-paragraphs")
     first = named.groupBy("component").agg(F.min(F.struct("doc_id", "begin")).alias("kept"), F.count("*").alias("copies")).where("copies > 1")
-    again = named.join(first, "component").where(F.struct("doc_id", "begin") != F.col("kept")).select("doc_id", "begin", "end", "words", F.col("kept.doc_id").alias("kept_doc_id"))
-    order = Window.partitionBy("doc_id").orderBy("begin")
-    apart = F.coalesce(F.col("begin") > F.lag("end").over(order) + 2, F.lit(True))
-    runs = again.withColumn("apart", apart.cast("int")).withColumn("run", F.sum("apart").over(order))
-    passages = runs.groupBy("doc_id", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min_by("kept_doc_id", "begin").alias("kept_doc_id"))
-    return passages.where(F.col("words") >= MIN_PASSAGE_WORDS).drop("run")
+    again = named.join(first, "component").where(F.struct("doc_id", "begin") != F.col("kept")).select("doc_id", "word", "begin", "end", "words", F.col("kept.doc_id").alias("kept_doc_id"))
+    parts = again.unionByName(repeated_runs(docs)).withColumn("after", F.col("word") + F.col("words"))
+    order = Window.partitionBy("doc_id").orderBy("word", "after")
+    reached = F.max("after").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("word") > reached, F.lit(True))
+    joined = parts.withColumn("apart", apart.cast("int")).withColumn("passage", F.sum("apart").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    words = (F.max("after") - F.min("word")).cast("long").alias("words")
+    passages = joined.groupBy("doc_id", "passage").agg(F.min("begin").alias("begin"), F.max("end").alias("end"), words, F.min_by("kept_doc_id", "word").alias("kept_doc_id"))
+    return passages.where(F.col("words") >= MIN_PASSAGE_WORDS).drop("passage")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:

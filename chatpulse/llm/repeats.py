@@ -70,10 +70,6 @@ class Anchors:
         return np.where(inside, self.data[np.where(inside, at, 0)], np.uint8(OUTSIDE))
 
 
-def _spot(ids: np.ndarray, place: np.ndarray) -> np.ndarray:
-    return text.mix(text.mix(ids.view(np.uint64)) + place.astype(np.uint64))
-
-
 def repeated_ends(lines: np.ndarray, length: int) -> np.ndarray:
     """For aligned texts (one per line): whether the ``length`` bytes up to each column also end there in another line."""
     count, columns = lines.shape
@@ -103,7 +99,7 @@ def _match(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
     """Spans of repeated strings in anchors' surroundings, which arrive sorted by ``half``."""
 
     def flush(table: pa.Table) -> pa.RecordBatch:
-        spots = _spot(table.column("doc_id").fill_null(-1).to_numpy(), table.column("place").to_numpy())
+        spots = text.spot(table.column("doc_id").fill_null(-1).to_numpy(), table.column("place").to_numpy())
         table = table.take(pa.array(np.unique(spots, return_index=True)[1]))  # a text can come once for each half
         lines = np.frombuffer(b"".join(table.column("around").to_pylist()), np.uint8).reshape(table.num_rows, -1)
         ends = repeated_ends(lines, length)
@@ -144,7 +140,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 found = Anchors(data, offsets, length)
                 ids = batch.column(0).take(pa.array(first + found.row))
                 place = found.place - found.begin
-                columns = [ids, place, _spot(ids.fill_null(-1).to_numpy(), place).view(np.int64), found.whole, *(h.view(np.int64) for h in found.halves)]
+                columns = [ids, place, text.spot(ids.fill_null(-1).to_numpy(), place).view(np.int64), found.whole, *(h.view(np.int64) for h in found.halves)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "place", "spot", "whole", "left", "right"])
 
     anchors = materialize(slim.mapInArrow(anchored, "doc_id long, place long, spot long, whole long, left long, right long"), "anchors")
@@ -160,7 +156,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 found = Anchors(data, offsets, length)
                 ids = batch.column(0).take(pa.array(first + found.row))
                 place = found.place - found.begin
-                wanted = spots(_spot(ids.fill_null(-1).to_numpy(), place))
+                wanted = spots(text.spot(ids.fill_null(-1).to_numpy(), place))
                 for half in found.halves:
                     chosen = np.flatnonzero(wanted & keys(half))
                     for part in np.array_split(chosen, len(chosen) // 4096 + 1):

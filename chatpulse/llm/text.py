@@ -53,6 +53,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def spot(ids: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """A hash of a document and a place in it."""
+    return mix(mix(ids.view(np.uint64)) + place.astype(np.uint64))
+
+
 _powers_of: dict[int, np.ndarray] = {}
 
 

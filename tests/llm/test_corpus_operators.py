@@ -143,6 +143,18 @@ def test_passage_in_the_middle_of_other_text_is_cut_once(spark, odd_texts):
     assert passages.repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_copied_words_are_cut_to_their_true_ends(spark):
+    # made-up passages: one without any sentence end, one with short sentences, one that joins parts of two others
+    plain, short = words(50, 70), " ".join(words(60 + k, 3) + "." for k in range(20))
+    texts = [f"{words(k, 40)} {plain} {words(k + 10, 40)}" for k in (100, 101)] + [f"{words(k, 40)} {short} {words(k + 10, 40)}" for k in (102, 103)]
+    texts += [" ".join(plain.split()[-30:] + short.split()[:30]), "ab " * 500]
+    kept = [r.text.split() for r in passages.without_repeats(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert kept[0] == texts[0].split() and kept[2] == texts[2].split()
+    assert kept[1] == (words(101, 40) + " " + words(111, 40)).split()
+    assert kept[3] == (words(103, 40) + " " + words(113, 40)).split()
+    assert kept[4] == [] and kept[5] == ["ab"] * 12
+
+
 def test_benchmark_passages_are_found_despite_changed_words(spark):
     item = words(20, 40).split()
     changed = [w if k % 9 else "other" for k, w in enumerate(item)]
