@@ -7,6 +7,9 @@ aligned at the anchor and their Burrows-Wheeler transform is built column by
 column.  Matches carry on inside its runs and are cut only at run ends, where
 the start of each match is sampled anew; the match statistics of every
 surrounding text follow from the starts.
+
+Where very many texts share a half of the surroundings, as with a common notice,
+no task holds them together: their strings are counted by hash.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from chatpulse.session import materialize
 LENGTH = 400
 SEED_BYTES = 32
 BLOCK_CONTEXTS = 16_384
+STRIDE = 25
 OUTSIDE = 0xFF  # no UTF-8 text holds this byte
 
 
@@ -45,7 +49,7 @@ class Anchors:
         self.length, width = length, length - SEED_BYTES + 1
         self.data, self.place = data, np.zeros(0, np.int64)
         if len(data) >= length:
-            hasher = text.RangeHasher(data)
+            hasher = self.hasher = text.RangeHasher(data)
             seeds = text.mix((hasher.sums[SEED_BYTES:] - hasher.sums[:-SEED_BYTES]) * hasher.shift[: len(data) - SEED_BYTES + 1]) | np.uint64(1)
             least = _window_extreme(seeds, width, np.minimum, 2**64 - 1)
             for edge in offsets[1:-1]:
@@ -69,6 +73,15 @@ class Anchors:
         inside = (at >= self.begin[chosen, None]) & (at < self.end[chosen, None])
         return np.where(inside, self.data[np.where(inside, at, 0)], np.uint8(OUTSIDE))
 
+    def strings(self, chosen: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Anchor and start of every string of ``length`` bytes that holds the left or the right half of an anchor chosen for it."""
+        half = self.length // 2
+        lowest = (SEED_BYTES - self.length, half - self.length)
+        parts = [(np.repeat(at, self.length - half + 1), (self.place[at, None] + low + np.arange(self.length - half + 1)).ravel()) for at, low in zip(chosen, lowest)]
+        anchor, start = (np.concatenate(p) for p in zip(*parts))
+        inside = (start >= self.begin[anchor]) & (start + self.length <= self.end[anchor])
+        return anchor[inside], start[inside]
+
 
 def repeated_ends(lines: np.ndarray, length: int) -> np.ndarray:
     """For aligned texts (one per line): whether the ``length`` bytes up to each column also end there in another line."""
@@ -126,6 +139,45 @@ def _match(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Record
         yield flush(pa.Table.from_batches(held))
 
 
+def _common_strings(slim: DataFrame, length: int, spots: text.HashFilter, common: text.HashFilter) -> DataFrame:
+    """Spans ``doc_id, begin, end`` of repeated strings that hold a half of surroundings in ``common``, counted by hash.
+
+    Strings that start within 25 bytes share a core.  The cores are counted first, so that only strings whose core repeats are.
+    """
+
+    def hashed(cores: text.HashFilter | None) -> DataFrame:
+        def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first, _, data, offsets in text.pieces(batch.column(1)):
+                    found = Anchors(data, offsets, length)
+                    ids = batch.column(0).take(pa.array(first + found.row))
+                    wanted = spots(text.spot(ids.fill_null(-1).to_numpy(), found.place - found.begin))
+                    chosen = [np.flatnonzero(wanted & common(half)) for half in found.halves]
+                    if not sum(map(len, chosen)):
+                        continue
+                    anchor, start = found.strings(chosen)
+                    core, size = start + (found.place[anchor] - start) % STRIDE, length - STRIDE + 1
+                    if cores:
+                        repeated = cores(found.hasher(core, core + size))
+                        anchor, core, size = anchor[repeated], start[repeated], length
+                    core, one = np.unique(core, return_index=True)
+                    anchor = anchor[one]
+                    place = core - found.begin[anchor]
+                    ids = ids.take(pa.array(anchor))
+                    spot = text.spot(ids.fill_null(-1).to_numpy(), place)
+                    columns = [found.hasher(core, core + size).view(np.int64), spot.view(np.int64), ids, place]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["string", "spot", "doc_id", "begin"])
+
+        return slim.mapInArrow(compute, "string long, spot long, doc_id long, begin long")
+
+    def repeated(strings: DataFrame) -> DataFrame:
+        places = strings.groupBy("string").agg(F.min("spot").alias("low"), F.max("spot").alias("high"))
+        return materialize(places.where("low <> high").select("string"), "repeated-strings")
+
+    strings = materialize(hashed(text.HashFilter(repeated(hashed(None)), "string")), "strings")
+    return strings.join(repeated(strings), "string").select("doc_id", "begin", (F.col("begin") + length).alias("end"))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte spans ``doc_id, begin, end`` of ``docs`` (``doc_id, text``) whose strings of ``length`` bytes start elsewhere too.
 
@@ -145,10 +197,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     anchors = materialize(slim.mapInArrow(anchored, "doc_id long, place long, spot long, whole long, left long, right long"), "anchors")
     wholes = materialize(anchors.groupBy("whole").agg(F.min("spot").alias("spot"), F.min("left").alias("left"), F.min("right").alias("right"), F.count("*").alias("copies")), "surroundings")
-    halves = wholes.select("spot", F.explode(F.array("left", "right")).alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("texts")).where("texts > 1").select("half")
-    needed = materialize(halves.join(shared, "half"), "shared-halves")
-    spots, keys = text.HashFilter(needed, "spot"), text.HashFilter(needed, "half")
+    halves = wholes.select("spot", "copies", F.explode(F.array("left", "right")).alias("half"))
+    shared = halves.groupBy("half").agg(F.count("*").alias("texts"), F.sum("copies").alias("places")).where("texts > 1").select("half", "places")
+    needed = materialize(halves.select("spot", "half").join(materialize(shared, "halves"), "half"), "shared-halves")
+    crowded = needed.where(F.col("places") > BLOCK_CONTEXTS)
+    spots, keys, common = text.HashFilter(needed, "spot"), text.HashFilter(needed, "half"), text.HashFilter(crowded, "half")
 
     def surrounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +211,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 place = found.place - found.begin
                 wanted = spots(text.spot(ids.fill_null(-1).to_numpy(), place))
                 for half in found.halves:
-                    chosen = np.flatnonzero(wanted & keys(half))
+                    chosen = np.flatnonzero(wanted & keys(half) & ~common(half))
                     for part in np.array_split(chosen, len(chosen) // 4096 + 1):
                         around = pa.array([line.tobytes() for line in found.surroundings(part)], pa.binary())
                         yield pa.RecordBatch.from_arrays([pa.array(half[part].view(np.int64)), ids.take(pa.array(part)), pa.array(place[part]), around], ["half", "doc_id", "place", "around"])
@@ -168,7 +221,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     copies = anchors.join(wholes.where("copies > 1").select("whole"), "whole").select(
         "doc_id", F.greatest(F.lit(0), F.col("place") + SEED_BYTES - length).alias("begin"), (F.col("place") + length).alias("end")
     )
-    return copies.unionByName(partial)
+    spans = copies.unionByName(partial)
+    return spans.unionByName(_common_strings(slim, length, spots, common)) if common.words.any() else spans
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 import tiktoken
 import xxhash
+from pyspark import cloudpickle
 
 from chatpulse.llm import archive, contamination, language, neighbours, passages, quality, repeats, sharding, simhash, tokens
 
@@ -116,23 +117,55 @@ def test_archive_round_trip_with_magic_inside_payloads(spark, tmp_path):
     assert got == want
 
 
-def test_repeated_strings_match_brute_force(spark, odd_texts):
-    length = 60
-    data = [(t or "").encode() for t in odd_texts]
+def without_repeated_strings(texts, length):
+    """What is left of every text without the strings of ``length`` bytes that occur in two places."""
+    data = [(t or "").encode() for t in texts]
     count: dict[bytes, int] = {}
     for text in data:
         for k in range(len(text) - length + 1):
             count[text[k : k + length]] = count.get(text[k : k + length], 0) + 1
-    got = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(frame(spark, odd_texts), length).collect()}
+    left = {}
     for doc_id, text in enumerate(data):
         gone = np.zeros(len(text), bool)
         for k in range(len(text) - length + 1):
             if count[text[k : k + length]] > 1:
                 gone[k : k + length] = True
-        assert got[doc_id] == np.frombuffer(text, np.uint8)[~gone].tobytes()
+        left[doc_id] = np.frombuffer(text, np.uint8)[~gone].tobytes()
+    return left
+
+
+def test_repeated_strings_match_brute_force(spark, odd_texts):
+    got = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(frame(spark, odd_texts), 60).collect()}
+    assert got == without_repeated_strings(odd_texts, 60)
     assert repeats.remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_texts_around_a_common_notice_do_not_meet_in_one_task(spark, odd_texts, monkeypatch):
+    most, match = 16, repeats._match
+
+    def bounded(batches, length):
+        def counted():
+            seen = {}
+            for batch in batches:
+                for half in batch.column(0).to_pylist():
+                    seen[half] = seen.get(half, 0) + 1
+                    assert seen[half] <= most
+                yield batch
+
+        return match(counted(), length)
+
+    notices = [words(800, 12)[:size] for size in (45, 70)]
+    texts = odd_texts + [f"{words(k, 20)} {notices[k % 2]} {words(500 + k // 6, 20)}" for k in range(120)]
+    monkeypatch.setattr(repeats, "BLOCK_CONTEXTS", most)
+    monkeypatch.setattr(repeats, "_match", bounded)
+    cloudpickle.register_pickle_by_value(repeats)
+    try:
+        got = {r.doc_id: bytes(r.kept) for r in repeats.remove_repeats(frame(spark, texts), 60).collect()}
+    finally:
+        cloudpickle.unregister_pickle_by_value(repeats)
+    assert got == without_repeated_strings(texts, 60)
+
+
 def test_passage_in_the_middle_of_other_text_is_cut_once(spark, odd_texts):
     found = passages.repeated_passages(frame(spark, odd_texts)).collect()
     assert (11, 10) in {(r.doc_id, r.kept_doc_id) for r in found}
