@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, count
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -31,8 +32,8 @@ from chatpulse.llm import text
 # Published split pattern of the rank files: contractions, letters, digits, other marks, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-BLOCK_BYTES = 8 << 20
-KNOWN_WORDS = 1 << 20
+BLOCK_BYTES = 4 << 20
+KNOWN_WORDS = 1 << 18
 BETWEEN = b"\xff"  # no UTF-8 text holds this byte
 
 
@@ -127,10 +128,10 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
                     known.clear()  # bounds the memory; a word met again is encoded again
                 for word in found:
                     if word not in known:
-                        known[word] = encoding.encode_ordinary(word.decode())
+                        known[word] = array("I", encoding.encode_ordinary(word.decode())).tobytes()
                 ids = [known[word] for word in found]
-                sizes.append(_packed(np.fromiter(map(len, ids), np.uint32, len(ids))))
-                codes.append(_packed(np.fromiter(chain.from_iterable(ids), np.uint32)))
+                sizes.append(_packed(np.fromiter(map(len, ids), np.uint32, len(ids)) // 4))
+                codes.append(_packed(np.frombuffer(b"".join(ids), np.uint32)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.binary()), pa.array(codes, pa.binary())], ["block", "bucket", "sizes", "ids"])
 
     def fill_in(blocks: pa.Table, codes: pa.Table) -> pa.Table:
