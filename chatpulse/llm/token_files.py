@@ -29,8 +29,8 @@ from chatpulse.session import materialize, new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END = 0
-FILE_IDS = 1 << 24
-REMEMBERED = 1 << 18
+FILE_IDS = 1 << 22
+REMEMBERED = 1 << 17
 STRETCH = 1 << 20
 
 _HEADER = struct.Struct("<8sQQQQQ")
@@ -143,13 +143,14 @@ class TextEncoder:
     """
 
     def __init__(self, tokenizer: str):
-        self.model = Tokenizer.from_str(tokenizer).model
-        self.matches = regex.compile(SPLIT).findall
-        self.after_space = _Remembered(lambda piece: self.encode_piece(" " + piece))
-        self.words = _Remembered(lambda word: array("I", [token.id for token in self.model.tokenize(_as_characters(word))]).tobytes())
+        tokenize, matches = Tokenizer.from_str(tokenizer).model.tokenize, regex.compile(SPLIT).findall
+        words = _Remembered(lambda word: array("I", [token.id for token in tokenize(_as_characters(word))]).tobytes())
 
-    def encode_piece(self, piece: str) -> bytes:
-        return b"".join([self.words[word] for word in self.matches(piece)])
+        def encode_piece(piece: str) -> bytes:
+            return b"".join([words[word] for word in matches(piece)])
+
+        # Nothing here refers to the encoder itself, so its memory is free as soon as a task drops it.
+        self.encode_piece, self.after_space = encode_piece, _Remembered(lambda piece: encode_piece(" " + piece))
 
     def __call__(self, text: str) -> bytes:
         return b"".join(self._stretches(text))

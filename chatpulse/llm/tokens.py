@@ -13,7 +13,7 @@ import base64
 import os
 from array import array
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import count
 from pathlib import Path
@@ -92,9 +92,12 @@ def _buckets(words: list[str], count: int) -> np.ndarray:
     return np.zeros(0, np.int64)
 
 
-def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
+def encode(docs: DataFrame, ranks: bytes, decoded: bool = False) -> DataFrame:
     """Token ids of every whole text: ``doc_id`` and ``ids``, little-endian unsigned 32-bit integers.
 
+    With ``decoded``, the tasks that have the ids also turn them back into bytes, as :func:`decode` does,
+    which saves a second Python worker beside each.
+
     Each match of the split pattern is encoded by itself and no special tokens are made.  Null
     and empty texts have no ids.  ``docs`` is read twice and must give the same rows in the same
     order, as a stored table does; a block that differs stops the job.  There are as many word
@@ -135,7 +138,7 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.binary()), pa.array(codes, pa.binary())], ["block", "bucket", "sizes", "ids"])
 
     def fill_in(blocks: pa.Table, codes: pa.Table) -> pa.Table:
-        codes = codes.sort_by("bucket")
+        codes, texts_of = codes.sort_by("bucket"), _decoder(ranks) if decoded else None
         sizes, flat = (np.concatenate([np.zeros(0, "<u4"), *map(_unpacked, codes.column(name).to_pylist())]) for name in ("sizes", "ids"))
         parts = []
         for row in blocks.to_pylist():
@@ -145,12 +148,13 @@ def encode(docs: DataFrame, ranks: bytes) -> DataFrame:
             length, start = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
             length[place], start[place] = sizes, np.cumsum(sizes, dtype=np.int64) - sizes
             texts = _texts(row["counts"], _unpacked(row["sequence"]), length, start, flat)
-            parts.append(pa.table({"doc_id": pa.array(row["doc_ids"], blocks.schema.field("doc_ids").type.value_type), "ids": pa.array(texts, pa.binary())}))
+            part = {"doc_id": pa.array(row["doc_ids"], blocks.schema.field("doc_ids").type.value_type), "ids": pa.array(texts, pa.binary())}
+            parts.append(pa.table(part | ({"decoded": pa.array(map(texts_of, texts), pa.binary())} if decoded else {})))
         return pa.concat_tables(parts)
 
     encoded = slim.mapInArrow(distinct_words, "block string, bucket int, words binary").repartition("bucket").mapInArrow(encode_words, "block string, bucket int, sizes binary, ids binary")
     texts = slim.mapInArrow(sequences, f"block string, doc_ids array<{kind}>, counts array<int>, buckets binary, sequence binary")
-    return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(fill_in, f"doc_id {kind}, ids binary")
+    return texts.groupBy("block").cogroup(encoded.groupBy("block")).applyInArrow(fill_in, f"doc_id {kind}, ids binary" + ", decoded binary" * decoded)
 
 
 def _texts(counts: list[int], sequence: np.ndarray, length: np.ndarray, start: np.ndarray, flat: np.ndarray) -> list[bytes]:
@@ -162,16 +166,21 @@ def _texts(counts: list[int], sequence: np.ndarray, length: np.ndarray, start: n
     return [ids[a:b].tobytes() for a, b in zip(edges, edges[1:])]
 
 
+@lru_cache(1)
+def _decoder(ranks: bytes) -> Callable[[bytes], bytes]:
+    """Looks up the bytes of a text's ids in the token table."""
+    by_rank = dict(map(reversed, _tokens(ranks).items()))
+    table = np.array([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], object)
+    return lambda ids: b"".join(table[np.frombuffer(ids, "<u4")])
+
+
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """``encoded`` (doc_id, ids) with ``decoded``: the bytes of the ids' tokens, looked up in the token table."""
     kind = encoded.schema["doc_id"].dataType.simpleString()
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_rank = dict(map(reversed, _tokens(ranks).items()))
-        table = np.array([by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)], object)
         for batch in batches:
-            texts = [b"".join(table[np.frombuffer(ids, "<u4")]) for ids in batch.column(1).to_pylist()]
-            yield batch.append_column("decoded", pa.array(texts, pa.binary()))
+            yield batch.append_column("decoded", pa.array(map(_decoder(ranks), batch.column(1).to_pylist()), pa.binary()))
 
     return encoded.select("doc_id", "ids").mapInArrow(look_up, f"doc_id {kind}, ids binary, decoded binary")
 
@@ -182,6 +191,6 @@ def encoded_documents(spark: SparkSession, folder: str, vocabulary: str | None =
     ``vocabulary`` is the folder with the rank file, by default the one named by TOKENIZER_DIR.
     """
     ranks = read_ranks(os.path.join(vocabulary or os.environ["TOKENIZER_DIR"], RANK_FILE))
-    decoded = decode(encode(spark.read.parquet(f"{folder}/documents.parquet"), ranks), ranks)
+    decoded = encode(spark.read.parquet(f"{folder}/documents.parquet"), ranks, decoded=True)
     count = F.floor(F.octet_length("ids") / 4).cast("long")
     return decoded.select("doc_id", count.alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
