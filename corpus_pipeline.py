@@ -41,7 +41,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text and the text decoded from them: ``doc_id, n_tokens, ids, text``."""
     ranks = tokens.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], tokens.RANK_FILE))
-    decoded = tokens.decode(tokens.encode(docs, ranks), ranks)
+    decoded = tokens.encode(docs, ranks, decoded=True)
     return decoded.select("doc_id", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 
