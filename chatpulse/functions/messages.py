@@ -41,9 +41,15 @@ _PARSE_OPTIONS = {
 }
 _ALLOWED_KEYS = "array(" + ", ".join(f"'{name}'" for name in MESSAGE_FIELDS) + ")"
 
+UNKNOWN_FIELD = "unknown field"
+
 MESSAGE_COLUMNS = ("sender", "content", "timestamp", "topics", "topic")
 
 
+class StrictDecodingError(RuntimeError):
+    """A strict run met a record that it may not pass over."""
+
+
 def _is_container(kind: Column) -> Column:
     return kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
@@ -91,13 +97,14 @@ def exact_parse(raw: Column) -> Column:
     return F.when(needs_exact_parse(raw), F.from_json(raw["value"].cast("string"), _EXACT_SCHEMA, _PARSE_OPTIONS))
 
 
-def decoded_fields(raw: Column, exact: Column) -> Column:
+def decoded_fields(raw: Column, exact: Column, extra_fields: bool = False) -> Column:
     """The outcome of decoding, from the fast parse and (where taken) the exact parse.
 
     A struct with the five message fields plus ``reason``: null when the
     payload is accepted, else a short text naming the first rule it breaks.
     Values always come from the fast parse, which succeeds for every
-    acceptable payload.
+    acceptable payload.  With ``extra_fields``, unknown fields are left out
+    instead of rejecting the payload.
     """
     value, fast, keys = raw["value"], raw["fast"], raw["keys"]
     checked = exact.isNotNull()
@@ -121,7 +128,7 @@ def decoded_fields(raw: Column, exact: Column) -> Column:
         .when(~F.is_valid_utf8(value), F.lit("invalid utf-8"))
         .when(fast.isNull(), F.lit("blank payload"))
         .when(keys.isNull() | (checked & exact[_CORRUPT].isNotNull()), F.lit("not a json object"))
-        .when(F.exists(keys, lambda k: ~F.array_contains(F.expr(_ALLOWED_KEYS), k)), F.lit("unknown field"))
+        .when(F.lit(not extra_fields) & F.exists(keys, lambda k: ~F.array_contains(F.expr(_ALLOWED_KEYS), k)), F.lit(UNKNOWN_FIELD))
         .when(checked & _is_container(kinds["sender"]), F.lit("sender is not a scalar"))
         .when(checked & _is_container(kinds["content"]), F.lit("content is not a scalar"))
         .when(checked & _is_container(kinds["topic"]), F.lit("topic is not a scalar"))
@@ -139,7 +146,7 @@ def decoded_fields(raw: Column, exact: Column) -> Column:
     )
 
 
-def with_decoded(records: DataFrame, value_col: str = "value", into: str = "msg") -> DataFrame:
+def with_decoded(records: DataFrame, value_col: str = "value", into: str = "msg", extra_fields: bool = False) -> DataFrame:
     """Add the decoded struct of ``value_col`` as column ``into``, parsing each payload once.
 
     Both parses run inside one-element ``inline`` calls (Generate nodes).
@@ -150,7 +157,7 @@ def with_decoded(records: DataFrame, value_col: str = "value", into: str = "msg"
     """
     parsed = records.select("*", F.inline(F.array(F.struct(parse_payload(F.col(value_col)).alias("_raw")))))
     checked = parsed.select("*", F.inline(F.array(F.struct(exact_parse(F.col("_raw")).alias("_exact")))))
-    return checked.withColumn(into, decoded_fields(F.col("_raw"), F.col("_exact"))).drop("_raw", "_exact")
+    return checked.withColumn(into, decoded_fields(F.col("_raw"), F.col("_exact"), extra_fields)).drop("_raw", "_exact")
 
 
 def decode_payload(value: Column) -> Column:

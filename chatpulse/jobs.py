@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.config import ACTIVE_USERS, GROUP_TRENDS, MESSAGE_RATE
-from chatpulse.functions.records import console_line
-from chatpulse.plans import history, topic_metrics, topic_tables
+from chatpulse.plans import audience, corrections, history, publishing, topic_metrics, topic_tables
 from chatpulse.session import materialize, new_folder
 from chatpulse.sources.records import read_chat_records, read_message_log, read_metric_records
 
@@ -34,12 +33,12 @@ def message_rate(spark: SparkSession, folder: str, output: str | None = None) ->
 def group_trends(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Mentions per chat group per 10 s window, with the 24 h lateness limit, as output records.
 
-    Writes its topic's records and the quarantined payloads under ``output`` and prints each record.
+    Writes its topic's records and the quarantined payloads under ``output`` and prints each update of a count.
     """
     output = output or new_folder(spark, "group_trends")
-    counts = topic_metrics.group_trends(read_chat_records(spark, folder), quarantine=f"{output}/quarantine")
-    written = topic_metrics.published(counts, f"{output}/{GROUP_TRENDS.topic}")
-    topic_metrics.print_lines(written.select(console_line(F.col("record_key"), F.col("record_value"))))
+    messages = topic_metrics.decoded_messages(read_chat_records(spark, folder), ["topics"], quarantine=f"{output}/quarantine")
+    written = topic_metrics.published(topic_metrics.group_trends_from(messages), f"{output}/{GROUP_TRENDS.topic}")
+    topic_metrics.print_lines(topic_metrics.update_lines(topic_metrics.group_trends_updates_from(messages)))
     return written
 
 
@@ -63,6 +62,28 @@ def all_metrics(spark: SparkSession, folder: str, output: str | None = None) ->
     return topic_metrics.published(counts, f"{output}/metrics")
 
 
+def publish_metrics(spark: SparkSession, folder: str, output: str | None = None, strict: bool = False) -> DataFrame:
+    """The three metrics published in one run, with an account of every record per output topic.
+
+    Writes the output records and the quarantine under ``output`` and prints each group-trends update.  A
+    ``strict`` run ends with an error at the first record that it may not pass over.
+    """
+    return publishing.publish_metrics(read_chat_records(spark, folder), output or new_folder(spark, "publish_metrics"), strict)
+
+
+def strict_run_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a strict run of each metric stops in each partition of the topic."""
+    return publishing.strict_run_stops(read_chat_records(spark, folder))
+
+
+def replay_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Metric values that change once quarantined records with unknown fields become messages.
+
+    Writes the messages, what is still in quarantine, and the corrected metrics under ``output``.
+    """
+    return corrections.replay_rejects(read_chat_records(spark, folder), output or new_folder(spark, "replay_rejects"))
+
+
 def active_user_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Every accepted record marked as a burst start or a repeat of its sender."""
     return topic_metrics.active_user_flags(read_chat_records(spark, folder))
@@ -169,6 +190,11 @@ def decode_reject_rate(spark: SparkSession, folder: str, output: str | None = No
     return topic_tables.decode_reject_rate(read_chat_records(spark, folder), quarantine=f"{output}/quarantine")
 
 
+def payload_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields and JSON kinds that raw payloads carry, and since when."""
+    return topic_tables.payload_fields(read_chat_records(spark, folder))
+
+
 # -- metric topics ------------------------------------------------------------------------------
 
 
@@ -182,6 +208,12 @@ def metric_resends(spark: SparkSession, folder: str) -> DataFrame:
     return topic_tables.metric_resends(read_metric_records(spark, folder))
 
 
+def metric_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, extra and wrong values of the metric topics against a recomputation from the raw topic."""
+    expected = topic_metrics.all_metrics(read_chat_records(spark, folder))
+    return topic_tables.metric_audit(read_metric_records(spark, folder), expected)
+
+
 def metric_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fresh metrics from the topic merged into the compacted metric topics.
 
@@ -300,3 +332,18 @@ def late_record_audit(spark: SparkSession, folder: str, output: str | None = Non
 def group_trend_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """The five most-mentioned chat groups of each UTC hour, with their share of mentions."""
     return history.group_trend_leaders(read_message_log(spark, folder))
+
+
+def group_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each chat group's conversations: stretches of messages no more than 30 s apart."""
+    return audience.group_conversations(read_message_log(spark, folder))
+
+
+def group_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Each chat group's mentions per hour against its average of the 24 hours before, ranked."""
+    return audience.group_surges(read_message_log(spark, folder))
+
+
+def sender_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the senders first seen on a day write again on each later day."""
+    return audience.sender_retention(read_message_log(spark, folder))

@@ -82,16 +82,17 @@ def closing_thresholds(df: DataFrame, t: str, pos: str, size_ms: int, hop_ms: in
 
 
 def with_entry_mask(
-    df: DataFrame, t: str, pos: str, size_ms: int, hop_ms: int, grace_ms: int, into: str = "entered"
+    df: DataFrame, t: str, pos: str, size_ms: int, hop_ms: int, grace_ms: int, into: str = "entered", thresholds: DataFrame | None = None
 ) -> DataFrame:
     """Add ``into``: bit ``j`` set when the row enters the window ``j`` hops before its pane.
 
     ``df`` is both the population whose event times move stream time and the
     rows being tested; ``pos`` is an orderable arrival position, unique per
     source record (rows of one record, such as the mentions of one message,
-    may share it).
+    may share it).  ``thresholds`` holds the :func:`closing_thresholds` of a
+    population that ``df`` is only a part of.
     """
-    th = closing_thresholds(df, t, pos, size_ms, hop_ms, grace_ms)
+    th = thresholds if thresholds is not None else closing_thresholds(df, t, pos, size_ms, hop_ms, grace_ms)
     tested = df.withColumn("_pane", pane_of(t, hop_ms)).join(th, "_pane")
     mask = F.aggregate(
         F.col("_th"),

@@ -47,16 +47,24 @@ def count_windows(
     ``keys`` + ``window_start_ms``, ``window_end_ms`` and the count, with one row
     per window that holds at least one entry.
     """
-    n = window_indexes(size_ms, hop_ms)
-    pane = pane_of(t, hop_ms)
-    group = [*keys, pane.alias("_pane")]
+    return windows_of_panes(count_panes(df, keys, t, hop_ms, entered), keys, size_ms, hop_ms, count_name)
+
+
+def count_panes(df: DataFrame, keys: list[str], t: str, hop_ms: int, entered: str | None = None) -> DataFrame:
+    """Rows per (``keys``, ``_pane``), and per ``_mask`` of entered windows if given, as ``_n``."""
+    group = [*keys, pane_of(t, hop_ms).alias("_pane")]
     if entered is not None:
         group.append(F.col(entered).alias("_mask"))
-    panes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    expanded = panes.select(*keys, "_n", *(["_mask"] if entered is not None else []), F.col("_pane"), F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_j"))
+    return df.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def windows_of_panes(panes: DataFrame, keys: list[str], size_ms: int, hop_ms: int, count_name: str = "count") -> DataFrame:
+    """Window counts from the pane counts of :func:`count_panes`."""
+    n = window_indexes(size_ms, hop_ms)
+    expanded = panes.withColumn("_j", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
     start = (F.col("_pane") - F.col("_j")) * F.lit(hop_ms)
     keep = start >= 0
-    if entered is not None:
+    if "_mask" in panes.columns:
         keep = keep & (F.col("_mask").bitwiseAND(F.pow(F.lit(2), F.col("_j")).cast("int")) != 0)
     return (
         expanded.where(keep)

@@ -59,21 +59,37 @@ def decoded_messages(records: DataFrame, fields: list[str], materialize: bool =
     a new folder for the rejected records, taken from that same table.
     """
     stored = materialize and not records.isStreaming
-    record_columns = [*(["key"] if "key" in fields else []), "partition", "offset"]
-    decoded = with_decoded(spread_for_parsing(records.select(*record_columns, F.col("timestamp").alias("broker_ts"), "value")))
-    message = [F.col(f"msg.{f}").alias(f) for f in sorted({"timestamp", *fields} - {"key"})]
     if stored and quarantine:
-        judged = _materialize(one_per_record(decoded.select(*record_columns, "broker_ts", *message, *rejection())), "judged-messages")
+        judged = judged_messages(records, fields)
         write_quarantine(judged, quarantine)
-        messages = judged.where(F.col("reason").isNull() & (F.col("timestamp") >= 0)).drop("value", "reason")
-    else:
-        accepted = decoded.where(F.col("msg.reason").isNull()).select(*record_columns, "broker_ts", *message)
-        messages = one_per_record(accepted).where(F.col("timestamp") >= 0)
-        if stored:
-            messages = _materialize(messages, "decoded-messages")
+        return timed_messages(judged)
+    record_columns, decoded, message = _decoded(records, fields)
+    accepted = decoded.where(F.col("msg.reason").isNull()).select(*record_columns, "broker_ts", *message)
+    messages = one_per_record(accepted).where(F.col("timestamp") >= 0)
+    return _placed(_materialize(messages, "decoded-messages") if stored else messages)
+
+
+def _decoded(records: DataFrame, fields: list[str]) -> tuple[list[str], DataFrame, list[Column]]:
+    record_columns = [*(["key"] if "key" in fields else []), "partition", "offset"]
+    decoded = with_decoded(spread_for_parsing(records.select(*record_columns, F.col("timestamp").alias("broker_ts"), "value")))
+    return record_columns, decoded, [F.col(f"msg.{f}").alias(f) for f in sorted({"timestamp", *fields} - {"key"})]
+
+
+def _placed(messages: DataFrame) -> DataFrame:
     return messages.withColumn("t", F.col("timestamp")).withColumn("pos", arrival("broker_ts", "partition", "offset"))
 
 
+def judged_messages(records: DataFrame, fields: list[str]) -> DataFrame:
+    """Every record once with its decoded ``fields``, written as a table; rejected ones keep ``value`` and have a ``reason``."""
+    record_columns, decoded, message = _decoded(records, fields)
+    return _materialize(one_per_record(decoded.select(*record_columns, "broker_ts", *message, *rejection())), "judged-messages")
+
+
+def timed_messages(judged: DataFrame) -> DataFrame:
+    """The accepted messages of :func:`judged_messages` with a non-negative timestamp, as :func:`decoded_messages` returns them."""
+    return _placed(judged.where(F.col("reason").isNull() & (F.col("timestamp") >= 0)).drop("value", "reason"))
+
+
 def broker_second(col: str = "broker_ts") -> Column:
     """Broker time in whole seconds: a coarse, order-preserving slice of arrival."""
     return F.expr(f"unix_micros(`{col}`) div 1000000")
@@ -136,9 +152,23 @@ def group_trends(records: DataFrame, spec: MetricSpec = GROUP_TRENDS, quarantine
 
 def group_trends_updates(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFrame:
     """Every group-trends update with its arrival position ``pos`` and mention ``position``."""
-    msgs = decoded_messages(records, ["topics"]).select("partition", "offset", "broker_ts", "t", "pos", "topics")
-    masked = reused(with_entry_mask(mentions_of(msgs), "t", "pos", spec.size_ms, spec.hop_ms, spec.grace_ms), "entered")
-    entries = explode_windows(masked, "t", spec.size_ms, spec.hop_ms, entered="entered").withColumn("_order", F.struct("pos", "position"))
+    return group_trends_updates_from(decoded_messages(records, ["topics"]), spec)
+
+
+def group_trends_updates_from(messages: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFrame:
+    """Every group-trends update from decoded messages with ``topics``."""
+    return mention_updates(entered_mentions(messages, spec), spec)
+
+
+def entered_mentions(messages: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFrame:
+    """Every mention with the windows it enters as ``entered``, written once."""
+    msgs = messages.select("partition", "offset", "broker_ts", "t", "pos", "topics")
+    return reused(with_entry_mask(mentions_of(msgs), "t", "pos", spec.size_ms, spec.hop_ms, spec.grace_ms), "entered")
+
+
+def mention_updates(mentions: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFrame:
+    """Every group-trends update from the rows of :func:`entered_mentions`."""
+    entries = explode_windows(mentions, "t", spec.size_ms, spec.hop_ms, entered="entered").withColumn("_order", F.struct("pos", "position"))
     ranked = running_count(entries, ["label", "window_start_ms"], "_order", broker_second())
     return to_output_records(ranked.drop("_order"))
 
@@ -150,7 +180,12 @@ def group_trends_changelog(records: DataFrame, spec: MetricSpec = GROUP_TRENDS)
 
 def group_trends_console(records: DataFrame, spec: MetricSpec = GROUP_TRENDS) -> DataFrame:
     """The console tap of group trends: one ``key->value`` line per update."""
-    return group_trends_changelog(records, spec).select(console_line(F.col("record_key"), F.col("record_value")).alias("line"))
+    return update_lines(group_trends_updates(records, spec))
+
+
+def update_lines(updates: DataFrame) -> DataFrame:
+    """One ``key->value`` console line per update."""
+    return updates.select(console_line(F.col("record_key"), F.col("record_value")).alias("line"))
 
 
 # -- active users ---------------------------------------------------------------------------

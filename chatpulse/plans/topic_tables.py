@@ -16,6 +16,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatpulse.functions.fields import field_kinds
 from chatpulse.functions.messages import rejection, with_decoded
 from chatpulse.operators.compaction import compact_metrics, resend_summary, upsert
 from chatpulse.operators.windows import count_windows
@@ -81,6 +82,18 @@ def partition_message_rate(records: DataFrame, size_ms: int = 60_000, hop_ms: in
     return counts.select("partition", "window_start_ms", "window_end_ms", "count")
 
 
+def payload_fields(records: DataFrame) -> DataFrame:
+    """Which top-level fields and JSON kinds payloads carry: ``field, kind, records, first_seen, last_seen``.
+
+    Profiled are the values that begin with one well-formed JSON object, whatever its fields.  For the
+    fields of the message format, kind ``missing`` counts the profiled records without them.
+    """
+    profiled = one_per_record(field_kinds(records.select("partition", "offset", "timestamp", "value")))
+    return profiled.select("timestamp", F.inline("fields")).groupBy("field", "kind").agg(
+        F.count("*").alias("records"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")
+    )
+
+
 def decode_reject_rate(records: DataFrame, size_ms: int = 10_000, quarantine: str | None = None) -> DataFrame:
     """Records and rejected records per tumbling window of broker time.
 
@@ -118,6 +131,23 @@ def metric_resends(metric_records: DataFrame) -> DataFrame:
     return resend_summary(metric_records)
 
 
+def metric_audit(metric_records: DataFrame, expected_metrics: DataFrame) -> DataFrame:
+    """Keys on which the published metric topics and recomputed metrics disagree.
+
+    Returns ``topic, key, status, published_value, expected_count``; ``status`` is ``missing`` (only expected),
+    ``extra`` (only published) or ``wrong``.  A key whose latest published value is null counts as not published.
+    """
+    published = compact_metrics(metric_records).select("topic", "key", F.col("value").alias("published_value"), F.col("count").alias("_published"), F.lit(True).alias("_is_published"))
+    expected = expected_metrics.select("topic", F.col("record_key").alias("key"), F.col("count").alias("expected_count"))
+    status = (
+        F.when(F.col("_is_published").isNull(), "missing")
+        .when(F.col("expected_count").isNull(), "extra")
+        .when(~F.col("_published").eqNullSafe(F.col("expected_count")), "wrong")
+    )
+    both = published.join(expected, ["topic", "key"], "full_outer").withColumn("status", status)
+    return both.where(F.col("status").isNotNull()).select("topic", "key", "status", "published_value", "expected_count")
+
+
 def metric_upsert(existing_records: DataFrame, fresh_metrics: DataFrame) -> DataFrame:
     """Merge freshly computed metrics into the compacted metric table.
 
