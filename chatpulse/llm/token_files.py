@@ -13,6 +13,7 @@ import re
 import struct
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -30,7 +31,7 @@ from chatpulse.session import materialize, new_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END = 0
 FILE_IDS = 1 << 22
-REMEMBERED = 1 << 17
+REMEMBERED = 3 << 15
 STRETCH = 1 << 20
 
 _HEADER = struct.Struct("<8sQQQQQ")
@@ -122,15 +123,17 @@ def _file_bytes(partition: int, piece: int, doc_ids: list[int | None], sizes: li
 
 
 class _Remembered(dict):
-    """Answers of a function, forgotten all at once when there are too many."""
+    """Answers of a function.  When there are too many, those not asked for since the last time go."""
 
     def __init__(self, answer):
-        self.answer = answer
+        self.answer, self.older = answer, {}
 
     def __missing__(self, key: str) -> bytes:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        found = self[key] = self.answer(key)
+        found = self.older.get(key)
+        found = self[key] = self.answer(key) if found is None else found
         return found
 
 
@@ -149,7 +152,7 @@ class TextEncoder:
         def encode_piece(piece: str) -> bytes:
             return b"".join([words[word] for word in matches(piece)])
 
-        # Nothing here refers to the encoder itself, so its memory is free as soon as a task drops it.
+        # Nothing here refers to the encoder itself, so its memory is free as soon as it is dropped.
         self.encode_piece, self.after_space = encode_piece, _Remembered(lambda piece: encode_piece(" " + piece))
 
     def __call__(self, text: str) -> bytes:
@@ -167,6 +170,12 @@ class TextEncoder:
             yield b"".join([self.after_space[piece] for piece in rest])
 
 
+@lru_cache(1)
+def _encoder(tokenizer: str) -> TextEncoder:
+    """The encoder of a Python worker, kept for its next task with all that it remembers."""
+    return TextEncoder(tokenizer)
+
+
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _WIDE = re.compile(r"\s | \s")
 
@@ -198,7 +207,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = END
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, last = TextEncoder(tokenizer), array("I", [end]).tobytes()
+        encode, last = _encoder(tokenizer), array("I", [end]).tobytes()
         partition, piece = TaskContext.get().partitionId(), 0
         doc_ids, sizes, ids = [], [], bytearray()
 
