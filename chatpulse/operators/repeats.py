@@ -47,7 +47,7 @@ def flag_repeats_for(df: DataFrame, id_col: Column, t: str, pos: str, durations:
     rows at one time, adaptive execution splits that side of the join.
     """
     if df.isStreaming:
-        raise ValueError("flag_repeats works on batch frames; use chatpulse.streaming.repeats.flag_repeats_stream for streams")
+        raise ValueError("flag_repeats works on batch frames; use chatpulse.streaming.repeats.flag_batches for streams")
     rows = df.withColumns({"_id": id_col, "_t": F.col(t)})
     known = rows.where(F.col("_id").isNotNull())
     firsts = known.groupBy("_id", "_t").agg(F.min(pos).alias("_first"))

@@ -93,6 +93,12 @@ def _delete_on_exit(spark: SparkSession, path: str) -> None:
     files.deleteOnExit(table)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself in this run and no longer needs."""
+    folder, files = _located(spark, path)
+    files.delete(folder, True)
+
+
 def _located(spark: SparkSession, path: str):
     """A path and its file system, whichever that is."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

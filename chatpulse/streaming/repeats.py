@@ -1,143 +1,56 @@
-"""Repeat memory as checkpointed streaming state.
+"""Repeat memory for streams, kept as a small table beside the checkpoints.
 
-The continuous form of :func:`chatpulse.operators.repeats.flag_repeats`.
-Rows are grouped by id; within each micro-batch a group's rows are judged in
-arrival order against the event times remembered for that id, and every
-row's time is remembered whether it was a repeat or not.  A burst split
-across micro-batches or restarts is therefore judged as in one run.
+The continuous form of :func:`chatpulse.operators.repeats.flag_repeats`.  Every
+micro-batch is judged by that same function, together with the event times that
+earlier micro-batches left behind, so a burst split over micro-batches or
+restarts is judged as in one run, and a busy sender is split by time.
 
-The memory is bounded: for an id whose newest time is ``T``, times before
-``T - duration`` can no longer decide a row unless that row is more than
-half a duration behind the stream's newest time, and are dropped.  Ids that
-fall silent are dropped entirely after ``idle_ms`` of processing time (a
-state TTL), so the state holds the recently active ids only.
-
-Rows without an id are never repeats and keep no state; they are spread
-over many groups by a salt so that they do not all land in one task.
+The memory expires by event time only: times further than ``memory_ms`` behind
+the newest one are forgotten.  However long a stream was stopped, it goes on with
+what it knew.  No row is dropped for being late; one that lies further
+behind than the memory reaches may pass as a burst start.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-
-from chatpulse.operators.repeats import split_duration
-
-NULL_ID_SALT = 64
-DEFAULT_IDLE_MS = 3_600_000
-
-
-def earlier_in_reach(remembered: np.ndarray, times: np.ndarray, left: int, right: int) -> np.ndarray:
-    """For each of ``times`` (in arrival order), whether an earlier time lies in ``[t - left, t + right]``.
-
-    Earlier means any ``remembered`` time or a preceding entry of ``times``.
-    Vectorised as a range-minimum query over arrival indexes sorted by time
-    (a sparse table), so a busy id costs O(n log n), not O(n^2).
-    """
-    n = len(times)
-    if n == 0:
-        return np.zeros(0, dtype=bool)
-    all_t = np.concatenate([remembered, times])
-    all_i = np.concatenate([np.full(len(remembered), -1, dtype=np.int64), np.arange(n, dtype=np.int64)])
-    order = np.argsort(all_t, kind="stable")
-    sorted_t, sorted_i = all_t[order], all_i[order]
-    lo = np.searchsorted(sorted_t, times - left, side="left")
-    hi = np.searchsorted(sorted_t, times + right, side="right")
-    table = [sorted_i]
-    span = 1
-    while 2 * span <= len(sorted_i):
-        prev = table[-1]
-        table.append(np.minimum(prev[:-span], prev[span:]))
-        span *= 2
-    width = hi - lo
-    level = np.floor(np.log2(np.maximum(width, 1))).astype(np.int64)
-    first = np.empty(n, dtype=np.int64)
-    for k in np.unique(level):
-        sel = level == k
-        row = table[k]
-        first[sel] = np.minimum(row[lo[sel]], row[hi[sel] - (1 << k)])
-    return first < np.arange(n)
-
-
-class RepeatMemory(StatefulProcessor):
-    """Flags each row as a repeat of its id and remembers its event time.
-
-    ``expiry`` is ``"event"`` (an event-time timer clears an id once the
-    watermark has passed its newest time by more than the reach, so no
-    future on-time row can need it) or ``"idle"`` (a processing-time TTL of
-    ``idle_ms`` on the state).
-    """
-
-    def __init__(self, duration_ms: int, order: list[str], t: str = "t", expiry: str = "event", idle_ms: int = DEFAULT_IDLE_MS):
-        self.left, self.right = split_duration(duration_ms)
-        self.reach = self.left + self.right
-        self.order = order
-        self.t = t
-        self.expiry = expiry
-        self.idle_ms = idle_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        ttl = self.idle_ms if self.expiry == "idle" else None
-        self.times = handle.getValueState("times", "times array<bigint>", ttl)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(self.order, kind="stable")
-        if key[0] is None:
-            yield batch.assign(is_repeat=False)
-            return
-        remembered = np.asarray(self.times.get()[0] if self.times.exists() else [], dtype=np.int64)
-        times = batch[self.t].to_numpy(dtype=np.int64)
-        flags = earlier_in_reach(remembered, times, self.left, self.right)
-        everything = np.concatenate([remembered, times])
-        newest = int(everything.max())
-        kept = everything[everything >= newest - self.reach]
-        self.times.update((kept.tolist(),))
-        if self.expiry == "event":
-            for timer in self.handle.listTimers():
-                self.handle.deleteTimer(timer)
-            self.handle.registerTimer(max(newest + self.left + 1, timerValues.getCurrentWatermarkInMs() + 1))
-        yield batch.assign(is_repeat=flags)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        self.times.clear()
-        return iter([])
+from chatpulse.operators.repeats import flag_repeats
+from chatpulse.session import delete_folder, list_names
+from chatpulse.streaming.sinks import BatchWriter, append_missing
 
-    def close(self) -> None:
-        pass
+MEMORY_MS = 600_000
 
 
-def flag_repeats_stream(
-    df: DataFrame,
-    id_col: Column,
-    t: str,
-    order: list[str],
-    output_schema: str,
-    duration_ms: int,
-    expiry: str = "event",
-    event_time_col: str = "event_time",
-    idle_ms: int = DEFAULT_IDLE_MS,
-) -> DataFrame:
-    """Add ``is_repeat`` to a streaming frame using checkpointed repeat memory.
+def flag_batches(table: str, memory: str, sender: str, t: str, order: list[str], duration_ms: int, memory_ms: int = MEMORY_MS) -> BatchWriter:
+    """A ``foreachBatch`` writer adding each row with ``is_repeat`` to ``table``, partitioned by ``batch``.
 
-    ``order`` lists the columns giving arrival order within a micro-batch;
-    ``output_schema`` is the schema of ``df``'s columns plus
-    ``is_repeat boolean``.  With ``expiry="event"`` the input must carry a
-    watermark on ``event_time_col``; rows behind it are dropped as late and
-    the output keeps the watermark for downstream windows.  Needs the
-    RocksDB state store provider.
+    ``order`` names the columns that give the arrival order within a micro-batch and identify its rows.
+    ``memory`` is a folder with one table of (sender, time) per micro-batch: what was known before it.
+    A micro-batch replayed after a failure finds the same memory and adds just the rows that are missing.
+    ``memory_ms`` must be at least the duration.
     """
-    salted = df.withColumn("_id", id_col).withColumn(
-        "_salt", F.when(F.col("_id").isNull(), F.pmod(F.xxhash64(*[F.col(c) for c in order]), F.lit(NULL_ID_SALT))).otherwise(F.lit(0))
-    )
-    processor = RepeatMemory(duration_ms, order, t, expiry, idle_ms)
-    grouped = salted.groupBy("_id", "_salt")
-    # The processor sees each group's rows without the grouping columns and returns them flagged.
-    if expiry == "event":
-        return grouped.transformWithStateInPandas(processor, output_schema, "Append", "EventTime", eventTimeColumnName=event_time_col)
-    return grouped.transformWithStateInPandas(processor, output_schema, "Append", "ProcessingTime")
+    if memory_ms < duration_ms:
+        raise ValueError("the memory must reach back at least one repeat duration")
+    written: list[int] = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        kinds = f"{sender} {batch.schema[sender].dataType.simpleString()}, {t} bigint"
+        known = [int(name) for name in list_names(spark, memory) if int(name) <= batch_id]
+        before = spark.read.schema(kinds).parquet(f"{memory}/{max(known)}") if known else spark.createDataFrame([], kinds)
+
+        rows = batch.withColumn("_arrival", F.struct(F.lit(1).alias("batch"), *order))
+        earlier = before.withColumn("_arrival", F.struct(F.lit(0).alias("batch"), *(F.lit(None).cast(batch.schema[c].dataType).alias(c) for c in order)))
+        flagged = flag_repeats(rows.unionByName(earlier, allowMissingColumns=True), F.col(sender), t, "_arrival", duration_ms)
+        append_missing(flagged.where("_arrival.batch = 1").drop("_arrival"), table, order, batch_id)
+
+        times = batch.select(sender, t).where(F.col(sender).isNotNull()).unionByName(before)
+        newest = times.agg(F.max(t)).first()[0] or 0
+        times.where(F.col(t) >= newest - memory_ms).distinct().write.mode("append").parquet(f"{memory}/{batch_id + 1}")
+        written.append(batch_id + 1)
+        while written[0] < batch_id:  # only the current micro-batch can be replayed
+            delete_folder(spark, f"{memory}/{written.pop(0)}")
+
+    return write

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from chatpulse.plans import topic_metrics
 from chatpulse.sources.records import read_chat_records
 from chatpulse.streaming import replay, runner
+from chatpulse.streaming.repeats import flag_batches
 from chatpulse.streaming.sources import TopicSource
-from conftest import B, payload, records_frame
+from conftest import B, history_frame, payload, records_frame
 
 
 def add_file(spark, folder, index, rows):
@@ -134,3 +135,28 @@ def test_stream_counts_stay_within_the_allowed_lag(spark, data_dir, tmp_path):
     for key, count in streamed.items():
         assert exact.get(key, 0) <= count <= exact.get(key, 0) + lagging
     assert set(exact) <= set(streamed)
+
+
+def test_repeat_memory_outlasts_restarts_and_takes_late_rows(spark, tmp_path):
+    layout, source = runner.Layout(str(tmp_path / "deploy")), str(tmp_path / "history")
+    # Made-up bursts of one sender, cut over three runs; the last run also brings rows from long before.
+    runs = [
+        [(0, "a", B), (1, None, B), (2, "a", B + 10_000)],
+        [(3, "a", B + 20_000), (4, "b", B + 20_000), (5, "a", B + 50_001), (6, None, B)],
+        [(7, "a", B + 80_001), (8, "a", B + 110_002), (9, "b", 0), (10, "a", B + 1)],
+    ]
+    for rows in runs:
+        history_frame(spark, rows).coalesce(1).write.mode("append").parquet(source)
+        runner.start_history_flags(spark, source, layout, once=True).awaitTermination()
+    repeats = {r["seq"]: r["is_repeat"] for r in runner.repeat_flags(spark, layout).collect()}
+    assert repeats == {k: k in (2, 3, 7, 10) for k in range(11)}
+
+
+def test_a_replayed_batch_is_flagged_once(spark, tmp_path):
+    table, memory = str(tmp_path / "flags"), str(tmp_path / "memory")
+    write = flag_batches(table, memory, "sender", "timestamp", ["seq"], 30_000)
+    batches = [history_frame(spark, rows).select("seq", "sender", "timestamp") for rows in ([(0, "a", B)], [(1, "a", B + 1), (2, "b", B)], [(3, "b", B + 2)])]
+    for batch_id in (0, 1, 1, 2):
+        write(batches[batch_id], batch_id)
+    assert sorted((r["seq"], r["is_repeat"]) for r in spark.read.parquet(table).collect()) == [(0, False), (1, True), (2, False), (3, True)]
+    assert sorted(os.listdir(memory)) == ["2", "3"]
