@@ -9,10 +9,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def build_session(master: str | None = None, app_name: str = "chatpulse", shuffle_partitions: int | None = None) -> SparkSession:
     """Create (or reuse) a session configured for the chat metrics.
 
@@ -84,7 +88,15 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     _delete_on_exit(df.sparkSession, path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    _written[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that :func:`materialize` returned, once everything computed from them is written."""
+    for table in tables:
+        delete_folder(table.sparkSession, _written.pop(table))
 
 
 def _delete_on_exit(spark: SparkSession, path: str) -> None:
