@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.llm import text
 from chatpulse.llm.components import connected_components
-from chatpulse.session import materialize
+from chatpulse.session import discard, materialize
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -125,12 +125,14 @@ def _located(docs: DataFrame) -> DataFrame:
     return _per_piece(docs, make, "doc_id long, word int, begin int, end int, words int, content long")
 
 
-def _banded(docs: DataFrame, count: int) -> DataFrame:
-    """``band, content``: each different paragraph of a piece under each of its bands."""
+def _banded(docs: DataFrame, count: int, wanted: text.HashFilter | None = None) -> DataFrame:
+    """``band, content``: each different paragraph of a piece under each of its bands, or those that may be wanted."""
 
     def make(ids, found, offsets):
         _, one = np.unique(found.content, return_index=True)
-        return [pa.array(found.bands(count)[one].view(np.int64).ravel()), pa.array(np.repeat(found.content[one], count))]
+        band, content = found.bands(count)[one].ravel(), np.repeat(found.content[one], count)
+        keep = wanted(band) if wanted else slice(None)
+        return [pa.array(band[keep].view(np.int64)), pa.array(content[keep])]
 
     return _per_piece(docs, make, "band long, content long")
 
@@ -171,13 +173,15 @@ def _links_within(group: pd.DataFrame) -> pd.DataFrame:
 def similar_paragraphs(docs: DataFrame) -> DataFrame:
     """Links ``a, b`` between the content hashes of different paragraphs with a shingle similarity of 0.8 or more.
 
+    A first reading finds the bands that hold different paragraphs, a second one only their members.
     Paragraphs that collide in a band are first compared with the smallest hash of the band.
     Where all of them are similar to it, they are connected and the band is done.  In the other
     bands all members are compared, in blocks of bounded size, so no link between components is lost.
     """
-    pairs = materialize(_banded(docs, bands_needed()).distinct(), "bands")
-    shared = pairs.groupBy("band").agg(F.min("content").alias("centre"), F.count("*").alias("members")).where("members > 1")
-    colliding = materialize(pairs.join(shared, "band"), "colliding")
+    count = bands_needed()
+    extremes = _banded(docs, count).groupBy("band").agg(F.min("content").alias("centre"), F.max("content").alias("last"))
+    shared = materialize(extremes.where("centre < last").select("band", "centre"), "bands")
+    colliding = materialize(_banded(docs, count, text.HashFilter(shared, "band")).distinct().join(shared, "band"), "colliding")
     stars = colliding.where("content <> centre").select(F.col("centre").alias("a"), F.col("content").alias("b")).distinct()
     sets = materialize(_shingled(docs, text.HashFilter(colliding, "content")), "shingles")
     left, right = (sets.select(F.col("content").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
@@ -185,7 +189,8 @@ def similar_paragraphs(docs: DataFrame) -> DataFrame:
     near = both >= MIN_SIMILARITY * (F.size("of_a") + F.size("of_b") - both)
     checked = materialize(stars.join(left, "a").join(right, "b").select("a", "b", near.alias("near")), "checked")
     far = checked.where("not near").select(F.col("a").alias("centre"), F.col("b").alias("content"))
-    open_bands = colliding.join(far, ["centre", "content"]).select("band").distinct().join(colliding.select("band", "content", "members"), "band")
+    crowded = colliding.groupBy("band").agg(F.count("*").alias("members"))
+    open_bands = colliding.join(far, ["centre", "content"]).select("band").distinct().join(crowded, "band").join(colliding.select("band", "content"), "band")
     blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
     own = F.pmod(F.xxhash64("content"), blocks).cast("int")
     spread = open_bands.where("members > 2").select("band", "content", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
@@ -218,7 +223,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         return [pa.array(found.content.view(np.int64)), pa.array(found.spots(ids).view(np.int64)), *spans(ids, found, offsets, found.first, found.last)]
 
     place = "doc_id long, word int, begin int, end int, words int"
-    whole = materialize(_later_copies(materialize(_per_piece(docs, stretches, f"content long, spot long, {place}", Runs), "stretches"), "content"), "stretch-copies")
+    found = materialize(_per_piece(docs, stretches, f"content long, spot long, {place}", Runs), "stretches")
+    whole = materialize(_later_copies(found, "content"), "stretch-copies")
+    discard(found)
     unsettled = text.HashFilter(whole.where("not again"), "spot")
 
     def seeds(ids, found, offsets):
@@ -254,6 +261,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     groups = connected_components(similar_paragraphs(docs)).select(F.col("node").alias("content"), "component")
     named = found.join(groups, "content", "left").select("doc_id", "word", "begin", "end", "words", F.coalesce("component", "content").alias("component"))
     named = materialize(named, "grouped-paragraphs")
+    discard(found)
     first = named.groupBy("component").agg(F.min(F.struct("doc_id", "begin")).alias("kept"), F.count("*").alias("copies")).where("copies > 1")
     again = named.join(first, "component").where(F.struct("doc_id", "begin") != F.col("kept")).select("doc_id", "word", "begin", "end", "words", F.col("kept.doc_id").alias("kept_doc_id"))
     parts = again.unionByName(repeated_runs(docs)).withColumn("after", F.col("word") + F.col("words"))
@@ -268,10 +276,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``; every document stays, if only with an empty text."""
-    cuts = repeated_passages(docs).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("_cuts"))
+    spans_name = "cuts" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    cuts = repeated_passages(docs).groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias(spans_name))
     joined = docs.join(materialize(cuts, "cuts"), "doc_id", "left")
     place = joined.columns.index("text")
-    schema = joined.drop("_cuts").schema
+    schema = joined.drop(spans_name).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

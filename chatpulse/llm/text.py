@@ -122,10 +122,17 @@ def lower(data: np.ndarray) -> np.ndarray:
 
 
 class HashFilter:
-    """A fixed-size Bloom filter over 64-bit hashes: never misses a member, and lets few others through."""
+    """A Bloom filter over 64-bit hashes: never misses a member, and lets few others through.
 
-    def __init__(self, hashes: DataFrame, column: str, bits: int = 24):
-        """Build the filter from a column of longs; the driver receives at most 2**bits / 64 numbers."""
+    It has at least 16 bits per row, so it lets about 1.4 % of other hashes through, up to a size of
+    2**MOST_BITS bits (32 MB).  Beyond that it lets more through; callers stay right, as they join exactly afterwards.
+    """
+
+    LEAST_BITS, MOST_BITS = 24, 28
+
+    def __init__(self, hashes: DataFrame, column: str):
+        """Build the filter from a column of longs of a written table; the driver receives at most 2**bits / 64 numbers."""
+        bits = min(max((16 * hashes.count()).bit_length(), self.LEAST_BITS), self.MOST_BITS)
         self.shift = 64 - bits
         places = F.explode(F.array(F.shiftrightunsigned(column, self.shift), F.shiftrightunsigned(F.shiftleft(column, bits), self.shift)))
         rows = hashes.select(places.alias("bit")).groupBy(F.shiftright("bit", 6).alias("word"))
