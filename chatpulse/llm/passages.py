@@ -199,12 +199,18 @@ def similar_paragraphs(docs: DataFrame) -> DataFrame:
     return checked.where("near").select("a", "b").unionByName(more)
 
 
+def _repeats_in_row(hashes: np.ndarray, row: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Whether each of these runs, in order of place, also occurs 12 words or more before in its own document."""
+    _, first, which = np.unique(text.mix(hashes + text.mix(row.astype(np.uint64))), return_index=True, return_inverse=True)
+    return word >= word[first][which] + MIN_PASSAGE_WORDS
+
+
 def _later_copies(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` with ``kept_doc_id``, the document of the first row with the same key, and ``again``: whether that one is 12 words or more before."""
-    first = rows.groupBy(key).agg(F.min(F.struct("doc_id", "word")).alias("kept"), F.count("*").alias("copies")).where("copies > 1")
-    again = ~F.col("doc_id").eqNullSafe(F.col("kept.doc_id")) | (F.col("word") >= F.col("kept.word") + MIN_PASSAGE_WORDS)
+    """``rows`` with ``kept_doc_id``, the first document with the same key, and ``again``: whether the row is not the copy to keep."""
+    first = rows.groupBy(key).agg(F.min("doc_id").alias("kept_doc_id"), F.count("*").alias("copies")).where("copies > 1").drop("copies")
+    again = F.col("within") | F.coalesce(F.col("doc_id") != F.col("kept_doc_id"), F.lit(False))
     joined = rows.join(materialize(first, "first-copies"), key, "left")
-    return joined.select(*rows.columns, F.col("kept.doc_id").alias("kept_doc_id"), (F.col("copies").isNotNull() & again).alias("again"))
+    return joined.select(*(c for c in rows.columns if c != "within"), "kept_doc_id", again.alias("again"))
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -219,10 +225,13 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         numbers = [found.word[first], found.begin[first] - shift, found.end[last] - shift, last - first + MIN_PASSAGE_WORDS]
         return [ids.take(pa.array(found.row[first])), *(pa.array(n.astype(np.int32)) for n in numbers)]
 
+    def within(found, hashes, first):
+        return pa.array(_repeats_in_row(hashes, found.row[first], found.word[first]))
+
     def stretches(ids, found, offsets):
-        return [pa.array(found.content.view(np.int64)), pa.array(found.spots(ids).view(np.int64)), *spans(ids, found, offsets, found.first, found.last)]
+        return [pa.array(found.content.view(np.int64)), pa.array(found.spots(ids).view(np.int64)), *spans(ids, found, offsets, found.first, found.last), within(found, found.content, found.first)]
 
-    place = "doc_id long, word int, begin int, end int, words int"
+    place = "doc_id long, word int, begin int, end int, words int, within boolean"
     found = materialize(_per_piece(docs, stretches, f"content long, spot long, {place}", Runs), "stretches")
     whole = materialize(_later_copies(found, "content"), "stretch-copies")
     discard(found)
@@ -240,7 +249,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     def runs(ids, found, offsets):
         at = np.flatnonzero(unsettled(found.spots(ids))[found.stretch])
         at = at[shared(found.seed[at])]
-        return [pa.array(found.run[at].view(np.int64)), *spans(ids, found, offsets, at, at)]
+        return [pa.array(found.run[at].view(np.int64)), *spans(ids, found, offsets, at, at), within(found, found.run[at], at)]
 
     single = _later_copies(materialize(_per_piece(docs, runs, f"run long, {place}", Runs), "runs"), "run")
     return whole.where("again").drop("content", "spot", "again").unionByName(single.where("again").drop("run", "again"))

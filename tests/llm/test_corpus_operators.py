@@ -12,8 +12,9 @@ import pytest
 import tiktoken
 import xxhash
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
-from chatpulse.llm import archive, contamination, language, neighbours, passages, quality, repeats, sharding, simhash, tokens
+from chatpulse.llm import archive, contamination, language, neighbours, passages, quality, repeats, sharding, simhash, text, tokens
 
 DOCS = "doc_id long, text string, lang string, shard string, component long"
 
@@ -188,6 +189,33 @@ def test_copied_words_are_cut_to_their_true_ends(spark):
     assert kept[4] == [] and kept[5] == ["ab"] * 12
 
 
+def test_removed_words_are_the_runs_that_occur_earlier(spark):
+    # invented texts that share stretches of every length around the limit
+    draw, shared = random.Random(8), [words(300 + k, 40).split() for k in range(4)]
+    texts = []
+    for k in range(40):
+        stretch = draw.choice(shared)
+        begin = draw.randrange(20)
+        texts.append(words(400 + k, 30).split() + stretch[begin : begin + draw.randrange(8, 20)] + words(500 + k, 30).split())
+    size, seen, left = passages.MIN_PASSAGE_WORDS, set(), {}
+    for doc_id, text in enumerate(texts):
+        runs = [tuple(text[k : k + size]) for k in range(len(text) - size + 1)]
+        gone = {k + j for k, run in enumerate(runs) if run in seen for j in range(size)}
+        seen.update(runs)
+        left[doc_id] = [word for k, word in enumerate(text) if k not in gone]
+    docs = frame(spark, [" ".join(text) for text in texts]).withColumn("cuts", F.lit(1)).withColumn("_cuts", F.lit(2))
+    cut = passages.without_repeats(docs)
+    assert cut.columns == docs.columns and any(len(left[k]) < len(texts[k]) for k in left)
+    assert {r.doc_id: r.text.split() for r in cut.collect()} == left
+
+
+def test_a_filter_grows_with_its_members(spark):
+    members = spark.range(2_000_000).select(F.xxhash64("id").alias("hash"))
+    wanted = text.HashFilter(members, "hash")
+    hashes = lambda first: spark.range(first, first + 50_000).select(F.xxhash64("id").alias("hash")).toPandas()["hash"].to_numpy().view(np.uint64)
+    assert wanted(hashes(0)).all() and wanted(hashes(5_000_000)).mean() < 0.02
+
+
 def test_benchmark_passages_are_found_despite_changed_words(spark):
     item = words(20, 40).split()
     changed = [w if k % 9 else "other" for k, w in enumerate(item)]
