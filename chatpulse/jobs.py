@@ -347,3 +347,8 @@ def group_surges(spark: SparkSession, folder: str) -> DataFrame:
 def sender_retention(spark: SparkSession, folder: str) -> DataFrame:
     """How many of the senders first seen on a day write again on each later day."""
     return audience.sender_retention(read_message_log(spark, folder))
+
+
+def group_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten words that mark each chat group's messages most."""
+    return audience.group_keywords(read_message_log(spark, folder))

@@ -77,3 +77,21 @@ def sender_retention(log: DataFrame) -> DataFrame:
     # Everybody wrote on the first day of their cohort.
     size = F.max(F.when(F.col("day_start_ms") == F.col("cohort_start_ms"), F.col("senders"))).over(Window.partitionBy("cohort_start_ms"))
     return active.withColumn("cohort_size", size).withColumn("retention", F.col("senders") / F.col("cohort_size"))
+
+
+def group_keywords(log: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` words that mark each chat group's messages most, compared with all other groups.
+
+    Returns ``chat_group, place, word, messages, score``: the group's messages with the word, times the logarithm
+    of all groups over those that use it.  Words are split at white space and ignore the case of A-Z.
+    Ranking prunes every task's words to the best of each group before they are shuffled.
+    """
+    lowered = F.translate("content", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = F.array_distinct(F.split(lowered, "[ \\t\\n\\r]+")).alias("words")
+    mentions = timed(log).select(words, F.explode(F.array_distinct("topics")).alias("chat_group")).where(F.col("chat_group").isNotNull())
+    groups = mentions.select("chat_group").distinct().count()
+    counts = mentions.select("chat_group", F.explode("words").alias("word")).where("word <> ''").groupBy("chat_group", "word").agg(F.count("*").alias("messages"))
+    spread = counts.groupBy("word").agg(F.count("*").alias("spread"))
+    scored = counts.join(spread, "word").withColumn("score", F.col("messages") * F.log(F.lit(groups) / F.col("spread"))).where("score > 0")
+    place = F.row_number().over(Window.partitionBy("chat_group").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("place", place).where(F.col("place") <= top).select("chat_group", "place", "word", "messages", "score")

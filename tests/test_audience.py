@@ -76,3 +76,10 @@ def test_a_conversation_runs_on_over_many_panes(spark):
     rows = [(k, "ab"[k % 2], B + 30_000 * k, ["x"]) for k in range(100)] + [(100, "c", B + 30_000 * 99 + 30_001, ["x"])]
     found = audience.group_conversations(history_frame(spark, rows), pane_ms=50_000).orderBy("start_ms").collect()
     assert [tuple(r) for r in found] == [("x", B, B + 2_970_000, 100, 2, "a"), ("x", B + 3_000_001, B + 3_000_001, 1, 1, "c")]
+
+
+def test_keywords_are_words_that_other_groups_lack(spark):
+    # made-up messages
+    rows = [(0, "a", B, ["x", "x", None], "Ship it\tship"), (1, "a", B, ["x", "y"], "it SHIP"), (2, "b", B, ["y"], "it\n tea"), (3, "b", -1, ["z"], "late"), (4, "b", 0, ["z"], None)]
+    found = audience.group_keywords(history_frame(spark, rows)).orderBy("chat_group", "place").collect()
+    assert [tuple(r)[:4] for r in found] == [("x", 1, "it", 2), ("x", 2, "ship", 2), ("y", 1, "tea", 1), ("y", 2, "it", 2), ("y", 3, "ship", 1)]
