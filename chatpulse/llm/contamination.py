@@ -17,19 +17,27 @@ from pyspark.sql import functions as F
 from chatpulse.llm import text
 from chatpulse.session import materialize
 
-MASKS = ("11011011", "11101101", "10110111")
+# However a fifth of 8 to 13 aligned words is changed, one of these fits between the changes.
+MASKS = ("111011", "1110011", "1101011")
 OVERLAP_WORDS = 13
 MIN_SIMILARITY = 0.8
 MIN_ITEM_WORDS = 5
-SPAN = len(MASKS[0])
+SPAN = max(map(len, MASKS))
 REACH = OVERLAP_WORDS - 1
 SEED_SCHEMA = "row_id long, place int, words int, seed long, around array<long>"
 
 
+def whole_masks(words: int) -> list[str]:
+    """Masks over a whole item of 5 to 7 words that compare at least 4 of them; any one word is ignored by some mask."""
+    step = words - 4
+    return ["".join("0" if first <= k < first + step else "1" for k in range(words)) for first in range(0, words, step)]
+
+
 def _seeds(rows: DataFrame, key: str, masks: tuple[str, ...], known: text.HashFilter | None = None) -> DataFrame:
     """Every seed of every text with the hashes of the words around it; ``known`` keeps only possible matches.
 
-    ``around`` starts ``REACH`` words before the seed; places outside the text are null.
+    ``around`` starts ``REACH`` words before the seed; places outside the text are null.  Masks after
+    the first ``len(MASKS)`` are for whole items: without ``known``, they read only texts of their own length.
     """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +54,10 @@ def _seeds(rows: DataFrame, key: str, masks: tuple[str, ...], known: text.HashFi
                     for k in (k for k, used in enumerate(mask) if used == "1"):
                         value = text.mix(value + found.hash[k : k + starts])
                     at = np.flatnonzero(found.row[:starts] == found.row[len(mask) - 1 :])
-                    at = at if known is None else at[known(value[at])]
+                    if known is not None:
+                        at = at[known(value[at])]
+                    elif number >= len(MASKS):
+                        at = at[count[found.row[at]] == len(mask)]
                     row = found.row[at]
                     near = at[:, None] + np.arange(-REACH, SPAN + REACH)
                     inside = (near >= begin[row, None]) & (near < (begin + count)[row, None])
@@ -63,13 +74,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Passages of ``benchmark`` (``item_id, text``) found in ``docs`` (``doc_id, text``).
 
     Returns ``doc_id, item_id, first_word, last_word`` (in the document) and ``similarity``, one
-    row per pair.  A passage counts if, somewhere around a hit, at least 80 % of 13 aligned words
-    are equal, ignoring the case of A-Z; of a shorter item, 80 % of the whole item.  Items of fewer
-    than 5 words are too common to look for.  Null and empty texts never match.
+    row per pair.  A passage counts if at least 80 % of 13 aligned words are equal, ignoring the case
+    of A-Z; of a shorter item, 80 % of the whole item.  The masks miss no such passage.  Items of
+    fewer than 5 words are too common to look for.  Null and empty texts never match.
     """
     lengths = F.size(F.filter(F.split("text", r"[ \t-\r]+"), lambda w: w != ""))
-    short = [r[0] for r in benchmark.select(lengths.alias("n")).where(f"n >= {MIN_ITEM_WORDS} and n < {SPAN}").distinct().collect()]
-    masks = (*MASKS, *("1" * n for n in sorted(short)))
+    short = [r[0] for r in benchmark.select(lengths.alias("n")).where(f"n >= {MIN_ITEM_WORDS} and n <= {SPAN}").distinct().collect()]
+    masks = (*MASKS, *(mask for n in sorted(short) for mask in whole_masks(n)))
     items = materialize(_seeds(benchmark, "item_id", masks).where(f"words >= {MIN_ITEM_WORDS}"), "item-seeds")
     hits = _seeds(docs, "doc_id", masks, text.HashFilter(items, "seed"))
     item = items.select("seed", F.col("row_id").alias("item_id"), F.col("place").alias("item_place"), F.col("words").alias("item_words"), F.col("around").alias("item_around"))

@@ -227,6 +227,28 @@ def test_benchmark_passages_are_found_despite_changed_words(spark):
     assert {r.doc_id for r in contamination.without_contamination(frame(spark, texts), benchmark).collect()} == {2, 3, 4}
 
 
+def test_benchmark_passages_match_brute_force(spark):
+    # invented items of 5 to 20 words, each hidden in a document with some of its words changed
+    draw, items, texts = random.Random(12), [], []
+    for k in range(160):
+        item = words(2000 + k, 5 + k % 16).split()
+        copy = list(item)
+        for place in draw.sample(range(len(item)), min(len(item), draw.randrange(4))):
+            copy[place] = f"changed{place}"
+        items.append(item)
+        texts.append(words(3000 + k, 20).split() + copy + words(4000 + k, 20).split())
+
+    def holds(text, item):
+        size = min(len(item), contamination.OVERLAP_WORDS)
+        starts = ((i, j) for i in range(len(text) - size + 1) for j in range(len(item) - size + 1))
+        return any(5 * sum(a == b for a, b in zip(text[i : i + size], item[j : j + size])) >= 4 * size for i, j in starts)
+
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.contaminated(frame(spark, [" ".join(t) for t in texts]), benchmark).collect()}
+    want = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if holds(text, item)}
+    assert found == want and 80 < len(want) < 160
+
+
 def test_resampling_keeps_good_documents_and_rejects_junk(spark):
     usual, odd = words(1, 300).split(), words(2, 300, "xyz#!").split()
     good, junk = ([" ".join(random.Random(k).choices(own, k=80)) for k in range(n)] for own, n in ((usual, 400), (odd, 100)))
