@@ -20,6 +20,7 @@ from chatpulse.llm import text
 UNKNOWN = "und"
 SNIPPETS_PER_LANGUAGE = 1500
 SNIPPET_CHARS = 80
+SLICES = 256
 HIDDEN = 6
 STEPS = 200
 BATCH = 192
@@ -159,12 +160,18 @@ def probabilities(model: Model, data: np.ndarray, offsets: np.ndarray) -> np.nda
 
 
 def training_snippets(docs: DataFrame, per_language: int = SNIPPETS_PER_LANGUAGE) -> tuple[list[bytes], list[str]]:
-    """A stretch of at most ``per_language`` texts of each ``lang``, from a place that a hash of the text picks."""
+    """A stretch of at most ``per_language`` texts of each ``lang``, from a place that a hash of the text picks.
+
+    The texts with the smallest hashes are taken, repeated ones included.  They are first found within
+    slices of the input, so that a language with most of the rows does not meet in one task.
+    """
     mark = F.xxhash64("text")
     begin = (F.pmod(mark, F.greatest(F.length("text") - SNIPPET_CHARS, F.lit(1)).cast("long")) + 1).cast("int")
     slim = docs.where("lang is not null and text rlike '\\\\p{L}'").select("lang", mark.alias("mark"), F.substr("text", begin, F.lit(SNIPPET_CHARS)).alias("snippet"))
-    ranked = slim.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("mark"))).where(F.col("place") <= per_language)
-    rows = ranked.select("lang", "snippet").orderBy("lang", "snippet").collect()
+    first = slim.withColumn("slice", F.pmod(F.monotonically_increasing_id(), F.lit(SLICES)))
+    for group in (["lang", "slice"], ["lang"]):
+        first = first.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy("mark"))).where(F.col("place") <= per_language)
+    rows = first.select("lang", "snippet").orderBy("lang", "snippet").collect()
     return [r.snippet.encode() for r in rows], [r.lang for r in rows]
 
 
