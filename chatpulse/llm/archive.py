@@ -8,14 +8,12 @@ chain of successors that starts at the file's beginning is kept.
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chatpulse.session import materialize, scratch_path
+from chatpulse.session import delete_folder, materialize, new_folder
 
 MAGIC = "WARC/1.1\r\n"
 BLANK = "\r\n\r\n"
@@ -43,6 +41,8 @@ def write_records(pages: DataFrame, path: str, at_least: int = MIN_REVISIT_BYTES
     slim = pages.select("page_id", F.sha1(payload.cast("binary")).alias("digest"), F.octet_length(payload).alias("size"))
     slim = materialize(slim.where(F.col("size") >= at_least), "digests")
     first = slim.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("copies")).where("copies > 1")
+    # Written first, so that the join reads a plain table and can split a payload that most pages share.
+    first = materialize(first, "shared-payloads")
     revisits = materialize(slim.join(first, "digest").where("page_id <> original").select("page_id", "original").distinct(), "revisits")
 
     url = F.regexp_replace(F.regexp_replace("url", "\r", "%0D"), "\n", "%0A")
@@ -52,7 +52,7 @@ def write_records(pages: DataFrame, path: str, at_least: int = MIN_REVISIT_BYTES
         F.lit("WARC-Type: "), F.when(is_copy, "revisit").otherwise("response"),
         F.concat(F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">")),
         F.coalesce(F.concat(F.lit("\r\nWARC-Target-URI: "), url), F.lit("")),
-        F.lit("\r\nWARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
+        F.lit("\r\nWARC-Date: "), F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), base32_sha1(payload.cast("binary")),
         F.coalesce(F.concat(F.lit(f"\r\nWARC-Profile: {IDENTICAL}\r\nWARC-Refers-To: <urn:page:"), F.col("original").cast("string"), F.lit(">")), F.lit("")),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "),
@@ -167,11 +167,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to``; for a revisit,
     bytes and digest are those of the response it refers to.
     """
-    path = scratch_path(spark, f"archive-{uuid.uuid4().hex}")
+    path = new_folder(spark, "archive")
     write_records(spark.read.parquet(f"{folder}/pages.parquet"), path)
     number = lambda name: F.expr(f"try_cast(substring_index({name}, ':', -1) as long)")
     records = materialize(read_records(spark, path).withColumns({"page_id": number("record_id"), "refers_to": number("refers_to")}), "archived")
+    delete_folder(spark, path)
     originals = records.where("record_type = 'response'").select(F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full"), F.col("payload_digest").alias("full_digest"))
-    return records.join(originals.dropDuplicates(["refers_to"]), "refers_to", "left").select(
+    originals = materialize(originals.dropDuplicates(["refers_to"]), "originals")
+    return records.join(originals, "refers_to", "left").select(
         "page_id", F.coalesce("full", "payload_bytes").alias("payload_bytes"), F.coalesce("full_digest", "payload_digest").alias("payload_digest"), "record_type", "refers_to"
     )
