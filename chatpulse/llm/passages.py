@@ -8,11 +8,11 @@ run of 12 words that occurs earlier counts, so copies are cut to their true ends
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ BAND_ROWS = 2
 RECALL = 0.99
 MIN_PASSAGE_WORDS = 12
 BLOCK_MEMBERS = 1024
+COMPARED_HASHES = 1 << 20
 SEED_WORDS = 6
 STRETCH_RUNS = 32
 
@@ -149,25 +150,71 @@ def _shingled(docs: DataFrame, wanted: text.HashFilter) -> DataFrame:
     return _per_piece(docs, make, "content long, shingles array<long>").groupBy("content").agg(F.first("shingles").alias("shingles"))
 
 
-def _links_within(group: pd.DataFrame) -> pd.DataFrame:
-    """Links that connect all members of a block pair that are similar, directly or through others.
+def _near(pairs: np.ndarray, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Whether each pair of sets has the least similarity; ``members`` holds a sorted hash of every (set, shingle)."""
+    left, right = pairs
+    ends = np.cumsum(sizes[left])
+    which = np.repeat(np.arange(len(left)), sizes[left])
+    at = np.arange(len(which)) - (ends - sizes[left])[which] + starts[left][which]
+    wanted = text.mix(flat[at] + text.mix(right[which].astype(np.uint64)))
+    found = members[np.minimum(np.searchsorted(members, wanted), len(members) - 1)] == wanted
+    both = np.bincount(which[found], minlength=len(left))
+    return both >= MIN_SIMILARITY * (sizes[left] + sizes[right] - both)
 
-    A member is compared with all those that are not yet in its component.
+
+def _connect(label: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Give both sides of every pair the same label, the smallest of their component."""
+    while len(apart := np.flatnonzero(label[pairs[0]] != label[pairs[1]])):
+        sides = label[pairs[:, apart]]
+        np.minimum.at(label, sides.max(0), sides.min(0))
+        while (label[label] != label).any():
+            label = label[label]
+    return label
+
+
+def similar_pairs(group: np.ndarray, flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Pairs that connect all similar sets of the same group, directly or through others.
+
+    ``flat`` holds the sets' hashes one after the other, each set sorted.  Similar sets share one of
+    their few smallest hashes, so only sets that do are compared, and only while they are not connected.
     """
-    group = group.drop_duplicates("content")
-    sets, content = group["shingles"].to_numpy(), group["content"].to_numpy()
-    sizes = np.array([len(s) for s in sets])
-    flat, starts = np.concatenate(sets), np.cumsum(sizes) - sizes
-    label, links = np.arange(len(sets)), []
-    for k in range(len(sets)):
-        both = np.add.reduceat(np.isin(flat, sets[k]), starts)
-        near = np.flatnonzero((both >= MIN_SIMILARITY * (sizes + sizes[k] - both)) & (label != label[k]))
-        for other in np.unique(label[near], return_index=True)[1]:
-            links.append((content[k], content[near[other]]))
-        label[np.isin(label, label[near])] = label[k]
-        if (label == label[0]).all():
-            break
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    starts, number = np.cumsum(sizes) - sizes, np.arange(len(sizes))
+    members = np.sort(text.mix(flat + text.mix(np.repeat(number, sizes).astype(np.uint64))))
+    smallest = sizes - np.ceil(MIN_SIMILARITY * sizes - 1e-6).astype(np.int64) + 1
+    owner = np.repeat(number, smallest)
+    at = starts[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(smallest) - smallest, smallest)
+    key = text.mix(flat[at] + text.mix(group[owner].astype(np.uint64)))
+    order = np.argsort(key, kind="stable")
+    key, owner = key[order], owner[order]
+    label, links, here, step = number.copy(), [np.zeros((2, 0), np.int64)], np.arange(len(key)), 1
+    while len(here := here[here + step < len(key)]) and len(here := here[key[here] == key[here + step]]):
+        pairs = np.stack([owner[here], owner[here + step]])
+        low, high = np.sort(sizes[pairs], axis=0)
+        pairs = pairs[:, (label[pairs[0]] != label[pairs[1]]) & (low >= MIN_SIMILARITY * high)]
+        for part in np.split(pairs, np.flatnonzero(np.diff(np.cumsum(sizes[pairs[0]]) // COMPARED_HASHES)) + 1, axis=1):
+            links.append(part[:, _near(part, flat, starts, sizes, members)])
+            label = _connect(label, links[-1])
+        step += 1
+    return np.concatenate(links, axis=1)
+
+
+def _links_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the similar members of every block pair; the rows of a block pair follow each other."""
+    rest = None
+    for batch in itertools.chain(batches, [None]):
+        parts = [part for part in (rest, batch) if part is not None and part.num_rows]
+        if not parts:
+            continue
+        rows = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        keys = np.stack([rows.column(k).to_numpy().astype(np.int64) for k in range(3)])
+        group = np.concatenate([[0], np.cumsum((keys[:, 1:] != keys[:, :-1]).any(0))])
+        ready = rows.num_rows if batch is None else int(np.searchsorted(group, group[-1]))
+        rest = rows.slice(ready)
+        if ready:
+            sets, content = rows.column(4).slice(0, ready), rows.column(3).to_numpy()
+            sizes = np.diff(sets.offsets.to_numpy()).astype(np.int64)
+            links = similar_pairs(group[:ready], sets.flatten().to_numpy().view(np.uint64), sizes)
+            yield pa.RecordBatch.from_arrays([pa.array(content[side]) for side in links], ["a", "b"])
 
 
 def similar_paragraphs(docs: DataFrame) -> DataFrame:
@@ -176,7 +223,8 @@ def similar_paragraphs(docs: DataFrame) -> DataFrame:
     A first reading finds the bands that hold different paragraphs, a second one only their members.
     Paragraphs that collide in a band are first compared with the smallest hash of the band.
     Where all of them are similar to it, they are connected and the band is done.  In the other
-    bands all members are compared, in blocks of bounded size, so no link between components is lost.
+    bands all members that share one of their smallest hashes are compared, in blocks of bounded size,
+    so no link between components is lost.
     """
     count = bands_needed()
     extremes = _banded(docs, count).groupBy("band").agg(F.min("content").alias("centre"), F.max("content").alias("last"))
@@ -195,7 +243,8 @@ def similar_paragraphs(docs: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("content"), blocks).cast("int")
     spread = open_bands.where("members > 2").select("band", "content", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
     groups = spread.select("band", "content", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).join(sets, "content")
-    more = groups.groupBy("band", "low", "high").applyInPandas(_links_within, "a long, b long")
+    place = ["band", "low", "high"]
+    more = groups.select(*place, "content", "shingles").repartition(*place).sortWithinPartitions(*place).mapInArrow(_links_within, "a long, b long")
     return checked.where("near").select("a", "b").unionByName(more)
 
 

@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -209,6 +210,33 @@ def test_removed_words_are_the_runs_that_occur_earlier(spark):
     assert {r.doc_id: r.text.split() for r in cut.collect()} == left
 
 
+def test_all_similar_sets_of_a_group_are_connected():
+    draw = np.random.default_rng(9)
+    rows = []
+    for k in range(400):
+        base = np.random.default_rng(k % 7).integers(0, 2**63, 5 + 4 * (k % 7))
+        changed = draw.random(len(base)) < draw.choice([0, 0.05, 0.2])
+        rows.append((k % 3, k % 2, 0, k, np.unique(np.where(changed, draw.integers(0, 2**63, len(base)), base)).tolist()))
+    rows.sort(key=lambda row: row[:3])
+
+    def components(links):
+        label = list(range(400))
+        for _ in range(2):
+            for a, b in links:
+                old, new = label[a], label[b]
+                label = [new if x == old else x for x in label]
+        return {frozenset(k for k in range(400) if label[k] == x) for x in label}
+
+    near = lambda a, b: len(set(a) & set(b)) >= 0.8 * len(set(a) | set(b))
+    want = {(a[3], b[3]) for a in rows for b in rows if a[3] < b[3] and a[:3] == b[:3] and near(a[4], b[4])}
+    schema = pa.schema([("band", pa.int64()), ("low", pa.int32()), ("high", pa.int32()), ("content", pa.int64()), ("shingles", pa.list_(pa.int64()))])
+    table = pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+    for size in (7, 90, 400):
+        found = {tuple(sorted(r.values())) for b in passages._links_within(iter(table.to_batches(size))) for r in b.to_pylist()}
+        assert found <= want and components(found) == components(want)
+    assert len(want) > 400 and not list(passages._links_within(iter([])))
+
+
 def test_a_filter_grows_with_its_members(spark):
     members = spark.range(2_000_000).select(F.xxhash64("id").alias("hash"))
     wanted = text.HashFilter(members, "hash")
