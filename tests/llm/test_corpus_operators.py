@@ -305,3 +305,11 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert sum(found[k].lang_pred == ("odd" if k % 2 else "even") for k in range(100)) >= 98
     assert all(found[k].lang_pred == "und" and found[k].score == 0 for k in (100, 101, 102))
     assert all(0 <= r.score <= 1 for r in found.values())
+
+
+def test_training_texts_are_those_with_the_smallest_hashes(spark):
+    docs = frame(spark, [words(k // 3, 5) for k in range(300)] + [None, "12"]).repartition(5)
+    marked = docs.where("text rlike '[a-h]'").select("text", F.xxhash64("text").alias("mark")).orderBy("mark").limit(50).collect()
+    snippets, labels = language.training_snippets(docs, 50)
+    assert sorted(snippets) == sorted(r.text.encode() for r in marked) and labels == ["xx"] * 50
+    assert language.training_snippets(docs.limit(0)) == ([], [])
