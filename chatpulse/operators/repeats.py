@@ -13,7 +13,8 @@ arrived before it.  That earliest arrival depends only on the row's id and
 time, so the rows are first reduced to the earliest arrival per (id, time), a
 partial aggregate.  What is left has at most one row per id and millisecond,
 however many messages an id sends, and is answered by running minima within
-panes of time.
+panes of time.  The panes are dealt over as many tasks as the rows need, so a
+longer history takes more tasks, not larger ones.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+TASK_ROWS = 1 << 17
+
 
 def split_duration(duration_ms: int) -> tuple[int, int]:
     """``(left, right)`` reach of a repeat duration; below 1 ms is an error."""
@@ -51,19 +54,24 @@ def flag_repeats_for(df: DataFrame, id_col: Column, t: str, pos: str, durations:
     rows = df.withColumns({"_id": id_col, "_t": F.col(t)})
     known = rows.where(F.col("_id").isNotNull())
     firsts = known.groupBy("_id", "_t").agg(F.min(pos).alias("_first"))
-    flagged = known.join(earliest_in_reach(firsts, durations), ["_id", "_t"])
+    tasks = -(-df.count() * len(durations) // TASK_ROWS)
+    flagged = known.join(earliest_in_reach(firsts, durations, tasks), ["_id", "_t"])
     flags = [(F.col(f"_reach_{name}") < F.col(pos)).alias(name) for name in durations]
     without_id = rows.where(F.col("_id").isNull()).select(*df.columns, *(F.lit(False).alias(name) for name in durations))
     return flagged.select(*df.columns, *flags).unionByName(without_id)
 
 
-def earliest_in_reach(firsts: DataFrame, durations: dict[str, int]) -> DataFrame:
+def earliest_in_reach(firsts: DataFrame, durations: dict[str, int], tasks: int = 1) -> DataFrame:
     """For each (``_id``, ``_t``), the least ``_first`` of the id's rows within reach, as ``_reach_<name>`` per duration.
 
     With panes ``duration + 1`` ms wide, the reach ``[t - left, t + right]`` is
     either exactly one pane or a suffix of one pane plus a prefix of the next.
     Every row therefore asks twice, placed at the two ends of its reach among
     the rows of a pane: for a running minimum in descending and in ascending time.
+
+    ``tasks`` is the least number of tasks to sort the panes in.  Adaptive execution
+    would join small compressed partitions until there is one per core, and the
+    sorts would then need memory in proportion to the input.
     """
 
     def entry(name: str, width: int, at: Column, kind: int) -> Column:
@@ -75,6 +83,8 @@ def earliest_in_reach(firsts: DataFrame, durations: dict[str, int]) -> DataFrame
         low, high = (entry(name, duration + 1, at, kind) for at, kind in ((F.col("_t") - left, 1), (F.col("_t") + right, 2)))
         entries += [entry(name, duration + 1, F.col("_t"), 0), low, F.when(low["pane"] != high["pane"], high)]
     placed = firsts.select("_id", "_t", "_first", F.explode(F.array_compact(F.array(*entries))).alias("_e")).select("_id", "_t", "_first", "_e.*")
+    if tasks > firsts.sparkSession.sparkContext.defaultParallelism:
+        placed = placed.repartition(tasks, "_id", "name", "pane")
     pane = Window.partitionBy("_id", "name", "pane")
     # Rows sort before questions at equal times: both ends of the reach are inclusive.
     suffix = pane.orderBy(F.col("at").desc(), "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)

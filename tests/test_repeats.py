@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chatpulse.operators import repeats
 from chatpulse.operators.repeats import flag_repeats, flag_repeats_for, split_duration
 from conftest import B
 
@@ -111,3 +112,11 @@ def test_many_messages_of_one_sender_at_one_time(spark):
     flagged = flag_repeats(df, F.col("id"), "t", "pos", 60_000)
     assert [r["pos"] for r in flagged.where("not is_repeat").collect()] == [0]
     assert flagged.count() == 60_000
+
+
+def test_longer_histories_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "TASK_ROWS", 50)
+    rows = [(k, f"sender {k % 40}", 7_000 * (k * 37 % 2000)) for k in range(2000)]
+    flagged = flag_repeats(spark.createDataFrame(rows, "pos bigint, id string, t bigint"), F.col("id"), "t", "pos", 60_000)
+    assert {r["pos"]: r["is_repeat"] for r in flagged.collect()} == sequential_repeats(rows, 60_000)
+    assert ", 40), REPARTITION_BY_NUM" in flagged._jdf.queryExecution().executedPlan().toString()
