@@ -150,6 +150,7 @@ def encode(docs: DataFrame, ranks: bytes, decoded: bool = False) -> DataFrame:
             texts = _texts(row["counts"], _unpacked(row["sequence"]), length, start, flat)
             part = {"doc_id": pa.array(row["doc_ids"], blocks.schema.field("doc_ids").type.value_type), "ids": pa.array(texts, pa.binary())}
             parts.append(pa.table(part | ({"decoded": pa.array(map(texts_of, texts), pa.binary())} if decoded else {})))
+        text.release_memory()
         return pa.concat_tables(parts)
 
     encoded = slim.mapInArrow(distinct_words, "block string, bucket int, words binary").repartition("bucket").mapInArrow(encode_words, "block string, bucket int, sizes binary, ids binary")
