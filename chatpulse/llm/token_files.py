@@ -147,13 +147,21 @@ class TextEncoder:
 
     def __init__(self, tokenizer: str):
         tokenize, matches = Tokenizer.from_str(tokenizer).model.tokenize, regex.compile(SPLIT).findall
-        words = _Remembered(lambda word: array("I", [token.id for token in tokenize(_as_characters(word))]).tobytes())
+
+        def encode_match(characters: str) -> bytes:
+            return array("I", [token.id for token in tokenize(characters)]).tobytes()
+
+        words = _Remembered(lambda word: encode_match(_as_characters(word)))
 
         def encode_piece(piece: str) -> bytes:
             return b"".join([words[word] for word in matches(piece)])
 
+        def encode_after_space(piece: str) -> bytes:
+            # A space and ASCII letters are one match, and the letters stand for themselves.
+            return encode_match(_SPACE + piece) if piece.isascii() and piece.isalpha() else encode_piece(" " + piece)
+
         # Nothing here refers to the encoder itself, so its memory is free as soon as it is dropped.
-        self.encode_piece, self.after_space = encode_piece, _Remembered(lambda piece: encode_piece(" " + piece))
+        self.encode_piece, self.after_space = encode_piece, _Remembered(encode_after_space)
 
     def __call__(self, text: str) -> bytes:
         return b"".join(self._stretches(text))
@@ -177,7 +185,7 @@ def _encoder(tokenizer: str) -> TextEncoder:
 
 
 _CUT = re.compile(r"(?<=\S) (?=\S)")
-_WIDE = re.compile(r"\s | \s")
+_WIDE = re.compile(r" (?:\s|(?<=\s ))")  # starts with a plain space, which is quick to look for
 
 
 def _byte_characters() -> dict[int, str]:
@@ -188,6 +196,7 @@ def _byte_characters() -> dict[int, str]:
 
 
 _CHARACTERS = _byte_characters()
+_SPACE = _CHARACTERS[0x20]
 
 
 def _as_characters(word: str) -> str:

@@ -49,6 +49,20 @@ def test_texts_get_the_ids_of_the_whole_tokenizer(tokenizer, monkeypatch):
             assert np.frombuffer(encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_words_after_a_space_skip_the_split_pattern(tokenizer, monkeypatch):
+    matched, compiled = [], token_files.regex.compile(token_files.SPLIT)
+
+    class Pattern:
+        def findall(self, piece):
+            matched.append(piece)
+            return compiled.findall(piece)
+
+    monkeypatch.setattr(token_files.regex, "compile", lambda _: Pattern())
+    text = "The quick brown fox, naïve"
+    assert np.frombuffer(token_files.TextEncoder(tokenizer)(text), "<u4").tolist() == Tokenizer.from_str(tokenizer).encode(text, add_special_tokens=False).ids
+    assert matched == ["The", " fox,", " naïve"]
+
+
 def test_files_hold_all_documents_in_order(spark, tokenizer, tmp_path):
     rows = [(k * 7 % 409 - 5, text, "a", k) for k, text in enumerate(texts())] + [(None, "no id", "a", 1), (3_000_000_000, None, "a", 1), (50, "a repeated id", "a", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, start long").repartition(5)
