@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from chatpulse.operators import repeats
 from chatpulse.operators.lateness import with_entry_mask
 from chatpulse.operators.windows import count_windows
 from chatpulse.plans import topic_metrics
@@ -125,3 +126,13 @@ def test_changelog_runs_each_key_up_in_steps_of_one(spark, data_dir, metric):
     finals = {r["record_key"]: int(r["record_value"]) for r in getattr(topic_metrics, metric)(records).collect()}
     assert {key: max(values) for key, values in seen.items()} == finals
     assert all(sorted(values) == list(range(1, len(values) + 1)) for values in seen.values())
+
+
+def test_active_users_by_record_key_take_more_tasks_for_more_records(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "TASK_ROWS", 4)
+    asked, in_reach = [], repeats.earliest_in_reach
+    monkeypatch.setattr(repeats, "earliest_in_reach", lambda firsts, durations, tasks: asked.append(tasks) or in_reach(firsts, durations, tasks))
+    # Invented messages: 10 keys write every 20 s, so only the first of each starts a burst.
+    rows = [(0, k, B + k, payload(timestamp=B + 20_000 * (k // 10)), b"key %d" % (k % 10)) for k in range(80)]
+    counts = topic_metrics.active_users_by_record_key(records_frame(spark, rows)).collect()
+    assert {r["count"] for r in counts} == {10} and asked == [20]
