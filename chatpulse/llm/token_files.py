@@ -12,9 +12,9 @@ import os
 import re
 import struct
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, chain
 from pathlib import Path
 
 import numpy as np
@@ -31,7 +31,7 @@ from chatpulse.session import materialize, new_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END = 0
 FILE_IDS = 1 << 22
-REMEMBERED = 3 << 15
+REMEMBERED = 1 << 24
 STRETCH = 1 << 20
 
 _HEADER = struct.Struct("<8sQQQQQ")
@@ -122,65 +122,95 @@ def _file_bytes(partition: int, piece: int, doc_ids: list[int | None], sizes: li
 # -- encoding -------------------------------------------------------------------------------------
 
 
-class _Remembered(dict):
-    """Answers of a function.  When there are too many, those not asked for since the last time go."""
-
-    def __init__(self, answer):
-        self.answer, self.older = answer, {}
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.older = dict(self)
-            self.clear()
-        found = self.older.get(key)
-        found = self[key] = self.answer(key) if found is None else found
-        return found
-
-
 class TextEncoder:
     """Token ids of whole texts as little-endian unsigned 32-bit integers, without special tokens.
 
     Byte-level BPE never merges across the matches of its split pattern, and a single space
-    between two other characters always starts a match.  So texts are cut at such spaces, and the
-    tokenizer's model sees each piece only when it isn't remembered.
+    between two other characters always starts a match.  So texts are cut at such spaces, and of
+    all matches in ``REMEMBERED`` characters the tokenizer's model sees each different one once.
     """
 
     def __init__(self, tokenizer: str):
-        tokenize, matches = Tokenizer.from_str(tokenizer).model.tokenize, regex.compile(SPLIT).findall
+        self.tokenize, self.matches = Tokenizer.from_str(tokenizer).model.tokenize, regex.compile(SPLIT).findall
 
-        def encode_match(characters: str) -> bytes:
-            return array("I", [token.id for token in tokenize(characters)]).tobytes()
+    def __call__(self, text: str) -> bytes:
+        return next(self.all([text]))
+
+    def all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text, in order."""
+        waiting, size, begun = [], 0, []
+        for pieces, length, last in chain.from_iterable(map(_stretches, texts)):
+            waiting.append((pieces, last))
+            size += length
+            if size >= REMEMBERED:
+                yield from self._finished(waiting, begun)
+                waiting, size = [], 0
+        yield from self._finished(waiting, begun)
+
+    def _finished(self, stretches: list[tuple[pa.Array, bool]], begun: list[bytes]) -> Iterator[bytes]:
+        """The texts that end in these stretches; ``begun`` holds what is known of one that doesn't yet."""
+        if stretches:
+            for (_, last), ids in zip(stretches, self._encoded([pieces for pieces, _ in stretches])):
+                begun.append(ids)
+                if last:
+                    yield b"".join(begun)
+                    begun.clear()
+
+    def _encoded(self, stretches: list[pa.Array]) -> Iterator[bytes]:
+        piece, pieces = _numbered(pa.concat_arrays(stretches))
+        # A space and ASCII letters are one match.
+        found = [[" " + part] if part.isascii() and part.isalpha() else self.matches(part[1:] if part[:1] == " " else " " + part) for part in pieces]
+        match, matches = _numbered(pa.array(chain.from_iterable(found), pa.string()))
+        ids, sizes = array("I"), []
+        for characters in _as_characters(matches):
+            tokens = self.tokenize(characters)
+            sizes.append(len(tokens))
+            ids.extend([token.id for token in tokens])
+        ids, edges = _joined(np.frombuffer(ids, "<u4"), _edges(sizes), match)
+        ids, edges = _joined(ids, edges[_edges([*map(len, found)])], piece)
+        ends = edges[_edges([*map(len, stretches)])]
+        return (ids[first:end].tobytes() for first, end in zip(ends, ends[1:]))
+
+
+def _stretches(text: str) -> Iterator[tuple[pa.Array, int, bool]]:
+    """The pieces of a text between single spaces, in stretches, with their length and whether the text ends there.
+
+    A stretch's first piece gets a space in front, which no other piece starts with.
+    """
+    start = 0
+    while True:
+        cut = _CUT.search(text, start + STRETCH)
+        end = cut.start() if cut else len(text)
+        stretch = text[start:end]
+        # Where no space touches other white space, the plain split cuts at the same places, only faster.
+        pieces = _CUT.split(stretch) if _WIDE.search(stretch) else stretch.split(" ")
+        pieces[0] = " " + pieces[0]
+        yield pa.array(pieces, pa.string()), end - start, end == len(text)
+        if end == len(text):
+            return
+        start = end
 
-        words = _Remembered(lambda word: encode_match(_as_characters(word)))
 
-        def encode_piece(piece: str) -> bytes:
-            return b"".join([words[word] for word in matches(piece)])
+def _numbered(strings: pa.Array) -> tuple[np.ndarray, list[str]]:
+    """The number of each string in a list of the different ones, and that list."""
+    encoded = strings.dictionary_encode()
+    return encoded.indices.to_numpy(), encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
 
-        def encode_after_space(piece: str) -> bytes:
-            # A space and ASCII letters are one match, and the letters stand for themselves.
-            return encode_match(_SPACE + piece) if piece.isascii() and piece.isalpha() else encode_piece(" " + piece)
 
-        # Nothing here refers to the encoder itself, so its memory is free as soon as it is dropped.
-        self.encode_piece, self.after_space = encode_piece, _Remembered(encode_after_space)
+def _edges(sizes: list[int]) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
 
-    def __call__(self, text: str) -> bytes:
-        return b"".join(self._stretches(text))
 
-    def _stretches(self, text: str) -> Iterator[bytes]:
-        start = 0
-        while start < len(text):
-            cut = _CUT.search(text, start + STRETCH)
-            end = cut.start() if cut else len(text)
-            stretch, start = text[start:end], end
-            # Where no space touches other white space, the plain split cuts at the same places, only faster.
-            first, *rest = _CUT.split(stretch) if _WIDE.search(stretch) else stretch.split(" ")
-            yield self.encode_piece(first)
-            yield b"".join([self.after_space[piece] for piece in rest])
+def _joined(ids: np.ndarray, edges: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parts of ``ids`` between ``edges`` put together in some order, with their new edges."""
+    sizes = np.diff(edges)[order]
+    joined = _edges(sizes)
+    return ids[np.arange(joined[-1]) + np.repeat(edges[order] - joined[:-1], sizes)], joined
 
 
 @lru_cache(1)
 def _encoder(tokenizer: str) -> TextEncoder:
-    """The encoder of a Python worker, kept for its next task with all that it remembers."""
+    """The encoder of a Python worker, kept for its next task."""
     return TextEncoder(tokenizer)
 
 
@@ -196,11 +226,11 @@ def _byte_characters() -> dict[int, str]:
 
 
 _CHARACTERS = _byte_characters()
-_SPACE = _CHARACTERS[0x20]
 
 
-def _as_characters(word: str) -> str:
-    return word.encode().decode("latin-1").translate(_CHARACTERS)
+def _as_characters(words: list[str]) -> list[str]:
+    """Words in the byte alphabet, translated together: the byte 0xFF, which no UTF-8 text has, keeps them apart."""
+    return "\udcff".join(words).encode(errors="surrogateescape").decode("latin-1").translate(_CHARACTERS).split("\xff") if words else []
 
 
 # -- writing and reading --------------------------------------------------------------------------
@@ -224,9 +254,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = END
             return pa.RecordBatch.from_arrays([pa.array([_file_bytes(partition, piece, doc_ids, sizes, bytes(ids))], pa.binary())], ["content"])
 
         for batch in batches:
-            for doc_id, text in zip(*batch.columns):
+            for doc_id, found in zip(batch.column(0), encode.all(text.as_py() or "" for text in batch.column(1))):
                 before = len(ids)
-                ids += encode(text.as_py() or "") + last
+                ids += found + last
                 doc_ids.append(doc_id.as_py())
                 sizes.append((len(ids) - before) // 4)
                 if len(ids) >= 4 * file_ids:

@@ -63,6 +63,16 @@ def test_plain_words_after_a_space_skip_the_split_pattern(tokenizer, monkeypatch
     assert matched == ["The", " fox,", " naïve"]
 
 
+def test_the_model_sees_a_word_of_many_texts_once(tokenizer):
+    encode, seen = token_files.TextEncoder(tokenizer), []
+    tokenize = encode.tokenize
+    encode.tokenize = lambda word: seen.append(word) or tokenize(word)
+    texts = [f"A fox, a fox {k % 7} times." for k in range(500)]
+    whole = Tokenizer.from_str(tokenizer)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encode.all(texts)] == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+    assert len(seen) == len(set(seen)) == 13
+
+
 def test_files_hold_all_documents_in_order(spark, tokenizer, tmp_path):
     rows = [(k * 7 % 409 - 5, text, "a", k) for k, text in enumerate(texts())] + [(None, "no id", "a", 1), (3_000_000_000, None, "a", 1), (50, "a repeated id", "a", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string, start long").repartition(5)
