@@ -25,13 +25,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from chatpulse.llm.text import release_memory
 from chatpulse.llm.tokens import SPLIT
 from chatpulse.session import materialize, new_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END = 0
 FILE_IDS = 1 << 22
-REMEMBERED = 1 << 24
+REMEMBERED = 1 << 22
 STRETCH = 1 << 20
 
 _HEADER = struct.Struct("<8sQQQQQ")
@@ -264,6 +265,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end: int = END
                     doc_ids, sizes, ids, piece = [], [], bytearray(), piece + 1
         if doc_ids:
             yield file()
+        release_memory()
 
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     # The text writer puts a value's bytes into the file as they are, and one more byte after them.
